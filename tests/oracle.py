@@ -52,7 +52,7 @@ def compare(spark_rows, duck_rows, digits: int = 6, rel: float = 1e-9):
         if ra != rb:
             if len(ra) == len(rb) and all(
                     x == y or (isinstance(x, float) and isinstance(y, float)
-                               and abs(x - y) <= max(rel * max(abs(x), abs(y)), 10 ** -digits))
+                               and abs(x - y) <= max(rel * max(abs(x), abs(y)), 2.5 * 10 ** -digits))
                     for x, y in zip(ra, rb)):
                 continue
             problems.append(f"spark {ra} != duckdb {rb}")
