@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import listings as L
+from rentlens.session import cut_lineage
 from rentlens.sources.tables import read_table
 
 
@@ -19,7 +20,8 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared(spark: SparkSession, root: str, with_text: bool = False) -> DataFrame:
-    return L.prepare_listings(current(spark, root), with_text=with_text)
+    """Prepared, trimmed listings, materialised once: most jobs read them several times."""
+    return cut_lineage(L.prepare_listings(current(spark, root), with_text=with_text))
 
 
 def scores_flat(spark: SparkSession, root: str) -> DataFrame:
@@ -30,12 +32,13 @@ def feature_table(spark: SparkSession, root: str, require_rows: bool = True) ->
     d = docs(spark, root)
     if require_rows and d.select("id").isEmpty():
         raise ValueError(f"the listing store under {root} holds no rows")
-    return L.build_feature_table(L.prepare_listings(L.current_listings(d)), scores_flat(spark, root))
+    return cut_lineage(L.build_feature_table(L.prepare_listings(L.current_listings(d)), scores_flat(spark, root)))
 
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard rows: prepared listings with text, left-joined to stored walk scores."""
-    return L.dashboard_snapshot(prepared(spark, root, with_text=True), scores_flat(spark, root))
+    return cut_lineage(L.dashboard_snapshot(
+        L.prepare_listings(current(spark, root), with_text=True), scores_flat(spark, root)))
 
 
 def complete_snapshot(spark: SparkSession, root: str) -> DataFrame:
