@@ -16,6 +16,37 @@ from pyspark.sql import functions as F
 SUB_BUCKETS = 64
 
 
+def running_totals(vc: DataFrame, value: str, by: list[str] | tuple, weights: list[str],
+                   buckets: int = SUB_BUCKETS, accuracy: int = 10000) -> DataFrame:
+    """Cumulative weights in value order within each group, computed in range sub-buckets.
+
+    ``vc`` has one row per group and distinct ``value`` with weight columns. Adds, for
+    each weight ``w``: ``w_before`` (sum over smaller values of the group) and
+    ``w_total`` (group sum); also ``next_value``, the next larger value of the group
+    (NULL for the largest). Each task sorts only one sub-bucket of one group.
+    """
+    by = list(by)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = vc.groupBy(*by).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
+    vcb = vc.join(bounds, by, "inner") if by else vc.crossJoin(F.broadcast(bounds))
+    vcb = vcb.withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
+    totals = vcb.groupBy(*by, "_b").agg(*[F.sum(w).alias("_bt_" + w) for w in weights],
+                                         F.min(value).alias("_bmin"))
+    wb = Window.partitionBy(*by).orderBy("_b")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    for w in weights:
+        totals = (totals.withColumn("_off_" + w, F.coalesce(F.sum("_bt_" + w).over(before), F.lit(0)))
+                  .withColumn(w + "_total", F.sum("_bt_" + w).over(Window.partitionBy(*by))))
+    totals = totals.withColumn("_next_bmin", F.lead("_bmin").over(wb)).drop(*["_bt_" + w for w in weights], "_bmin")
+    wv = Window.partitionBy(*by, "_b").orderBy(value)
+    out = vcb.join(totals, by + ["_b"], "inner")
+    for w in weights:
+        out = out.withColumn(w + "_before", F.col("_off_" + w) + F.coalesce(
+            F.sum(w).over(wv.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = out.withColumn("next_value", F.coalesce(F.lead(value).over(wv), F.col("_next_bmin")))
+    return out.drop("_b", "_next_bmin", *["_off_" + w for w in weights])
+
+
 def value_ranks(df: DataFrame, value: str, by: list[str] | tuple = (), buckets: int = SUB_BUCKETS,
                 accuracy: int = 10000) -> DataFrame:
     """One row per group and distinct non-NULL ``value``.
@@ -25,20 +56,8 @@ def value_ranks(df: DataFrame, value: str, by: list[str] | tuple = (), buckets:
     """
     by = list(by)
     vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy(*by).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
-    vcb = vc.join(bounds, by, "inner") if by else vc.crossJoin(F.broadcast(bounds))
-    vcb = vcb.withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
-    totals = vcb.groupBy(*by, "_b").agg(F.sum("cnt").alias("_bn"))
-    wb = Window.partitionBy(*by).orderBy("_b")
-    totals = (totals
-              .withColumn("_off", F.coalesce(F.sum("_bn").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("n", F.sum("_bn").over(Window.partitionBy(*by)))
-              .drop("_bn"))
-    wv = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (vcb.join(totals, by + ["_b"], "inner")
-            .withColumn("before", F.col("_off") + F.coalesce(F.sum("cnt").over(wv), F.lit(0)))
-            .select(*by, value, "cnt", "before", "n"))
+    ranked = running_totals(vc, value, by, ["cnt"], buckets, accuracy)
+    return ranked.select(*by, value, "cnt", F.col("cnt_before").alias("before"), F.col("cnt_total").alias("n"))
 
 
 def _quantile_rows(ranked: DataFrame, value: str, by: list[str], probs: list[float]) -> DataFrame:

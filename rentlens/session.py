@@ -61,3 +61,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module) -> None:
+    """Pickle a module's functions by value into Python UDFs.
+
+    Executors then need no installed copy of this package to run the UDFs that
+    use them (the functions and their helpers travel with the task).
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
