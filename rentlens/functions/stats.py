@@ -11,6 +11,7 @@ import sys
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from rentlens.session import ship_by_value
 
@@ -88,18 +89,18 @@ def z_pvalue(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def ks_pvalue_udf(d: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
     return pd.Series([ks_pvalue(a, b, c) for a, b, c in zip(d, n, m)], dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_sf_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([None if (s is None or pd.isna(s)) else chi2_sf(s, k) for s, k in zip(stat, dof)],
                      dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def z_pvalue_udf(z: pd.Series) -> pd.Series:
     return pd.Series([z_pvalue(v) for v in z], dtype="float64")
 
