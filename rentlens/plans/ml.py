@@ -313,3 +313,28 @@ def monitoring_frame(spark: SparkSession, root: str, as_of: str = "2024-06-30 12
     scored = model.transform(frame).withColumn("prediction", F.when(complete, F.col("prediction")))
     return scored.select("dataset", *[F.col(f).cast("double") for f in FEATURES], "prediction",
                          F.col("price").alias("target"))
+
+
+# Reference SQL (DuckDB dialect), used by the tests on small tables.
+CURRENT_MODEL_VERSION_SQL = """
+SELECT name, max(version) AS version, arg_max(run_id, version) AS run_id
+FROM model_runs WHERE stage = 'Staging' GROUP BY name
+"""
+
+LATEST_TEST_DATASET_SQL = """
+WITH top AS (SELECT * FROM model_runs WHERE name = 'rent_forest' ORDER BY version DESC LIMIT 1),
+i AS (SELECT name, version, run_id, unnest(inputs) AS i FROM top),
+d AS (SELECT * FROM i WHERE i.source_type = 'DATASET'
+      ORDER BY (i.context <> 'test') NULLS LAST, i.dataset_uuid LIMIT 1)
+SELECT name, version, run_id, i.dataset_uuid AS dataset_uuid,
+       regexp_replace(json_extract_string(i.dataset_source, '$.uri'), '/[^/]*$', '/test.csv') AS uri FROM d
+"""
+
+VALIDATE_QUOTE_REQUESTS_SQL = "SELECT request_id, received_at, " + ", ".join(
+    f"CASE WHEN regexp_matches(trim({f}), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+    f"AND isfinite(TRY_CAST(trim({f}) AS DOUBLE)) THEN TRY_CAST(trim({f}) AS DOUBLE) END AS {f}" for f in FEATURES) + \
+    ", len(errors) = 0 AS valid, errors FROM (SELECT *, list_filter([" + ", ".join(
+        f"CASE WHEN NOT coalesce(regexp_matches(trim({f}), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"AND isfinite(TRY_CAST(trim({f}) AS DOUBLE)), false) THEN '{f}' END" for f in FEATURES) + \
+    ", CASE WHEN price_category IS NOT NULL AND price_category NOT IN ('Cheap', 'Average', 'Expensive') " \
+    "THEN 'price_category' END], lambda e: e IS NOT NULL) AS errors FROM quote_requests)"
