@@ -92,8 +92,9 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
     ``points``: ``key...``, ``lat``, ``lon``. ``pois``: ``poi_lat``, ``poi_lon`` and
     the ``order`` columns. With ``by`` (a POI column such as category) the search
     runs separately per value, ``k`` then mapping each value to its own k.
-    The first radius is where a uniform spread of the POIs over their bounding box
-    would put ``k`` of them; denser places finish early, sparser ones in later rounds.
+    The first radius is a quarter of the one where a uniform spread of the POIs over
+    their bounding box would put ``k`` of them: dense places finish in early, cheap
+    rounds, sparse ones in later rounds with fewer pending points.
     Returns ``key...``, [``by``], ``rank``, the POI columns and ``distance_m``.
     """
     spark = points.sparkSession
@@ -114,6 +115,7 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
         on = []
         poi_total = n_pois
         share = int(k) / max(n_pois, 1)
+        max_k = int(k)
     else:
         counts = {r[0]: r[1] for r in pois.groupBy(by).count().collect() if r[0] is not None}
         ks = {c: int(v) for c, v in k.items() if c in counts}
@@ -123,7 +125,6 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
             [(c, v, min(v, counts[c])) for c, v in ks.items()], f"{by} string, _k int, _need long")
         pending = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).crossJoin(
             F.broadcast(kinds))
-        pending = cut_lineage(pending)
         need = F.col("_need")
         limit = F.col("_k")
         part = key + [by]
@@ -132,10 +133,12 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
         pois = pois.filter(F.col(by).isin(list(ks)))
         shares = sorted(v / counts[c] for c, v in ks.items())
         share = shares[len(shares) // 2]
+        max_k = max(ks.values())
     if start_radius_m is None:
         start_radius_m = _density_radius(box, share)
     if poi_total == 0:
         return _empty_knn(points, pois, key, by)
+    pending = cut_lineage(spread(pending, part))
     results = []
     radius = start_radius_m
     while True:
@@ -143,9 +146,11 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
         r = min(radius, MAX_DISTANCE_M * 1.000001)
         cand = radius_join(pending, pois, r, max_lat, on, poi_total, "_lat", "_lon")
         w = Window.partitionBy(*part).orderBy("distance_m", *order)
-        ranked = (cand.withColumn("rank", F.row_number().over(w))
-                  .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+        # A literal bound lets Spark keep only the top rows per point on the map side
+        # (WindowGroupLimit) before the shuffle; per-category bounds apply after.
+        ranked = (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_k)
                   .filter(F.col("rank") <= limit)
+                  .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
                   .withColumn("_done", F.lit(last) | (F.col("_cnt") >= need)))
         ranked = cut_lineage(ranked)
         results.append(ranked.filter("_done"))
@@ -163,6 +168,17 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
     return out.drop(*drop)
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition the point side on its key over all cores (a few tasks per core).
+
+    A broadcast join keeps this partitioning, so windows over the same key need no
+    further shuffle, and a small distinct point set is not left in one partition.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
+
+
 def _density_radius(box, share: float) -> float:
     """Radius of a circle holding ``share`` of POIs spread evenly over their bounding box."""
     lat_lo, lat_hi, lon_lo, lon_hi = box
@@ -171,7 +187,7 @@ def _density_radius(box, share: float) -> float:
     mid = math.radians((lat_lo + lat_hi) / 2)
     h = max(lat_hi - lat_lo, 1e-3) * math.radians(1) * EARTH_RADIUS_M
     w = max(lon_hi - lon_lo, 1e-3) * math.radians(1) * EARTH_RADIUS_M * max(math.cos(mid), 1e-3)
-    return max(100.0, 0.75 * math.sqrt(min(share, 1.0) * h * w / math.pi))
+    return max(100.0, 0.25 * math.sqrt(min(share, 1.0) * h * w / math.pi))
 
 
 def _empty_knn(points, pois, key, by):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.geo import MERCATOR_RADIUS_M, distance_decay
-from rentlens.operators.spatial import max_abs_latitude, radius_join
+from rentlens.operators.spatial import max_abs_latitude, radius_join, spread
 from rentlens.session import cut_lineage
 from rentlens.schemas import CATEGORIES
 
@@ -164,7 +164,7 @@ def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
     pois = cut_lineage(pois)
     n_pois = pois.count()
     max_lat = max_abs_latitude(points, pois.select(F.col("poi_lat").alias("lat")))
-    cand = radius_join(points, pois, radius_m, max_lat, poi_rows=n_pois)
+    cand = radius_join(spread(points, key), pois, radius_m, max_lat, poi_rows=n_pois)
     order = ["distance_m", "poi_id", "region"]
     if k is not None:
         cand = (cand.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
@@ -182,7 +182,8 @@ def score_nearest(points: DataFrame, pois: DataFrame, radius_m: float = SCORE_RA
     pois = cut_lineage(pois)
     n_pois = pois.count()
     max_lat = max_abs_latitude(points, pois.select(F.col("poi_lat").alias("lat")))
-    cand = radius_join(points, pois.filter(F.col("category").isNotNull()), radius_m, max_lat, poi_rows=n_pois)
+    cand = radius_join(spread(points, key), pois.filter(F.col("category").isNotNull()), radius_m, max_lat,
+                       poi_rows=n_pois)
     nearest = cand.groupBy(*key, "category").agg(F.min("distance_m").alias("d"))
     w = F.try_element_at(_lit_map(NEAREST_WEIGHTS), F.col("category"))
     contrib = nearest.withColumn("_c", F.coalesce(w, F.lit(1.0)) * distance_decay("d"))
