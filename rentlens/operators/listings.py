@@ -11,6 +11,9 @@ from rentlens.operators.quantiles import cutoffs
 from rentlens.schemas import CATEGORIES
 
 FLAGS = ["commercial", "development", "students"]
+# Stored fields read by the flat listing columns and by the merged text.
+FLAT_COLS = ["bedrooms", "bathrooms", "location", "price", *FLAGS, "listingUpdate", "firstVisibleDate"]
+TEXT_COLS = ["summary", "feature_list"]
 
 
 def latest_per_id(df: DataFrame, key: str = "id", order: str = "extraction_timestamp",

@@ -14,14 +14,21 @@ def docs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_docs")
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every listing."""
-    return L.current_listings(docs(spark, root))
+def current(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """Current version of every listing, carrying only ``cols`` (all when None).
+
+    Projecting before the per-id aggregation keeps the scan to those columns.
+    """
+    d = docs(spark, root)
+    if cols is not None:
+        d = d.select("id", "extraction_timestamp", *cols)
+    return L.current_listings(d)
 
 
 def prepared(spark: SparkSession, root: str, with_text: bool = False) -> DataFrame:
     """Prepared, trimmed listings, materialised once: most jobs read them several times."""
-    return cut_lineage(L.prepare_listings(current(spark, root), with_text=with_text))
+    cols = L.FLAT_COLS + (L.TEXT_COLS if with_text else [])
+    return cut_lineage(L.prepare_listings(current(spark, root, cols), with_text=with_text))
 
 
 def scores_flat(spark: SparkSession, root: str) -> DataFrame:
@@ -32,13 +39,15 @@ def feature_table(spark: SparkSession, root: str, require_rows: bool = True) ->
     d = docs(spark, root)
     if require_rows and d.select("id").isEmpty():
         raise ValueError(f"the listing store under {root} holds no rows")
-    return cut_lineage(L.build_feature_table(L.prepare_listings(L.current_listings(d)), scores_flat(spark, root)))
+    cur = L.current_listings(d.select("id", "extraction_timestamp", *L.FLAT_COLS))
+    return cut_lineage(L.build_feature_table(L.prepare_listings(cur), scores_flat(spark, root)))
 
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard rows: prepared listings with text, left-joined to stored walk scores."""
     return cut_lineage(L.dashboard_snapshot(
-        L.prepare_listings(current(spark, root), with_text=True), scores_flat(spark, root)))
+        L.prepare_listings(current(spark, root, L.FLAT_COLS + L.TEXT_COLS), with_text=True),
+        scores_flat(spark, root)))
 
 
 def complete_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ def build_poi_table(spark: SparkSession, root: str) -> DataFrame:
 
 def _located(spark: SparkSession, root: str) -> DataFrame:
     """Current listings with both coordinates."""
-    cur = C.current(spark, root)
+    cur = C.current(spark, root, ["location"])
     return (cur.select("id", F.col("location.latitude").alias("latitude"),
                        F.col("location.longitude").alias("longitude"))
             .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))

@@ -42,7 +42,7 @@ def extract_detail_fields(spark: SparkSession, root: str, list_class: str = "lf-
 
 
 def listing_images(spark: SparkSession, root: str) -> DataFrame:
-    return E.explode_images(C.current(spark, root))
+    return E.explode_images(C.current(spark, root, ["propertyImages"]))
 
 
 def _existing_ids(spark, root, store):

@@ -13,7 +13,7 @@ from rentlens.session import work_dir
 
 
 def latest_listing_per_id(spark: SparkSession, root: str) -> DataFrame:
-    return L.listing_summary(C.current(spark, root))
+    return L.listing_summary(C.current(spark, root, ["bedrooms", "bathrooms", "price", "listingUpdate"]))
 
 
 def distinct_listing_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -23,11 +23,11 @@ def distinct_listing_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annual_rent(spark: SparkSession, root: str) -> DataFrame:
-    return L.annual_rent(C.current(spark, root))
+    return L.annual_rent(C.current(spark, root, ["price"]))
 
 
 def listing_text(spark: SparkSession, root: str) -> DataFrame:
-    return L.listing_text(C.current(spark, root))
+    return L.listing_text(C.current(spark, root, L.TEXT_COLS))
 
 
 def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_fixed_limits(spark: SparkSession, root: str, max_bedrooms: float = 50,
                       max_bathrooms: float = 18, max_price: float = 1_000_000) -> DataFrame:
-    cur = C.current(spark, root)
+    cur = C.current(spark, root, ["bedrooms", "bathrooms", "price"])
     flat = L.with_annual_price(cur, "price").select("id", "bedrooms", "bathrooms", "price")
     return L.trim_fixed(flat, max_bedrooms, max_bathrooms, max_price)
 
@@ -54,7 +54,8 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def research_table(spark: SparkSession, root: str) -> DataFrame:
-    return L.research_table(C.current(spark, root), read_table(spark, root, "walk_score_docs"))
+    cur = C.current(spark, root, L.FLAT_COLS + L.TEXT_COLS)
+    return L.research_table(cur, read_table(spark, root, "walk_score_docs"))
 
 
 def listings_in_rent_range(spark: SparkSession, root: str, lo: float | None = 500,
@@ -69,7 +70,7 @@ def price_colour_scale(spark: SparkSession, root: str, top: int = 255) -> DataFr
 
 
 def sample_listings(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
-    return L.sample_rows(C.current(spark, root), "id", n, seed)
+    return L.sample_rows(C.docs(spark, root).select("id").distinct(), "id", n, seed)
 
 
 def recent_listings(spark: SparkSession, root: str, as_of: str = "2024-06-30 12:00:00",

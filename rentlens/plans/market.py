@@ -45,14 +45,14 @@ def hex_mean_price(spark: SparkSession, root: str, radius_m: float = 200.0) -> D
 
 def monthly_mean_price(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
     kept = L.trim_zscore(C.prepared(spark, root).select("id", "price"), "price", threshold)
-    dates = C.current(spark, root).select(
+    dates = C.current(spark, root, ["listingUpdate"]).select(
         "id", parse_iso_utc("listingUpdate.listingUpdateDate", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$").alias("ts"))
     rows = kept.join(dates, "id").filter(F.col("ts").isNotNull())
     return M.calendar_counts(rows, "ts", "month", "price").select("month_end", "n", F.col("mean_price"))
 
 
 def _reason_series(spark, root, reason, period):
-    cur = C.current(spark, root)
+    cur = C.current(spark, root, ["listingUpdate"])
     rows = cur.filter(F.col("listingUpdate.listingUpdateReason") == reason).select(
         parse_iso_utc("listingUpdate.listingUpdateDate", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$").alias("ts"))
     return M.calendar_counts(rows, "ts", period)

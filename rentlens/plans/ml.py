@@ -302,7 +302,8 @@ def monitoring_frame(spark: SparkSession, root: str, as_of: str = "2024-06-30 12
                      name: str = "rent_forest") -> DataFrame:
     """Recent listings (current batch) and the test split (reference), scored by the current model."""
     docs = read_recent(C.docs(spark, root), "extraction_timestamp", as_of, hours, epoch=True)
-    recent = L.build_feature_table(L.prepare_listings(L.current_listings(docs)), C.scores_flat(spark, root))
+    cur = L.current_listings(docs.select("id", "extraction_timestamp", *L.FLAT_COLS))
+    recent = L.build_feature_table(L.prepare_listings(cur), C.scores_flat(spark, root))
     reference = split_rows(spark, root).filter(F.col("split") == "test")
     frame = (recent.select(*FEATURES, "price").withColumn("dataset", F.lit("current"))
              .unionByName(reference.select(*FEATURES, "price").withColumn("dataset", F.lit("reference"))))

@@ -25,7 +25,7 @@ def normalize_boundaries(spark: SparkSession, root: str, out: str | None = None)
 
 
 def listing_regions(spark: SparkSession, root: str) -> DataFrame:
-    cur = C.current(spark, root)
+    cur = C.current(spark, root, ["location"])
     points = (cur.select("id", F.col("location.latitude").alias("lat"), F.col("location.longitude").alias("lon"))
               .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
     return G.assign_region(points, districts(spark, root).select("boundary_id", "polygons"))

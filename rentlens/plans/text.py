@@ -25,7 +25,7 @@ def collocations(spark: SparkSession, root: str, threshold: float = 30.0) -> Dat
 
 
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
-    return T.tfidf(L.listing_text(C.current(spark, root)))
+    return T.tfidf(L.listing_text(C.current(spark, root, L.TEXT_COLS)))
 
 
 # Reference SQL (DuckDB dialect), used by the tests on small tables.
