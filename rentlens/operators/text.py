@@ -95,9 +95,10 @@ def collocations(df: DataFrame, by: str, threshold: float = 30.0, stop_words: li
         (F.col("token") != "") & ~F.col("token").rlike(r"^(?U)\d+$"))
     stop = F.array(*[F.lit(w) for w in stop_words])
     raw = raw.withColumn("_stop", F.array_contains(stop, F.lower("token")))
-    nxt = raw.select(by, "id", (F.col("pos") - 1).alias("pos"), F.col("token").alias("token2"),
-                     F.col("_stop").alias("_stop2"))
-    pairs = raw.join(nxt, [by, "id", "pos"]).filter(~F.col("_stop") & ~F.col("_stop2"))
+    # The next token of the same text: a window over each text, no self-join.
+    w = Window.partitionBy(by, "id").orderBy("pos")
+    pairs = (raw.withColumn("token2", F.lead("token").over(w)).withColumn("_stop2", F.lead("_stop").over(w))
+             .filter(F.col("token2").isNotNull() & ~F.col("_stop") & ~F.col("_stop2")))
     bigrams = pairs.groupBy(by, F.lower("token").alias("k1"), F.lower("token2").alias("k2")).agg(
         F.count(F.lit(1)).alias("c12"),
         F.min_by(F.concat_ws(" ", "token", "token2"), F.lit(0)).alias("phrase"))
