@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "rentlens", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
-    """A session with UTC time, AQE (coalescing and skew-join splitting) and the UI off."""
+                  extra: dict | None = None, driver_memory: str = "4g") -> SparkSession:
+    """A session with UTC time, AQE (coalescing and skew-join splitting) and the UI off.
+
+    In local mode the driver JVM is the only executor, so its heap is the memory
+    every task shares.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
