@@ -15,8 +15,15 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Stored times are UTC: dates, months and weeks are cut in UTC whatever the session default."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one stored table with its declared schema (columns are pruned lazily)."""
+    use_utc(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -32,6 +39,7 @@ def read_listings(spark: SparkSession, path: str, fields: list[str] | None = Non
     their last segment; nested-schema pruning keeps the scan to those leaves. With
     ``require_rows`` an empty store raises instead of feeding empty frames onward.
     """
+    use_utc(spark)
     df = spark.read.format(fmt).schema(schemas.LISTING_DOCS).load(path)
     if fields:
         df = df.select(*[F.col(f).alias(f.split(".")[-1]) for f in fields])
@@ -73,3 +81,29 @@ def read_images(spark: SparkSession, path: str, pattern: str = "*.jpeg*") -> Dat
     """Image files under ``path`` whose name matches ``pattern``, as binary rows."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", True).load(path))
+
+
+def read_boundaries(spark: SparkSession, path: str, id_field: str = "id") -> DataFrame:
+    """District GeoJSON: a FeatureCollection file, or one Feature per line.
+
+    Returns ``boundary_id``, ``name`` and ``geojson`` (each Feature as text), the
+    shape of the stored boundaries table, so the same operators apply.
+    """
+    text = spark.read.option("wholetext", False).text(path)
+    first = text.select(F.get_json_object("value", "$.type").alias("t")).filter(F.col("t").isNotNull()).first()
+    if first is not None and first["t"] == "FeatureCollection":
+        whole = spark.read.option("wholetext", True).text(path)
+        feats = whole.select(F.explode(F.from_json(
+            F.get_json_object("value", "$.features"), "array<string>")).alias("geojson"))
+    else:
+        feats = text.filter(F.get_json_object("value", "$.type") == "Feature").select(F.col("value").alias("geojson"))
+    return feats.select(
+        F.coalesce(F.get_json_object("geojson", f"$.properties.{id_field}"),
+                   F.get_json_object("geojson", "$.properties.boundary_id"),
+                   F.get_json_object("geojson", "$.id")).cast("bigint").alias("boundary_id"),
+        F.get_json_object("geojson", "$.properties.name").alias("name"), "geojson")
+
+
+def read_many(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Concatenate tables of one schema (per-region extracts), keeping repeated rows."""
+    return spark.read.format(fmt).load(paths)

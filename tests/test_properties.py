@@ -157,3 +157,30 @@ def test_linear_matches_least_squares(spark, sf001):
     beta = np.linalg.lstsq(x, y, rcond=None)[0]
     for name, b in zip(["intercept"] + FEATURES, beta):
         assert got[name] == pytest.approx(b, rel=1e-6, abs=1e-6)
+
+
+def test_geojson_round_trip(spark, sf0001, tmp_path):
+    from rentlens.operators import regions as RG
+    from rentlens.plans import regions
+    from rentlens.sources.tables import read_boundaries
+    out = str(tmp_path / "districts")
+    norm = {r["boundary_id"]: r for r in regions.normalize_boundaries(spark, sf0001, out=out).collect()}
+    back = RG.normalize(RG.parse_geojson(read_boundaries(spark, out, "boundary_id")))
+    again = {r["boundary_id"]: r for r in back.collect()}
+    assert set(again) == set(norm)
+    for k, r in norm.items():
+        assert again[k]["area"] == pytest.approx(r["area"]) and again[k]["n_rings"] == r["n_rings"]
+
+
+def test_zero_shot_and_stub_encoder(spark):
+    from rentlens.operators.images import embed_images, zero_shot_label
+    # Made-up image bytes and a stub encoder for the test.
+    imgs = spark.createDataFrame([(f"img{i}.jpeg", bytes([i, i + 1])) for i in range(70)], "path string, content binary")
+
+    def make_encoder():
+        return lambda blobs: [[float(b[0]), 1.0, 0.0] for b in blobs]
+    emb = embed_images(imgs, make_encoder, batch_size=32)
+    assert emb.count() == 70
+    labels = {"kitchen": [1.0, 0.0, 0.0], "bedroom": [0.0, 1.0, 0.0], "bathroom": [0.0, 0.0, 1.0]}
+    got = {r["path"]: r["label"] for r in zero_shot_label(emb, labels).collect()}
+    assert got["img0.jpeg"] == "bedroom" and got["img9.jpeg"] == "kitchen"
