@@ -36,10 +36,18 @@ def search_frontier(codes: DataFrame, template: str, stop: int = 100, step: int
     return rows.select("outcode", "location_code", F.col("page_index").cast("int"), url.alias("url"))
 
 
+_BODY_OR_CORRUPT = StructType(list(SEARCH_BODY.fields) + [StructField("_corrupt", StringType(), True)])
+
+
 def parse_search_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``parsed`` (NULL when the body is not a JSON object) to search pages."""
-    valid = F.json_object_keys("body").isNotNull()
-    return pages.withColumn("parsed", F.when(valid, F.from_json("body", SEARCH_BODY)))
+    """Adds ``parsed`` to search pages: NULL when the body is not a well-formed JSON object.
+
+    Parsing is permissive (NaN amounts are read as NaN); a malformed body is
+    recognised by the corrupt-record column rather than failing the job.
+    """
+    raw = F.from_json("body", _BODY_OR_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    ok = raw.isNotNull() & raw["_corrupt"].isNull() & F.trim(F.col("body")).startswith("{")
+    return pages.withColumn("parsed", F.when(ok, raw.dropFields("_corrupt")))
 
 
 def explode_search_results(parsed: DataFrame) -> DataFrame:

@@ -92,3 +92,22 @@ def ingest_listings(spark: SparkSession, root: str, store: str | None = None, at
                          F.col("price.frequency").alias("price_frequency"),
                          F.col("location.latitude").alias("latitude"), F.col("location.longitude").alias("longitude"),
                          "extraction_timestamp")
+
+
+# Reference SQL (DuckDB dialect), used by the tests on small tables.
+EXPLODE_SEARCH_PAGES_SQL = """
+WITH p AS (SELECT page_id, body FROM search_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+e AS (SELECT page_id, unnest(range(json_array_length(body, '$.properties')::bigint)) AS pos, body FROM p
+      WHERE json_type(body, '$.properties') = 'ARRAY')
+SELECT page_id, pos::int AS pos,
+       json_extract(body, '$.properties[' || pos || '].id')::bigint AS id,
+       TRY_CAST(json_extract(body, '$.properties[' || pos || '].bedrooms') AS INTEGER) AS bedrooms,
+       TRY_CAST(json_extract(body, '$.properties[' || pos || '].bathrooms') AS INTEGER) AS bathrooms,
+       CASE WHEN isnan(TRY_CAST(json_extract_string(body, '$.properties[' || pos || '].price.amount') AS DOUBLE))
+            THEN NULL ELSE TRY_CAST(json_extract_string(body, '$.properties[' || pos || '].price.amount') AS DOUBLE)
+       END AS price_amount,
+       json_extract_string(body, '$.properties[' || pos || '].price.frequency') AS price_frequency,
+       'https://www.lettings.example/properties/' || json_extract(body, '$.properties[' || pos || '].id')::bigint
+         AS detail_url
+FROM e
+"""

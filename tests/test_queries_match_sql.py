@@ -30,11 +30,11 @@ CASES = [
     ("text", n) for n in ["filter_corpus", "tfidf_vectors"]
 ] + [
     ("ml", n) for n in ["current_model_version", "latest_test_dataset", "validate_quote_requests"]
-] + [("streaming", "stream_quality_windows")]
+] + [("streaming", "stream_quality_windows"), ("ingest", "explode_search_pages")]
 
 ODD = {"latest_listing_per_id", "prepare_listings", "build_feature_table", "research_table", "walk_scores",
        "price_box_stats", "monthly_mean_price", "describe_features", "drift_ks", "retrain_signal",
-       "crawl_run_stats", "validate_quote_requests", "tfidf_vectors"}
+       "crawl_run_stats", "validate_quote_requests", "tfidf_vectors", "explode_search_pages"}
 
 
 def _run(spark, root, module, name):
