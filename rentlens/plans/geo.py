@@ -262,3 +262,12 @@ FROM ({LOCATED_SQL}) l LEFT JOIN (
   FROM ({PAIRS_SQL}) WHERE category IS NOT NULL GROUP BY id, category) n USING (id)
 GROUP BY l.id
 """
+
+from rentlens.plans.listings import PREPARED_SQL as _PREPARED_SQL  # noqa: E402
+
+RENT_BY_CLASS_AND_BEDROOMS_SQL = f"""
+SELECT p.price_category, p.bedrooms, count(*) AS n, avg(p.price / 12.0) AS mean_monthly,
+       avg(s.walk_score) AS mean_walk_score
+FROM ({_PREPARED_SQL}) p LEFT JOIN ({WALK_SCORES_SQL}) s USING (id)
+GROUP BY p.price_category, p.bedrooms
+"""

@@ -111,3 +111,30 @@ SELECT page_id, pos::int AS pos,
          AS detail_url
 FROM e
 """
+
+RESOLVE_OUTCODES_SQL = r"""
+SELECT outcode, location_code FROM (
+  SELECT upper(trim(outcode)) AS outcode,
+         regexp_extract(resolved_url, 'locationIdentifier=OUTCODE%5E(.*?)&insId', 1) AS location_code,
+         row_number() OVER (PARTITION BY upper(trim(outcode))
+                            ORDER BY checked_at DESC,
+                                     regexp_extract(resolved_url, 'locationIdentifier=OUTCODE%5E(.*?)&insId', 1)) AS rn
+  FROM outcode_urls WHERE regexp_matches(resolved_url, 'locationIdentifier=OUTCODE%5E(.*?)&insId'))
+WHERE rn = 1
+"""
+
+SEARCH_FRONTIER_SQL = f"""
+SELECT outcode, location_code, i::int AS page_index,
+       replace(replace('{SEARCH_TEMPLATE}', '{{code}}', location_code), '{{index}}', i::varchar) AS url
+FROM ({RESOLVE_OUTCODES_SQL}), range(0, 100, 25) t(i)
+"""
+
+LISTING_IMAGES_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY extraction_timestamp DESC) rn
+                            FROM listing_docs) WHERE rn = 1),
+e AS (SELECT id, unnest(range(len(propertyImages.images))) AS pos, propertyImages.images AS imgs FROM cur
+      WHERE len(propertyImages.images) > 0)
+SELECT id, pos::int AS pos, imgs[pos + 1].srcUrl AS src_url,
+       CASE WHEN imgs[pos + 1].srcUrl IS NOT NULL THEN regexp_extract(imgs[pos + 1].srcUrl, '[^/]*$') END AS file_name
+FROM e
+"""

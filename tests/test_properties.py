@@ -184,3 +184,40 @@ def test_zero_shot_and_stub_encoder(spark):
     labels = {"kitchen": [1.0, 0.0, 0.0], "bedroom": [0.0, 1.0, 0.0], "bathroom": [0.0, 0.0, 1.0]}
     got = {r["path"]: r["label"] for r in zero_shot_label(emb, labels).collect()}
     assert got["img0.jpeg"] == "bedroom" and got["img9.jpeg"] == "kitchen"
+
+
+def test_approx_deciles_rank_error(spark, sf001):
+    from rentlens.plans import common as C, market
+    prices = sorted(r[0] for r in C.complete_features(spark, sf001).select("price").collect())
+    n = len(prices)
+    edges = [r["edge"] for r in market.approx_price_deciles(spark, sf001).orderBy("decile").collect()]
+    assert len(edges) == 11 and edges == sorted(edges)
+    for d, e in enumerate(edges):
+        target = max(1, math.ceil(d / 10 * n))
+        ranks = [i + 1 for i, v in enumerate(prices) if v == e]
+        assert ranks and min(abs(r - target) for r in ranks) <= max(1, n / 10000)
+
+
+def test_sample_is_reproducible(spark, sf001):
+    from rentlens.plans import listings
+    a = sorted(r[0] for r in listings.sample_listings(spark, sf001).collect())
+    b = sorted(r[0] for r in listings.sample_listings(spark, sf001).collect())
+    assert a == b and len(a) == len(set(a)) == 1000
+
+
+def test_chi_square_and_z_test(spark):
+    from rentlens.operators import drift as D
+    rows = ([("reference", 1.0)] * 50 + [("reference", 2.0)] * 50 + [("current", 1.0)] * 70 + [("current", 2.0)] * 30)
+    vc = D.value_counts(spark.createDataFrame(rows, "dataset string, x double"), ["x"])
+    chi = D.drift_chi_square(vc).first()
+    # 70/30 observed against 50/50 expected: (20^2 / 50) x 2; one degree of freedom.
+    assert chi["statistic"] == pytest.approx(16.0)
+    assert chi["p_value"] == pytest.approx(math.erfc(math.sqrt(16.0 / 2)), rel=1e-9)
+    z = D.drift_z_test(vc).first()
+    p1, p2, p = 0.5, 0.3, 0.4
+    want = (p1 - p2) / math.sqrt(p * (1 - p) * (1 / 100 + 1 / 100))
+    assert z["z"] == pytest.approx(want) and z["p_value"] == pytest.approx(math.erfc(want / math.sqrt(2)))
+    new_value = rows + [("current", 3.0)]
+    vc2 = D.value_counts(spark.createDataFrame(new_value, "dataset string, x double"), ["x"])
+    r = D.drift_chi_square(vc2).first()
+    assert r["statistic"] is None and r["drift_detected"] is True

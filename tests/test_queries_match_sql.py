@@ -30,7 +30,8 @@ CASES = [
     ("text", n) for n in ["filter_corpus", "tfidf_vectors"]
 ] + [
     ("ml", n) for n in ["current_model_version", "latest_test_dataset", "validate_quote_requests"]
-] + [("streaming", "stream_quality_windows"), ("ingest", "explode_search_pages")]
+] + [("streaming", "stream_quality_windows"), ("ingest", "explode_search_pages"), ("ingest", "resolve_outcodes"),
+      ("ingest", "search_frontier"), ("ingest", "listing_images"), ("geo", "rent_by_class_and_bedrooms")]
 
 ODD = {"latest_listing_per_id", "prepare_listings", "build_feature_table", "research_table", "walk_scores",
        "price_box_stats", "monthly_mean_price", "describe_features", "drift_ks", "retrain_signal",
