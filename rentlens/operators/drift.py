@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.stats import chi2_sf_udf, ks_pvalue_udf, z_pvalue_udf
 from rentlens.operators.quantiles import running_totals, stack_columns
+from rentlens.session import cut_lineage
 
 MONITORED = ["bedrooms", "bathrooms", "longitude", "latitude", "walk_score", "prediction", "target"]
 
@@ -52,18 +53,18 @@ def _ecdf(vc: DataFrame) -> DataFrame:
              .withColumn("f_cur", (F.col("cur_before") + F.col("cur")) / F.col("cur_total"))
 
 
-def drift_ks(vc: DataFrame) -> DataFrame:
+def drift_ks(vc: DataFrame, ecdf: DataFrame | None = None) -> DataFrame:
     """Two-sample KS statistic (largest ECDF gap) and asymptotic p-value per column."""
-    stat = _ecdf(vc).groupBy("column_name").agg(
+    stat = (ecdf if ecdf is not None else _ecdf(vc)).groupBy("column_name").agg(
         F.max(F.abs(F.col("f_ref") - F.col("f_cur"))).alias("statistic"),
         F.first("ref_total").alias("_n"), F.first("cur_total").alias("_m"))
     return stat.select("column_name", "statistic",
                        ks_pvalue_udf("statistic", "_n", "_m").alias("p_value"))
 
 
-def drift_wasserstein(vc: DataFrame) -> DataFrame:
+def drift_wasserstein(vc: DataFrame, ecdf: DataFrame | None = None) -> DataFrame:
     """Area between the ECDFs over max(population sd of the reference values, 0.001)."""
-    e = _ecdf(vc)
+    e = ecdf if ecdf is not None else _ecdf(vc)
     area = e.groupBy("column_name").agg(
         F.sum(F.when(F.col("next_value").isNotNull(),
                      F.abs(F.col("f_ref") - F.col("f_cur")) * (F.col("next_value") - F.col("value")))
@@ -130,17 +131,18 @@ def column_drift(vc: DataFrame) -> DataFrame:
                    .when(F.col("n_unique") <= 5, "chi_square").otherwise("ks"))
             .otherwise(F.when(F.col("n_unique") <= 5, "jensen_shannon").otherwise("wasserstein")))
     sz = sz.withColumn("test", test)
+    ecdf = cut_lineage(_ecdf(vc))  # shared by the KS and Wasserstein tests
     scores = (drift_z_test(vc).select("column_name", F.lit("z_test").alias("test"), F.col("p_value").alias("score"),
                                       (F.col("p_value") < 0.05).alias("drift_detected"))
               .unionByName(drift_chi_square(vc).select(
                   "column_name", F.lit("chi_square").alias("test"), F.col("p_value").alias("score"), "drift_detected"))
-              .unionByName(drift_ks(vc).select("column_name", F.lit("ks").alias("test"),
+              .unionByName(drift_ks(vc, ecdf).select("column_name", F.lit("ks").alias("test"),
                                                F.col("p_value").alias("score"),
                                                (F.col("p_value") <= 0.05).alias("drift_detected")))
               .unionByName(drift_jensen_shannon(vc).select("column_name", F.lit("jensen_shannon").alias("test"),
                                                            F.col("distance").alias("score"),
                                                            (F.col("distance") >= 0.1).alias("drift_detected")))
-              .unionByName(drift_wasserstein(vc).select("column_name", F.lit("wasserstein").alias("test"),
+              .unionByName(drift_wasserstein(vc, ecdf).select("column_name", F.lit("wasserstein").alias("test"),
                                                         F.col("distance").alias("score"),
                                                         (F.col("distance") >= 0.1).alias("drift_detected"))))
     return sz.join(scores, ["column_name", "test"], "inner").select("column_name", "test", "score", "drift_detected")
