@@ -39,3 +39,58 @@ def region_stats(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(regions, "id").groupBy("boundary_id").agg(
         F.avg("price").alias("avg_price"), F.avg("walk_score").alias("mean_walk_score"),
         F.count(F.lit(1)).alias("property_count"))
+
+
+# Reference SQL (DuckDB dialect), used by the tests on small tables.
+_POLYGONS_SQL = """
+SELECT boundary_id, name,
+       CASE json_extract_string(geojson, '$.geometry.type')
+            WHEN 'Polygon' THEN [json_extract(geojson, '$.geometry.coordinates')::DOUBLE[][][]]
+            WHEN 'MultiPolygon' THEN json_extract(geojson, '$.geometry.coordinates')::DOUBLE[][][][] END AS polygons
+FROM boundaries
+"""
+
+_RINGS_SQL = f"""
+SELECT boundary_id, name, pg.k AS poly, rg.j AS ring, rg.r AS coords
+FROM ({_POLYGONS_SQL}) b, unnest(b.polygons) WITH ORDINALITY AS pg(p, k), unnest(pg.p) WITH ORDINALITY AS rg(r, j)
+"""
+
+_EDGES_SQL = f"""
+SELECT boundary_id, name, poly, ring, v.i, coords[v.i][1] AS x1, coords[v.i][2] AS y1,
+       coords[(v.i % len(coords)) + 1][1] AS x2, coords[(v.i % len(coords)) + 1][2] AS y2,
+       coords[1][1] AS x0, coords[1][2] AS y0
+FROM ({_RINGS_SQL}), unnest(range(1, len(coords) + 1)) AS v(i)
+"""
+
+NORMALIZE_BOUNDARIES_SQL = f"""
+WITH ra AS (SELECT boundary_id, name, poly, ring,
+                   abs(sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0))) / 2 AS a
+            FROM ({_EDGES_SQL}) GROUP BY ALL)
+SELECT b.boundary_id, b.name, len(b.polygons)::int AS n_polygons,
+       list_sum(list_transform(b.polygons, lambda p: len(p)))::int AS n_rings,
+       (SELECT sum(CASE WHEN ring = 1 THEN a ELSE -a END) FROM ra WHERE ra.boundary_id = b.boundary_id) AS area
+FROM ({_POLYGONS_SQL}) b
+"""
+
+LISTING_REGIONS_SQL = f"""
+WITH pts AS (SELECT id, location.latitude AS lat, location.longitude AS lon FROM (
+               SELECT *, row_number() OVER (PARTITION BY id ORDER BY extraction_timestamp DESC) AS rn
+               FROM listing_docs) WHERE rn = 1 AND location.latitude IS NOT NULL AND location.longitude IS NOT NULL),
+inside AS (
+  SELECT p.id, e.boundary_id, e.poly, e.ring,
+         sum(CASE WHEN ((e.y1 > p.lat) <> (e.y2 > p.lat))
+                   AND p.lon < (e.x2 - e.x1) * (p.lat - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END) % 2 = 1 AS hit
+  FROM pts p JOIN ({_EDGES_SQL}) e ON true
+  GROUP BY p.id, e.boundary_id, e.poly, e.ring),
+poly AS (SELECT id, boundary_id, poly FROM inside GROUP BY ALL
+         HAVING bool_or(ring = 1 AND hit) AND NOT bool_or(ring > 1 AND hit))
+SELECT id, min(boundary_id) AS boundary_id FROM poly GROUP BY id
+"""
+
+from rentlens.plans.listings import FEATURE_TABLE_SQL as _FEATURE_TABLE_SQL  # noqa: E402
+
+REGION_STATS_SQL = f"""
+SELECT r.boundary_id, avg(f.price) AS avg_price, avg(f.walk_score) AS mean_walk_score, count(*) AS property_count
+FROM ({_FEATURE_TABLE_SQL}) f JOIN ({LISTING_REGIONS_SQL}) r USING (id)
+GROUP BY r.boundary_id
+"""

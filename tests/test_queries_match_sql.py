@@ -31,11 +31,12 @@ CASES = [
 ] + [
     ("ml", n) for n in ["current_model_version", "latest_test_dataset", "validate_quote_requests"]
 ] + [("streaming", "stream_quality_windows"), ("ingest", "explode_search_pages"), ("ingest", "resolve_outcodes"),
-      ("ingest", "search_frontier"), ("ingest", "listing_images"), ("geo", "rent_by_class_and_bedrooms")]
+      ("ingest", "search_frontier"), ("ingest", "listing_images"), ("geo", "rent_by_class_and_bedrooms"),
+      ("regions", "normalize_boundaries"), ("regions", "listing_regions"), ("regions", "region_stats")]
 
 ODD = {"latest_listing_per_id", "prepare_listings", "build_feature_table", "research_table", "walk_scores",
        "price_box_stats", "monthly_mean_price", "describe_features", "drift_ks", "retrain_signal",
-       "crawl_run_stats", "validate_quote_requests", "tfidf_vectors", "explode_search_pages"}
+       "crawl_run_stats", "validate_quote_requests", "tfidf_vectors", "explode_search_pages", "listing_regions"}
 
 
 def _run(spark, root, module, name):
