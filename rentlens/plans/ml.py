@@ -133,7 +133,7 @@ def _best_flag(rows: list[tuple], score_index: int) -> list[tuple]:
 
 def grid_search_forest(spark: SparkSession, root: str, seed: int = 42, parallelism: int = MD.PARALLELISM) -> DataFrame:
     rows, train, val = _frames(spark, root, seed)
-    train, val = cut_lineage(train), cut_lineage(val)
+    train, val = MD.right_size(cut_lineage(train)), MD.right_size(cut_lineage(val))
     points = _grid_points()
     settings = sorted({_forest_setting(d, s, l) for _, d, s, l in points})
     scores = dict(zip(settings, MD.run_parallel(lambda st: _forest_rmse_by_size(train, val, st, seed),
@@ -146,7 +146,7 @@ def grid_search_forest(spark: SparkSession, root: str, seed: int = 42, paralleli
 def cross_validate_forest(spark: SparkSession, root: str, folds: int = 5, seed: int = 42,
                           parallelism: int = MD.PARALLELISM) -> DataFrame:
     rows = split_rows(spark, root, seed).filter(F.col("split").isin("train", "validation"))
-    rows = cut_lineage(SP.fold_of(rows, "id", folds, seed))
+    rows = MD.right_size(cut_lineage(SP.fold_of(rows, "id", folds, seed)))
     points = _grid_points()
     settings = sorted({_forest_setting(d, s, l) for _, d, s, l in points})
     jobs = [(st, k) for st in settings for k in range(folds)]
@@ -167,7 +167,7 @@ def tune_boosted_rent(spark: SparkSession, root: str, trials: int = 50, seed: in
     """Seeded random search; MLlib boosting has no L1/L2 terms, so those draws are recorded
     but not applied, and depth is capped at MLlib's 30."""
     rows, train, val = _frames(spark, root, seed)
-    train, val = cut_lineage(train), cut_lineage(val)
+    train, val = MD.right_size(cut_lineage(train)), MD.right_size(cut_lineage(val))
     draws = MD.random_trial_params(trials, seed, space or BOOSTED_SPACE)
 
     def run(p):
@@ -185,7 +185,7 @@ def tune_boosted_rent(spark: SparkSession, root: str, trials: int = 50, seed: in
 
 def compare_models(spark: SparkSession, root: str, seed: int = 42, parallelism: int = MD.PARALLELISM) -> DataFrame:
     rows, train, val = _frames(spark, root, seed)
-    train, val = cut_lineage(train), cut_lineage(val)
+    train, val = MD.right_size(cut_lineage(train)), MD.right_size(cut_lineage(val))
     specs = [(m, w, s) for m in ("linear", "forest", "boosted") for w in (True, False) for s in (True, False)]
     registry = registry_dir(spark, root)
 
@@ -230,7 +230,8 @@ def latest_test_dataset(spark: SparkSession, root: str, name: str = "rent_forest
     inputs = top.select("name", "r.version", "r.run_id", F.explode("r.inputs").alias("i")).filter(
         F.col("i.source_type") == "DATASET")
     pick = inputs.groupBy("name", "version", "run_id").agg(
-        F.min_by("i", F.struct((F.col("i.context") != "test").alias("_not_test"), F.col("i.dataset_uuid"))).alias("i"))
+        F.min_by("i", F.struct(F.coalesce(F.col("i.context") != "test", F.lit(True)).alias("_not_test"),
+                               F.col("i.dataset_uuid"))).alias("i"))
     uri = F.get_json_object("i.dataset_source", "$.uri")
     return pick.select("name", "version", "run_id", F.col("i.dataset_uuid").alias("dataset_uuid"),
                        F.regexp_replace(uri, "/[^/]*$", "/test.csv").alias("uri"))
