@@ -101,7 +101,8 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
     key = list(key)
     order = list(order)
     pois = cut_lineage(pois)
-    points = cut_lineage(points.select(*dict.fromkeys(key + ["lat", "lon"])))
+    # One exchange: partition on the point key, then drop repeated keys within it.
+    points = cut_lineage(spread(points.select(*dict.fromkeys(key + ["lat", "lon"])), key).dropDuplicates(key))
     box = pois.agg(F.min("poi_lat"), F.max("poi_lat"), F.min("poi_lon"), F.max("poi_lon"),
                    F.max(F.abs("poi_lat"))).first()
     max_lat = max(max_abs_latitude(points), float(box[4] or 0.0))
@@ -138,7 +139,7 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
         start_radius_m = _density_radius(box, share)
     if poi_total == 0:
         return _empty_knn(points, pois, key, by)
-    pending = cut_lineage(spread(pending, part))
+    pending = cut_lineage(pending)  # still partitioned on the point key
     results = []
     radius = start_radius_m
     while True:

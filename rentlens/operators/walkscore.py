@@ -130,11 +130,12 @@ def poi_side(pois: DataFrame, swap_axes: bool = False) -> DataFrame:
 
 def point_side(points: DataFrame, lat: str = "latitude", lon: str = "longitude",
                swap_axes: bool = False) -> DataFrame:
-    """Distinct coordinates with both parts present: each is scored once."""
+    """Coordinates with both parts present; the scoring operators keep one row per
+    coordinate, so each is scored once."""
     if swap_axes:
         lat, lon = lon, lat
     return (points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-            .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct())
+            .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
 def _category_sums(contrib: DataFrame, key: list[str], value: str = "_c") -> DataFrame:
@@ -163,8 +164,9 @@ def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
     key = ["lat", "lon"]
     pois = cut_lineage(pois)
     n_pois = pois.count()
+    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read three times below
     max_lat = max_abs_latitude(points, pois.select(F.col("poi_lat").alias("lat")))
-    cand = radius_join(spread(points, key), pois, radius_m, max_lat, poi_rows=n_pois)
+    cand = radius_join(points, pois, radius_m, max_lat, poi_rows=n_pois)
     order = ["distance_m", "poi_id", "region"]
     if k is not None:
         cand = (cand.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
@@ -181,9 +183,9 @@ def score_nearest(points: DataFrame, pois: DataFrame, radius_m: float = SCORE_RA
     key = ["lat", "lon"]
     pois = cut_lineage(pois)
     n_pois = pois.count()
+    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read three times below
     max_lat = max_abs_latitude(points, pois.select(F.col("poi_lat").alias("lat")))
-    cand = radius_join(spread(points, key), pois.filter(F.col("category").isNotNull()), radius_m, max_lat,
-                       poi_rows=n_pois)
+    cand = radius_join(points, pois.filter(F.col("category").isNotNull()), radius_m, max_lat, poi_rows=n_pois)
     nearest = cand.groupBy(*key, "category").agg(F.min("distance_m").alias("d"))
     w = F.try_element_at(_lit_map(NEAREST_WEIGHTS), F.col("category"))
     contrib = nearest.withColumn("_c", F.coalesce(w, F.lit(1.0)) * distance_decay("d"))
