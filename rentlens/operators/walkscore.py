@@ -146,10 +146,11 @@ def _category_sums(contrib: DataFrame, key: list[str], value: str = "_c") -> Dat
     return out.withColumn("walk_score", total * SCORE_SCALE)
 
 
-def _zero_fill(points: DataFrame, scored: DataFrame, key: list[str]) -> DataFrame:
-    cols = CATEGORIES + ["walk_score"]
-    out = points.join(scored, key, "left")
-    return out.select(*key, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
+def _with_every_point(contrib: DataFrame, points: DataFrame, key: list[str], value: str = "_c") -> DataFrame:
+    """Contribution rows plus one empty row per point, so the final aggregation yields
+    every point (0 where nothing is in range) without a join back to the points."""
+    empty = points.select(*key, F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias(value))
+    return contrib.select(*key, "category", value).unionByName(empty)
 
 
 def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
@@ -174,8 +175,8 @@ def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
     cand = cand.filter(F.col("category").isNotNull())
     crank = F.row_number().over(Window.partitionBy(*key, "category").orderBy(*order))
     weight = F.try_element_at(F.try_element_at(_lit_map(RANK_WEIGHTS), F.col("category")), crank)
-    contrib = cand.withColumn("_c", weight * distance_decay("distance_m"))
-    return _zero_fill(points, _category_sums(contrib.filter(F.col("_c").isNotNull()), key), key)
+    contrib = cand.withColumn("_c", weight * distance_decay("distance_m")).filter(F.col("_c").isNotNull())
+    return _category_sums(_with_every_point(contrib, points, key), key).select(*key, *CATEGORIES, "walk_score")
 
 
 def score_nearest(points: DataFrame, pois: DataFrame, radius_m: float = SCORE_RADIUS_M) -> DataFrame:
@@ -189,8 +190,8 @@ def score_nearest(points: DataFrame, pois: DataFrame, radius_m: float = SCORE_RA
     nearest = cand.groupBy(*key, "category").agg(F.min("distance_m").alias("d"))
     w = F.try_element_at(_lit_map(NEAREST_WEIGHTS), F.col("category"))
     contrib = nearest.withColumn("_c", F.coalesce(w, F.lit(1.0)) * distance_decay("d"))
-    total = contrib.groupBy(*key).agg((F.sum("_c") * SCORE_SCALE).alias("walk_score"))
-    return points.join(total, key, "left").select(*key, F.coalesce("walk_score", F.lit(0.0)).alias("walk_score"))
+    rows = _with_every_point(contrib, points, key)
+    return rows.groupBy(*key).agg((F.coalesce(F.sum("_c"), F.lit(0.0)) * SCORE_SCALE).alias("walk_score"))
 
 
 def attach_scores(listings: DataFrame, scores: DataFrame, lat: str = "latitude", lon: str = "longitude",
