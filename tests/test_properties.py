@@ -221,3 +221,21 @@ def test_chi_square_and_z_test(spark):
     vc2 = D.value_counts(spark.createDataFrame(new_value, "dataset string, x double"), ["x"])
     r = D.drift_chi_square(vc2).first()
     assert r["statistic"] is None and r["drift_detected"] is True
+
+
+def test_monitoring_run_rows(spark, sf001):
+    from rentlens.plans import monitoring
+    rows = monitoring.monitor_model(spark, sf001, at="2024-06-30 12:00:00").collect()
+    assert len(rows) == 26 and len({r["metric_name"] for r in rows}) == 26
+    by_cat = {}
+    for r in rows:
+        by_cat.setdefault(r["metric_category"], []).append(r)
+        is_flag = r["metric_name"].endswith("_detected") or r["metric_name"] == "dataset_drift_binary"
+        assert (r["metric_status"] is not None) == is_flag and (r["metric_value"] is None) == is_flag
+    assert {k: len(v) for k, v in by_cat.items()} == {"prediction_drift": 2, "performance": 8, "drift": 4,
+                                                     "quality": 12}
+    drifts = {r["column_name"]: r for r in monitoring.column_drift(spark, sf001).collect()}
+    share = sum(r["drift_detected"] for r in drifts.values()) / 7
+    value = {r["metric_name"]: r["metric_value"] for r in rows}
+    assert value["share_of_drifted_columns"] == pytest.approx(share)
+    assert value["prediction_drift_score"] == pytest.approx(drifts["target"]["score"])
