@@ -172,8 +172,8 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition the point side on its key over all cores (a few tasks per core).
 
-    A broadcast join keeps this partitioning, so windows over the same key need no
-    further shuffle, and a small distinct point set is not left in one partition.
+    A small distinct point set would otherwise sit in one partition after its
+    deduplication, leaving the whole candidate join and sort to a single task.
     """
     spark = df.sparkSession
     n = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
