@@ -239,3 +239,20 @@ def test_monitoring_run_rows(spark, sf001):
     value = {r["metric_name"]: r["metric_value"] for r in rows}
     assert value["share_of_drifted_columns"] == pytest.approx(share)
     assert value["prediction_drift_score"] == pytest.approx(drifts["target"]["score"])
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf0001):
+    from rentlens.plans import geo, streaming
+    streamed = {r["id"]: r["walk_score"] for r in streaming.stream_walk_scores(spark, sf0001).collect()}
+    batch = {r["id"]: r["walk_score"] for r in geo.walk_scores(spark, sf0001).collect()}
+    docs = spark.read.parquet(os.path.join(sf0001, "listing_docs.parquet"))
+    one_place = {r["id"] for r in docs.filter(F.col("location.latitude").isNotNull()).groupBy("id")
+                 .agg(F.countDistinct("location").alias("k")).filter("k = 1").collect()}
+    scored_before = {r["id"] for r in spark.read.parquet(os.path.join(sf0001, "walk_score_docs.parquet"))
+                     .select("id").collect()}
+    assert not (set(streamed) & scored_before)
+    checked = [i for i in streamed if i in one_place and i in batch]
+    assert checked
+    for i in checked:
+        assert streamed[i] == pytest.approx(batch[i], abs=1e-9)
+    assert all(0.0 <= v <= 100.05 + 1e-9 for v in batch.values())
