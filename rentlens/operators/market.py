@@ -62,14 +62,14 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     rows = df.select(by, value).filter(F.col(value).isNotNull()).join(wide, by, "inner")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
+    # Rows beyond a whisker are exactly the rows beyond its fence, so one pass counts them.
     stats = rows.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col(value) >= lo_fence, F.col(value))).alias("whisker_lo"),
-        F.max(F.when(F.col(value) <= hi_fence, F.col(value))).alias("whisker_hi"))
-    out = wide.join(stats, by)
-    outliers = rows.join(stats.select(by, "whisker_lo", "whisker_hi"), by).groupBy(by).agg(
-        F.count_if((F.col(value) < F.col("whisker_lo")) | (F.col(value) > F.col("whisker_hi"))).alias("n_outliers"))
-    return out.join(outliers, by).select(by, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
+        F.max(F.when(F.col(value) <= hi_fence, F.col(value))).alias("whisker_hi"),
+        F.count_if((F.col(value) < lo_fence) | (F.col(value) > hi_fence)).alias("n_outliers"),
+        F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"))
+    return stats.select(by, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def hex_density(df: DataFrame, radius_m: float = 1000.0, value: str | None = None) -> DataFrame:
