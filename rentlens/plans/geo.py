@@ -12,7 +12,7 @@ from rentlens.operators import spatial as S
 from rentlens.operators import walkscore as W
 from rentlens.plans import common as C
 from rentlens.schemas import CATEGORIES
-from rentlens.session import work_dir
+from rentlens.session import path_exists, work_dir
 from rentlens.sources.tables import read_table
 
 
@@ -113,10 +113,7 @@ def score_new_listings(spark: SparkSession, root: str, store: str | None = None,
 
 
 def _appended_scores(spark, store):
-    try:
-        return spark.read.parquet(store)
-    except Exception:
-        return None
+    return spark.read.parquet(store) if path_exists(spark, store) else None
 
 
 # Reference SQL (DuckDB dialect): brute-force forms of the queries above, over all

@@ -12,7 +12,7 @@ from rentlens.operators import extract as E
 from rentlens.operators import listings as L
 from rentlens.plans import common as C
 from rentlens.schemas import LISTING_DOCS
-from rentlens.session import work_dir
+from rentlens.session import path_exists, work_dir
 from rentlens.sources.tables import read_table
 
 SEARCH_TEMPLATE = ("https://www.lettings.example/api/_search?locationIdentifier=OUTCODE%5E{code}"
@@ -47,11 +47,9 @@ def listing_images(spark: SparkSession, root: str) -> DataFrame:
 
 def _existing_ids(spark, root, store):
     ids = read_table(spark, root, "listing_docs").select("id")
-    try:
-        appended = spark.read.schema(LISTING_DOCS).parquet(store).select("id")
-        return ids.unionByName(appended)
-    except Exception:
+    if not path_exists(spark, store):
         return ids
+    return ids.unionByName(spark.read.schema(LISTING_DOCS).parquet(store).select("id"))
 
 
 def ingest_listings(spark: SparkSession, root: str, store: str | None = None, at: float | None = None,

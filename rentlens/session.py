@@ -76,3 +76,10 @@ def ship_by_value(module) -> None:
     """
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(module)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its filesystem (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.session import path_exists
+
 
 def batch_path(sink: str, batch_id: int) -> str:
     return os.path.join(sink, f"batch_id={batch_id}")
@@ -14,13 +16,9 @@ def batch_path(sink: str, batch_id: int) -> str:
 
 def read_sink(spark: SparkSession, sink: str, schema=None) -> DataFrame | None:
     """The sink's rows with their ``batch_id``, or None before the first batch."""
-    if not os.path.isdir(sink.replace("file:", "")):
-        return None
-    reader = spark.read
-    try:
-        return reader.parquet(sink)
-    except Exception:
+    if not path_exists(spark, sink):
         return None
+    return spark.read.parquet(sink)
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
