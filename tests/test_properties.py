@@ -256,3 +256,24 @@ def test_streamed_scores_equal_batch_scores(spark, sf0001):
     for i in checked:
         assert streamed[i] == pytest.approx(batch[i], abs=1e-9)
     assert all(0.0 <= v <= 100.05 + 1e-9 for v in batch.values())
+
+
+def test_quality_windows_append_once(spark, sf0001, tmp_path):
+    from rentlens import schemas
+    from rentlens.sources.tables import table_path
+    from rentlens.streaming import jobs as J
+    from rentlens.streaming.sinks import read_sink
+    sink, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt")
+    src = table_path(sf0001, "prediction_log")
+    for _ in range(2):  # the second start resumes from the checkpoint and must add nothing
+        q = J.stream_quality(J.read_stream(spark, src, schemas.PREDICTION_LOG), sink, ckpt, "0 seconds",
+                             "12 hours", "append")
+        q.awaitTermination()
+    rows = read_sink(spark, sink).collect()
+    keys = [(r["window_start"], r["dataset"]) for r in rows]
+    assert len(keys) == len(set(keys)) and keys
+    log = spark.read.parquet(src)
+    latest = log.agg(F.max("scored_at")).first()[0]
+    closed = (log.withColumn("w", F.window("scored_at", "12 hours"))
+              .filter(F.col("w.end") <= F.lit(latest)).select("w.start", "dataset").distinct().count())
+    assert len(keys) == closed
