@@ -27,7 +27,9 @@ STOP_WORDS = [
     "why", "why's", "with", "won't", "would", "wouldn't", "www", "you", "you'd", "you'll", "you're", "you've",
     "your", "yours", "yourself", "yourselves",
 ]
-WORD = r"(?U)\w[\w']*"
+# A word character is any Unicode letter or number, or '_' (marks and other joiners are not).
+WORD_CHAR = r"[\p{L}\p{N}_]"
+WORD = WORD_CHAR + r"[\p{L}\p{N}_']*"
 
 
 def filter_corpus(df: DataFrame, exclude: str = "bedroom, garden") -> DataFrame:
@@ -119,7 +121,7 @@ def tfidf(df: DataFrame, text: str = "text") -> DataFrame:
     """Smoothed TF-IDF, L2-normalised per document: tf x (ln((1+n)/(1+df)) + 1)."""
     docs = df.filter(F.col(text).isNotNull())
     n = docs.agg(F.count(F.lit(1)).alias("_n"))
-    terms = docs.select("id", F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w{2,}"), 0)).alias("term"))
+    terms = docs.select("id", F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD_CHAR + "{2,}"), 0)).alias("term"))
     tf = terms.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     w = (tf.join(dfreq, "term").crossJoin(F.broadcast(n))

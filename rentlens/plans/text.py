@@ -39,7 +39,7 @@ FROM ({COMPLETE_SNAPSHOT_SQL}) WHERE price_category = 'Expensive'
 
 TFIDF_VECTORS_SQL = f"""
 WITH d AS (SELECT id, text FROM ({LISTING_TEXT_SQL}) WHERE text IS NOT NULL),
-t AS (SELECT id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}\\p{{M}}_]{{2,}}')) AS term FROM d),
+t AS (SELECT id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM d),
 tf AS (SELECT id, term, count(*) AS tf FROM t GROUP BY ALL),
 df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
 w AS (SELECT id, term, tf * (ln((1 + (SELECT count(*) FROM d)) / (1 + df)) + 1) AS w FROM tf JOIN df USING (term))

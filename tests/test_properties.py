@@ -277,3 +277,37 @@ def test_quality_windows_append_once(spark, sf0001, tmp_path):
     closed = (log.withColumn("w", F.window("scored_at", "12 hours"))
               .filter(F.col("w.end") <= F.lit(latest)).select("w.start", "dataset").distinct().count())
     assert len(keys) == closed
+
+
+def test_word_frequencies_brute_force(spark, sf001):
+    import re
+    from collections import Counter
+    from rentlens.operators.text import STOP_WORDS
+    from rentlens.plans import common as C, text
+    rows = C.complete_snapshot(spark, sf001).select("price_category", "text").collect()
+    got = {}
+    for r in text.word_frequencies(spark, sf001).collect():
+        got.setdefault(r["price_category"], {})[r["word"]] = r["count"]
+    stop = set(STOP_WORDS)
+    for cat in {r["price_category"] for r in rows}:
+        forms = Counter()
+        for r in rows:
+            if r["price_category"] != cat:
+                continue
+            for tok in re.findall(r"\w[\w']*", r["text"]):
+                if tok.lower().endswith("'s"):
+                    tok = tok[:-2]
+                if tok and not tok.isdigit() and tok.lower() not in stop:
+                    forms[tok] += 1
+        by_key = {}
+        for tok, n in forms.items():
+            by_key.setdefault(tok.lower(), []).append((n, tok))
+        counts = {k: sum(n for n, _ in v) for k, v in by_key.items()}
+        shown = {k: sorted(v, key=lambda t: (-t[0], t[1]))[0][1] for k, v in by_key.items()}
+        merged = Counter()
+        for k, n in counts.items():
+            target = k[:-1] if k.endswith("s") and not k.endswith("ss") and k[:-1] in counts else k
+            merged[target] += n
+        top = sorted(merged.items(), key=lambda kv: (-kv[1], shown[kv[0]]))[:200]
+        want = {shown[k]: n for k, n in top}
+        assert got[cat] == want
