@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import exact_dedup, simhash
+from rentlens.llm import exact_dedup, simhash, winnowing
 from rentlens.sources.tables import read_table
 
 
@@ -24,3 +24,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    found = winnowing.overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
