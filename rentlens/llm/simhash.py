@@ -77,10 +77,11 @@ def close_pairs(nodes: DataFrame, max_distance: int) -> DataFrame:
     index = nodes.select("node", "fingerprint", slots).select(
         "s.slot", F.col("fingerprint").bitwiseAND(F.col("s.mask")).alias("value"), "node", "fingerprint",
         (F.col("fingerprint").bitwiseAND(F.col("s.bit")) != 0).alias("set"))
-    other = index.toDF("slot", "value", "node2", "fingerprint2", "set2")
-    return index.join(other, ["slot", "value"]).filter(
-        F.when(F.col("slot") < BITS, F.col("set") & ~F.col("set2")).otherwise(
-            F.col("fingerprint") < F.col("fingerprint2"))
+    with_bit = index.filter((F.col("slot") >= BITS) | F.col("set")).drop("set")
+    without = index.filter((F.col("slot") >= BITS) | ~F.col("set")).drop("set").toDF(
+        "slot", "value", "node2", "fingerprint2")
+    return with_bit.join(without, ["slot", "value"]).filter(
+        ((F.col("slot") < BITS) | (F.col("fingerprint") < F.col("fingerprint2")))
         & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("fingerprint2"))) <= max_distance)
     ).select(F.col("node").alias("a"), F.col("node2").alias("b"))
 
