@@ -6,13 +6,21 @@ that are long (token ids, texts, spans) are returned as digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import exact_dedup, simhash, winnowing
+from rentlens.llm import chunk_bpe, exact_dedup, simhash, token_store, winnowing
+from rentlens.session import work_dir
 from rentlens.sources.tables import read_table
 
 
+def tokenizer_file() -> str:
+    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
@@ -32,3 +40,20 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests."""
+    encoded = chunk_bpe.encode(read_table(spark, folder, "documents"), tokenizer_file())
+    return chunk_bpe.decode(encoded, tokenizer_file()).select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to token files and read them back."""
+    store = work_dir(spark, "token-store")
+    token_store.write_store(read_table(spark, folder, "documents"), store, tokenizer_file(), end_id=2)
+    return token_store.read_store(spark, store).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
