@@ -20,9 +20,9 @@ from rentlens.llm.common import HashFilter, checkpointed, map_rows
 from rentlens.llm.tokens import PieceEncoder
 
 #: A cut comes after one byte in ``2 ** CUT_BITS``, seen by the hash of the last ``WINDOW`` bytes.
-CUT_BITS, WINDOW = 9, 32
+CUT_BITS, WINDOW = 10, 32
 #: Shorter chunks aren't worth sharing.
-LEAST_BYTES = 128
+LEAST_BYTES = 256
 #: Bits of position in the filter of shared chunks that every task gets: 8 MB.
 FILTER_BITS = 26
 #: Spaces after a visible ASCII character: a new word begins there whatever comes before.
@@ -90,13 +90,15 @@ def stitch(data: bytes, shared: list[Chunk], encoder: PieceEncoder) -> np.ndarra
     return np.concatenate(parts)
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """``id`` and ``ids`` of every document, as the tokenizer file at ``tokenizer`` encodes it.
 
     ``ids`` holds little-endian unsigned 32-bit integers. No special tokens are added,
     texts are neither cut nor padded, and a null text counts as empty. The tokenizer
     must be a byte-level BPE with the usual word pattern, readable on every executor.
-    Ids of documents may repeat or be null.
+    Ids of documents may repeat or be null. With ``decoded``, the text that the ids
+    stand for is returned as ``text``. Only documents with shared chunks are shuffled.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.dtypes[0][1]
@@ -123,24 +125,53 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     def encode_chunks(batch):
         encoder = PieceEncoder.load(tokenizer)
-        return {"key": batch["key"], "ids": [encoder.encode_bytes(t) for t in batch["text"].to_pylist()]}
+        width = stored_width(encoder)
+        return {"key": batch["key"], "ids": [encoder.encode(t).astype(width).tobytes() for t in batch["text"].to_pylist()]}
 
     once = map_rows(rows, texts, "key binary, text string").groupBy("key").agg(F.first("text").alias("text"))
     encoded = map_rows(once, encode_chunks, "key binary, ids binary")
     shared = uses.join(encoded, "key").groupBy("id").agg(F.collect_list(F.struct("key", "ids")).alias("chunks"))
 
+    def result(kept_ids: list, ids: list[np.ndarray]) -> dict:
+        out = {"id": kept_ids, "ids": [i.tobytes() for i in ids]}
+        return out | {"text": [PieceEncoder.load(tokenizer).decode(i) for i in ids]} if decoded else out
+
+    def split(batch) -> tuple[list, list]:
+        """Rows without chunks that may be shared, and the others."""
+        sides = [], []
+        for row in batch.select(["id", "text"]).to_pylist():
+            sides[bool(perhaps_shared(keyed_chunks(row["text"])))].append(row)
+        return sides
+
+    def encode_alone(batch):
+        alone, _ = split(batch)
+        encoder = PieceEncoder.load(tokenizer)
+        return result([r["id"] for r in alone], [encoder.encode(r["text"] or "") for r in alone])
+
+    def with_others(batch):
+        _, others = split(batch)
+        return {"id": [r["id"] for r in others], "text": [r["text"] for r in others]}
+
     def join_chunks(batch):
         encoder = PieceEncoder.load(tokenizer)
+        width = stored_width(encoder)
         ids = []
         for text, known in zip(batch["text"].to_pylist(), batch["chunks"].to_pylist(), strict=True):
-            data = (text or "").encode("utf-8", "replace")
-            known = {c["key"]: np.frombuffer(c["ids"], "<u4") for c in known or []}
+            known = {c["key"]: np.frombuffer(c["ids"], width).astype("<u4") for c in known or []}
+            data = text.encode("utf-8", "replace")
             found = [Chunk(data, a, b, known[key], encoder.token_length)
-                     for key, a, b in (keyed_chunks(text) if known else []) if key in known]
-            ids.append(stitch(data, found, encoder).tobytes())
-        return {"id": batch["id"], "ids": ids}
+                     for key, a, b in keyed_chunks(text) if key in known]
+            ids.append(stitch(data, found, encoder))
+        return result(batch["id"], ids)
+
+    schema = f"id {id_type}, ids binary" + ", text string" * decoded
+    others = map_rows(rows, with_others, f"id {id_type}, text string")
+    return map_rows(rows, encode_alone, schema).union(map_rows(others.join(shared, "id", "left"), join_chunks, schema))
+
 
-    return map_rows(rows.join(shared, "id", "left"), join_chunks, f"id {id_type}, ids binary")
+def stored_width(encoder: PieceEncoder) -> str:
+    """Two bytes an id where the vocabulary allows it."""
+    return "<u2" if len(encoder.token_bytes) <= 1 << 16 else "<u4"
 
 
 def _first_long(column: str):

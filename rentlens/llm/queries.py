@@ -44,8 +44,7 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
-    encoded = chunk_bpe.encode(read_table(spark, folder, "documents"), tokenizer_file())
-    return chunk_bpe.decode(encoded, tokenizer_file()).select(
+    return chunk_bpe.encode(read_table(spark, folder, "documents"), tokenizer_file(), decoded=True).select(
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

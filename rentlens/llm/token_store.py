@@ -16,6 +16,8 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ MAGIC = b"TOKENS01"
 #: Tokens whose marks one entry of the directory counts.
 BLOCK = 512
 #: A task begins a new file after so many tokens, which bounds what it keeps in memory.
-FILE_TOKENS = 8_000_000
+FILE_TOKENS = 4_000_000
 
 
 def write_tokens(stream, documents: list[np.ndarray]) -> None:
@@ -159,15 +161,19 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     id_type = documents.schema["id"].dataType.simpleString()
 
     def read(batch: pa.RecordBatch) -> dict:
-        found, opened, name = {"id": batch["id"], "start": [], "ids": []}, None, None
-        for row in batch.select(["file", "before", "place"]).to_pylist():
-            if row["file"] != name:
-                name = row["file"]
-                opened = TokenFile(source.open_input_file(f"{root}/{name}"))
-                starts = opened.starts()
-            start, stop = starts[row["place"]:row["place"] + 2].tolist()
-            found["start"].append(row["before"] + start)
-            found["ids"].append(opened.read(start, stop).astype("<u4").tobytes())
+        rows = batch.select(["file", "before", "place"]).to_pylist()
+        found = {"id": batch["id"], "start": [], "ids": []}
+        for name, own in groupby(rows, key=itemgetter("file")):
+            own = list(own)  # neighbours in the file, hence read in one stretch
+            with source.open_input_file(f"{root}/{name}") as opened:
+                file = TokenFile(opened)
+                starts = file.starts()
+                low = int(starts[min(r["place"] for r in own)])
+                ids = file.read(low, int(starts[max(r["place"] for r in own) + 1])).astype("<u4")
+            for row in own:
+                start, stop = starts[row["place"]:row["place"] + 2].tolist()
+                found["start"].append(row["before"] + start)
+                found["ids"].append(ids[start - low:stop - low].tobytes())
         return found
 
     return map_rows(documents, read, f"id {id_type}, start long, ids binary")

@@ -24,7 +24,7 @@ class PieceEncoder:
     when the new half is full it becomes the old one, and pieces still in use move on.
     """
 
-    def __init__(self, path: str, most_pieces: int = 400_000):
+    def __init__(self, path: str, most_pieces: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
