@@ -8,13 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import chunk_bpe, exact_dedup, simhash, token_store, winnowing
+from rentlens.llm import (
+    chat, chunk_bpe, exact_dedup, language, pii, simhash, token_store, url_templates, warc_zip, winnowing,
+)
 from rentlens.session import work_dir
 from rentlens.sources.tables import read_table
 
+#: Action, host and path; the longest rule that fits an address decides.
+URL_RULES = [
+    ("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"),
+]
+
 
 def tokenizer_file() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
@@ -56,3 +63,54 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_store(spark, store).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page addresses a crawl's rules and templates block."""
+    return url_templates.judge_urls(read_table(spark, folder, "pages"), URL_RULES).select(
+        F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "template")
+
+
+def held_out(column: str) -> Column:
+    """Whether a document is kept from training."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    labelled = language.label_documents(docs, language.fit(docs.filter(~held_out("doc_id"))))
+    return labelled.select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("language").alias("lang_pred"),
+        "score", F.size("spans").alias("n_spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to archives of WARC records and read them back."""
+    archives = work_dir(spark, "page-archives")
+    warc_zip.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc_zip.read_archives(spark, archives).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def chat_examples(turns: DataFrame) -> DataFrame:
+    """What the training examples of ``turns`` hold, read back from them."""
+    found = chat.read_examples(chat.training_examples(turns))
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select(
+        F.col("id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the words that would disclose it."""
+    def joined(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = pii.personal_data(read_table(spark, folder, "documents"))
+    kinds = F.transform("entities", lambda s: s["kind"])
+    counts = [(F.size("entities") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.PATTERNS]
+    return found.withColumn("all", F.sort_array(F.concat("entities", "terms"))).select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(joined("entities"), 256).alias("base_sha256"),
+        joined("all").alias("spans"))
