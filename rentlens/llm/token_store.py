@@ -157,7 +157,8 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     """
     index = spark.read.parquet(os.path.join(folder, "index.parquet"))
     source, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
-    documents = index.select("file", "before", F.posexplode("ids").alias("place", "id"))
+    documents = index.repartition(max(1, index.count()), "file").select(
+        "file", "before", F.posexplode("ids").alias("place", "id"))
     id_type = documents.schema["id"].dataType.simpleString()
 
     def read(batch: pa.RecordBatch) -> dict:

@@ -179,4 +179,4 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         found, size = [], 0
 
     archives = spark.read.parquet(f"{folder}/archives.parquet")
-    return archives.select("file").repartition("file").mapInArrow(read, SCHEMA)
+    return archives.select("file").repartition(max(1, archives.count()), "file").mapInArrow(read, SCHEMA)
