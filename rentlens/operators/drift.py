@@ -49,8 +49,8 @@ def sizes(vc: DataFrame) -> DataFrame:
 
 def _ecdf(vc: DataFrame) -> DataFrame:
     rt = running_totals(vc, "value", ["column_name"], ["ref", "cur"])
-    return rt.withColumn("f_ref", (F.col("ref_before") + F.col("ref")) / F.col("ref_total")) \
-             .withColumn("f_cur", (F.col("cur_before") + F.col("cur")) / F.col("cur_total"))
+    return rt.withColumn("f_ref", F.try_divide(F.col("ref_before") + F.col("ref"), "ref_total")) \
+             .withColumn("f_cur", F.try_divide(F.col("cur_before") + F.col("cur"), "cur_total"))
 
 
 def drift_ks(vc: DataFrame, ecdf: DataFrame | None = None) -> DataFrame:
@@ -69,9 +69,9 @@ def drift_wasserstein(vc: DataFrame, ecdf: DataFrame | None = None) -> DataFrame
         F.sum(F.when(F.col("next_value").isNotNull(),
                      F.abs(F.col("f_ref") - F.col("f_cur")) * (F.col("next_value") - F.col("value")))
               ).alias("_area"))
-    mean = vc.groupBy("column_name").agg((F.sum(F.col("ref") * F.col("value")) / F.sum("ref")).alias("_mean"))
+    mean = vc.groupBy("column_name").agg(F.try_divide(F.sum(F.col("ref") * F.col("value")), F.sum("ref")).alias("_mean"))
     sd = vc.join(F.broadcast(mean), "column_name").groupBy("column_name").agg(
-        F.sqrt(F.sum(F.col("ref") * F.pow(F.col("value") - F.col("_mean"), 2)) / F.sum("ref")).alias("_sd"))
+        F.sqrt(F.try_divide(F.sum(F.col("ref") * F.pow(F.col("value") - F.col("_mean"), 2)), F.sum("ref"))).alias("_sd"))
     return area.join(sd, "column_name").select(
         "column_name", (F.coalesce("_area", F.lit(0.0)) / F.greatest(F.col("_sd"), F.lit(0.001))).alias("distance"))
 
@@ -80,8 +80,8 @@ def drift_jensen_shannon(vc: DataFrame) -> DataFrame:
     """sqrt of the JS divergence (natural log) of value shares; zero shares become 0.0001."""
     sz = sizes(vc).select("column_name", "n_ref", "n_cur")
     s = vc.join(F.broadcast(sz), "column_name")
-    s = s.withColumn("_p", F.when(F.col("ref") == 0, 0.0001).otherwise(F.col("ref") / F.col("n_ref"))) \
-         .withColumn("_q", F.when(F.col("cur") == 0, 0.0001).otherwise(F.col("cur") / F.col("n_cur")))
+    s = s.withColumn("_p", F.when(F.col("ref") == 0, 0.0001).otherwise(F.try_divide("ref", "n_ref"))) \
+         .withColumn("_q", F.when(F.col("cur") == 0, 0.0001).otherwise(F.try_divide("cur", "n_cur")))
     norm = s.groupBy("column_name").agg(F.sum("_p").alias("_sp"), F.sum("_q").alias("_sq"))
     s = s.join(F.broadcast(norm), "column_name") \
          .withColumn("_p", F.col("_p") / F.col("_sp")).withColumn("_q", F.col("_q") / F.col("_sq")) \
@@ -93,7 +93,7 @@ def drift_jensen_shannon(vc: DataFrame) -> DataFrame:
 def drift_chi_square(vc: DataFrame) -> DataFrame:
     """Current counts against reference shares; any zero expectation reports drift."""
     sz = sizes(vc).select("column_name", "n_ref", "n_cur")
-    s = vc.join(F.broadcast(sz), "column_name").withColumn("_e", F.col("ref") / F.col("n_ref") * F.col("n_cur"))
+    s = vc.join(F.broadcast(sz), "column_name").withColumn("_e", F.try_divide("ref", "n_ref") * F.col("n_cur"))
     agg = s.groupBy("column_name").agg(
         F.sum(F.when(F.col("_e") > 0, F.pow(F.col("cur") - F.col("_e"), 2) / F.col("_e"))).alias("_stat"),
         F.count_if(F.col("_e") == 0).alias("_zero"), (F.count(F.lit(1)) - 1).alias("_dof"))
@@ -110,42 +110,48 @@ def drift_z_test(vc: DataFrame) -> DataFrame:
     sz = sizes(vc)
     at_max = vc.join(F.broadcast(sz), "column_name").filter(F.col("value") == F.col("vmax")).select(
         "column_name", "n_ref", "n_cur", F.col("ref").alias("_x1"), F.col("cur").alias("_x2"))
-    p1 = F.col("_x1") / F.col("n_ref")
-    p2 = F.col("_x2") / F.col("n_cur")
+    p1 = F.try_divide("_x1", "n_ref")
+    p2 = F.try_divide("_x2", "n_cur")
     p = (F.col("_x1") + F.col("_x2")) / (F.col("n_ref") + F.col("n_cur"))
     z = F.when((p == 0) | (p == 1), F.lit(0.0)).otherwise(
-        (p1 - p2) / F.sqrt(p * (1 - p) * (1 / F.col("n_ref") + 1 / F.col("n_cur"))))
+        (p1 - p2) / F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1.0), "n_ref") + F.try_divide(F.lit(1.0), "n_cur"))))
     out = at_max.select("column_name", z.alias("z"))
     return out.withColumn("p_value", z_pvalue_udf("z"))
 
 
-def column_drift(vc: DataFrame) -> DataFrame:
+def column_drift(vc: DataFrame, columns: list[str]) -> DataFrame:
     """Pick each column's test by reference size and distinct values; score and flag.
 
     n_ref <= 1000: z-test (<= 2 values, p < 0.05), chi-square (3-5, p < 0.05) or KS
     (> 5, p <= 0.05); otherwise Jensen-Shannon (<= 5 values) or Wasserstein, both
-    drifting at distance >= 0.1.
+    drifting at distance >= 0.1. Every one of ``columns`` has a row; where either side
+    has no values there is no score and no drift.
     """
-    sz = sizes(vc).select("column_name", "n_ref", "n_unique")
-    test = (F.when(F.col("n_ref") <= 1000, F.when(F.col("n_unique") <= 2, "z_test")
-                   .when(F.col("n_unique") <= 5, "chi_square").otherwise("ks"))
-            .otherwise(F.when(F.col("n_unique") <= 5, "jensen_shannon").otherwise("wasserstein")))
+    names = vc.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    sz = names.join(sizes(vc), "column_name", "left").select("column_name", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("n_ref", "n_cur", "n_unique")])
+    test = (F.when(F.col("n_ref") <= 1000, F.when(F.col("n_unique") <= 2, "drift_z_test")
+                   .when(F.col("n_unique") <= 5, "drift_chi_square").otherwise("drift_ks"))
+            .otherwise(F.when(F.col("n_unique") <= 5, "drift_jensen_shannon").otherwise("drift_wasserstein")))
     sz = sz.withColumn("test", test)
     ecdf = cut_lineage(_ecdf(vc))  # shared by the KS and Wasserstein tests
-    scores = (drift_z_test(vc).select("column_name", F.lit("z_test").alias("test"), F.col("p_value").alias("score"),
+    scores = (drift_z_test(vc).select("column_name", F.lit("drift_z_test").alias("test"), F.col("p_value").alias("score"),
                                       (F.col("p_value") < 0.05).alias("drift_detected"))
               .unionByName(drift_chi_square(vc).select(
-                  "column_name", F.lit("chi_square").alias("test"), F.col("p_value").alias("score"), "drift_detected"))
-              .unionByName(drift_ks(vc, ecdf).select("column_name", F.lit("ks").alias("test"),
+                  "column_name", F.lit("drift_chi_square").alias("test"), F.col("p_value").alias("score"), "drift_detected"))
+              .unionByName(drift_ks(vc, ecdf).select("column_name", F.lit("drift_ks").alias("test"),
                                                F.col("p_value").alias("score"),
                                                (F.col("p_value") <= 0.05).alias("drift_detected")))
-              .unionByName(drift_jensen_shannon(vc).select("column_name", F.lit("jensen_shannon").alias("test"),
+              .unionByName(drift_jensen_shannon(vc).select("column_name", F.lit("drift_jensen_shannon").alias("test"),
                                                            F.col("distance").alias("score"),
                                                            (F.col("distance") >= 0.1).alias("drift_detected")))
-              .unionByName(drift_wasserstein(vc, ecdf).select("column_name", F.lit("wasserstein").alias("test"),
+              .unionByName(drift_wasserstein(vc, ecdf).select("column_name", F.lit("drift_wasserstein").alias("test"),
                                                         F.col("distance").alias("score"),
                                                         (F.col("distance") >= 0.1).alias("drift_detected"))))
-    return sz.join(scores, ["column_name", "test"], "inner").select("column_name", "test", "score", "drift_detected")
+    both = (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
+    return sz.join(scores, ["column_name", "test"], "left").select(
+        "column_name", "test", F.when(both, F.col("score")).alias("score"),
+        F.coalesce(both & F.col("drift_detected"), F.lit(False)).alias("drift_detected"))
 
 
 def dataset_drift(drifts: DataFrame, target: str = "target", threshold: float = 0.5) -> DataFrame:

@@ -53,8 +53,8 @@ def max_abs_latitude(*frames: DataFrame, lat: str = "lat") -> float:
 
 
 def _cells(df: DataFrame, dlat: float, n: int, dlon: float, lat="lat", lon="lon") -> DataFrame:
-    cy = F.floor((F.col(lat) + 90.0) / dlat).cast("int")
-    cx = (F.pmod(F.floor((F.col(lon) + 180.0) / dlon), F.lit(n)) if n > 1 else F.lit(0)).cast("int")
+    cy = F.floor((F.col(lat) + 90.0) / dlat).cast("bigint")
+    cx = (F.pmod(F.floor((F.col(lon) + 180.0) / dlon), F.lit(n)) if n > 1 else F.lit(0)).cast("bigint")
     return df.withColumn("_cy", cy).withColumn("_cx", cx)
 
 

@@ -103,7 +103,7 @@ def collocations(df: DataFrame, by: str, threshold: float = 30.0, stop_words: li
              .filter(F.col("token2").isNotNull() & ~F.col("_stop") & ~F.col("_stop2")))
     bigrams = pairs.groupBy(by, F.lower("token").alias("k1"), F.lower("token2").alias("k2")).agg(
         F.count(F.lit(1)).alias("c12"),
-        F.min_by(F.concat_ws(" ", "token", "token2"), F.lit(0)).alias("phrase"))
+        F.mode(F.concat_ws(" ", "token", "token2"), True).alias("phrase"))
     uni = raw.filter(~F.col("_stop")).groupBy(by, F.lower("token").alias("k")).agg(F.count(F.lit(1)).alias("c"))
     total = uni.groupBy(by).agg(F.sum("c").alias("N"))
     u1 = uni.select(F.col(by), F.col("k").alias("k1"), F.col("c").alias("c1"))

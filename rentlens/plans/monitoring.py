@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentlens.operators import drift as D
 from rentlens.operators import metrics as MT
 from rentlens.schemas import FEATURES
-from rentlens.session import cut_lineage, work_dir
+from rentlens.session import cut_lineage, path_exists, work_dir
 from rentlens.sources import sinks
 from rentlens.sources.tables import read_recent, read_table
 
@@ -75,18 +75,18 @@ def drift_z_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_drift(spark: SparkSession, root: str) -> DataFrame:
-    return D.column_drift(_counts(spark, root))
+    return D.column_drift(_counts(spark, root), D.MONITORED)
 
 
 def dataset_drift(spark: SparkSession, root: str) -> DataFrame:
-    return D.dataset_drift(D.column_drift(_counts(spark, root)))
+    return D.dataset_drift(D.column_drift(_counts(spark, root), D.MONITORED))
 
 
 def monitor_frame(frame: DataFrame, at) -> DataFrame:
     """The 26 long metric rows of one monitoring run over a scored frame."""
     frame = cut_lineage(frame.select("dataset", *FEATURES, "prediction", "target"))
     vc = cut_lineage(D.value_counts(frame, D.MONITORED))
-    drifts = cut_lineage(D.column_drift(vc))
+    drifts = cut_lineage(D.column_drift(vc, D.MONITORED))
     perf = D.regression_quality(frame)
     perf_wide = perf.agg(*[F.max(F.when(F.col("dataset") == ds, F.col(m))).alias(f"{ds}_{m}")
                            for ds in ("reference", "current") for m in ("r2", "rmse", "mean_error", "mean_abs_error")])
@@ -137,9 +137,11 @@ def latest_r2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_run_stats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Typed crawl rows, appended to the crawl time series table."""
+    """Typed crawl rows, those of new runs appended to the crawl time series table."""
     rows = MT.crawl_run_stats(read_table(spark, root, "crawl_stats"))
     target = target or work_dir(spark, "crawl_runs")
+    if path_exists(spark, target):
+        rows = rows.join(spark.read.parquet(target).select("run_id"), "run_id", "left_anti")
     sinks.append_metrics(rows, target)
     return spark.read.parquet(target)
 

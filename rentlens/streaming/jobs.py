@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.operators import walkscore as W
-from rentlens.streaming.sinks import earlier_batches, write_batch
+from rentlens.streaming.sinks import earlier_batches, own_batch, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -31,10 +31,11 @@ def first_per_id(batch: DataFrame, order: str = "extraction_timestamp") -> DataF
     return batch.groupBy("id").agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r")).select("id", "_r.*")
 
 
-def ingest_batch(sink: str):
+def ingest_batch(sink: str, checkpoint: str):
     """foreachBatch: append ids the sink has not seen in earlier batches."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch_id = own_batch(checkpoint, batch_id)
         rows = first_per_id(batch)
         seen = earlier_batches(spark, sink, batch_id)
         if seen is not None:
@@ -45,15 +46,16 @@ def ingest_batch(sink: str):
 
 def stream_ingest(stream: DataFrame, sink: str, checkpoint: str, trigger_available_now: bool = True):
     """Append each listing id once to ``sink`` as documents arrive; restart-safe."""
-    writer = stream.writeStream.foreachBatch(ingest_batch(sink)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(ingest_batch(sink, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     return writer.start()
 
 
-def score_batch(sink: str, pois: DataFrame, scored_ids: DataFrame, k: int = 100):
+def score_batch(sink: str, checkpoint: str, pois: DataFrame, scored_ids: DataFrame, k: int = 100):
     """foreachBatch: score arriving located listings that have no score yet."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch_id = own_batch(checkpoint, batch_id)
         located = batch.select("id", "extraction_timestamp", F.col("location.latitude").alias("latitude"),
                                F.col("location.longitude").alias("longitude")).filter(
             F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -71,7 +73,7 @@ def score_batch(sink: str, pois: DataFrame, scored_ids: DataFrame, k: int = 100)
 
 def stream_walk_scores(stream: DataFrame, pois: DataFrame, scored_ids: DataFrame, sink: str, checkpoint: str,
                        k: int = 100):
-    return (stream.writeStream.foreachBatch(score_batch(sink, pois, scored_ids, k))
+    return (stream.writeStream.foreachBatch(score_batch(sink, checkpoint, pois, scored_ids, k))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rentlens.session import path_exists
 
 
-def batch_path(sink: str, batch_id: int) -> str:
+def batch_path(sink: str, batch_id: int | str) -> str:
     return os.path.join(sink, f"batch_id={batch_id}")
 
 
@@ -21,12 +22,17 @@ def read_sink(spark: SparkSession, sink: str, schema=None) -> DataFrame | None:
     return spark.read.parquet(sink)
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, sink: str, batch_id: int | str) -> None:
     """Write one micro-batch; a replay of the same batch overwrites its own folder."""
     df.write.mode("overwrite").parquet(batch_path(sink, batch_id))
 
 
-def earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
+def own_batch(checkpoint: str, batch_id: int) -> str:
+    """A batch's name in a sink that several streams write to: each checkpoint counts its own batches."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+
+
+def earlier_batches(spark: SparkSession, sink: str, batch_id: int | str) -> DataFrame | None:
     rows = read_sink(spark, sink)
     if rows is None:
         return None

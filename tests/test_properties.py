@@ -9,9 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens import schemas
+from rentlens.operators import drift as D
 from rentlens.operators import regions as RG
 from rentlens.operators import spatial as S
 from rentlens.operators import splits as SP
+from rentlens.plans import monitoring
 from rentlens.sources.html import parse_detail
 
 
@@ -311,3 +314,30 @@ def test_word_frequencies_brute_force(spark, sf001):
         top = sorted(merged.items(), key=lambda kv: (-kv[1], shown[kv[0]]))[:200]
         want = {shown[k]: n for k, n in top}
         assert got[cat] == want
+
+
+def test_column_drift_has_a_row_for_every_column(spark):
+    frame = spark.createDataFrame(
+        [("reference", 1.0, None), ("reference", 2.0, None), ("current", 2.0, None)], "dataset string, a double, b double")
+    for rows, scored in ((frame, True), (frame.filter("dataset = 'reference'"), False)):
+        found = {r["column_name"]: r for r in D.column_drift(D.value_counts(rows, ["a", "b"]), ["a", "b"]).collect()}
+        assert found.keys() == {"a", "b"}
+        assert (found["a"]["score"] is not None) is scored
+        assert (found["b"]["score"], found["b"]["drift_detected"]) == (None, False)
+
+
+def test_a_second_stream_adds_only_new_ids(spark, sf0001, tmp_path):
+    from rentlens.streaming import jobs
+    source, sink = str(tmp_path / "in"), str(tmp_path / "sink")
+    docs = spark.read.schema(schemas.LISTING_DOCS).parquet(f"{sf0001}/listing_docs.parquet")
+    docs.repartition(4).write.parquet(source)
+    for files in (1, 2):
+        stream = jobs.read_stream(spark, source, schemas.LISTING_DOCS, files_per_trigger=files)
+        jobs.stream_ingest(stream, sink, str(tmp_path / f"checkpoint-{files}")).awaitTermination()
+        ids = [r["id"] for r in spark.read.parquet(sink).select("id").collect()]
+        assert sorted(ids) == sorted(r["id"] for r in docs.select("id").distinct().collect())
+
+
+def test_a_second_crawl_import_adds_nothing(spark, sf0001, tmp_path):
+    first = monitoring.crawl_run_stats(spark, sf0001, str(tmp_path / "runs")).count()
+    assert monitoring.crawl_run_stats(spark, sf0001, str(tmp_path / "runs")).count() == first > 0
