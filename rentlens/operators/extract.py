@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from rentlens.functions.price import nan_to_null
-from rentlens.schemas import SEARCH_BODY
+from rentlens.schemas import SEARCH_LISTING
 from rentlens.sources.html import detail_batches
 
 OUTCODE_START = "locationIdentifier=OUTCODE%5E"
@@ -36,18 +36,40 @@ def search_frontier(codes: DataFrame, template: str, stop: int = 100, step: int
     return rows.select("outcode", "location_code", F.col("page_index").cast("int"), url.alias("url"))
 
 
-_BODY_OR_CORRUPT = StructType(list(SEARCH_BODY.fields) + [StructField("_corrupt", StringType(), True)])
+def _text_leaves(kind: DataType) -> DataType:
+    """The same nesting with every plain value read as text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _text_leaves(f.dataType), True) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_text_leaves(kind.elementType))
+    return StringType()
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """Text values cast to ``kind``, field by field; a value that does not fit is NULL."""
+    if isinstance(kind, StructType):
+        fields = F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields])
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda v: _typed(v, kind.elementType))
+    if isinstance(kind, (IntegerType, LongType)):
+        number = value.try_cast("double")  # whole numbers may be written as 2.0
+        return F.coalesce(value.try_cast(kind), F.when(number == F.floor(number), F.floor(number).try_cast(kind)))
+    return value.try_cast(kind)
 
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:
     """Adds ``parsed`` to search pages: NULL when the body is not a well-formed JSON object.
 
-    Parsing is permissive (NaN amounts are read as NaN); a malformed body is
-    recognised by the corrupt-record column rather than failing the job.
+    Only the syntax decides that. Listings are read as text and typed one field at a
+    time, so a mistyped field is NULL and costs neither its listing nor the page.
     """
-    raw = F.from_json("body", _BODY_OR_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    ok = raw.isNotNull() & raw["_corrupt"].isNull() & F.trim(F.col("body")).startswith("{")
-    return pages.withColumn("parsed", F.when(ok, raw.dropFields("_corrupt")))
+    raw = F.from_json("body", "properties string, _corrupt string",
+                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    ok = raw.isNotNull() & raw["_corrupt"].isNull() & F.ltrim(F.col("body")).startswith("{")
+    listings = F.from_json(raw["properties"], ArrayType(StringType()))
+    listings = F.transform(listings, lambda text: _typed(F.from_json(text, _text_leaves(SEARCH_LISTING)), SEARCH_LISTING))
+    return pages.withColumn("parsed", F.when(ok, F.struct(listings.alias("properties"))))
 
 
 def explode_search_results(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ POLYGON = ArrayType(RING)
 MULTIPOLYGON = ArrayType(POLYGON)
 # Cell size (degrees) of the grid that pairs points with candidate district boxes.
 CELL_DEG = 0.05
-BROADCAST_ROWS = 2_000_000
 
 
 def parse_geojson(df: DataFrame, col: str = "geojson") -> DataFrame:
@@ -70,21 +69,18 @@ def assign_region(points: DataFrame, districts: DataFrame, cell: float = CELL_DE
 
     ``points``: ``id``, ``lat``, ``lon``. ``districts``: ``boundary_id``, ``polygons``.
     Each district's bounding box is expanded into the grid cells it covers and the
-    points join on their own cell, so the exact test runs only on nearby shapes.
+    points join on their own cell, so the exact test runs only on nearby shapes; the
+    shapes themselves join last, one copy each.
     """
     box = districts.withColumn("_pts", F.flatten(F.flatten("polygons")))
-    box = box.select("boundary_id", "polygons",
+    box = box.select("boundary_id",
                      F.floor(F.array_min(F.transform("_pts", lambda p: p[0])) / cell).cast("long").alias("_x0"),
                      F.floor(F.array_max(F.transform("_pts", lambda p: p[0])) / cell).cast("long").alias("_x1"),
                      F.floor(F.array_min(F.transform("_pts", lambda p: p[1])) / cell).cast("long").alias("_y0"),
                      F.floor(F.array_max(F.transform("_pts", lambda p: p[1])) / cell).cast("long").alias("_y1"))
     cells = (box.withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
-             .withColumn("_cy", F.explode(F.sequence("_y0", "_y1")))
-             .select("boundary_id", "polygons", "_cx", "_cy"))
-    n_cells = cells.count()
-    if n_cells <= BROADCAST_ROWS:
-        cells = F.broadcast(cells)
+             .withColumn("_cy", F.explode(F.sequence("_y0", "_y1"))).select("boundary_id", "_cx", "_cy"))
     pts = points.select("id", "lat", "lon", F.floor(F.col("lon") / cell).cast("long").alias("_cx"),
                         F.floor(F.col("lat") / cell).cast("long").alias("_cy"))
-    hits = pts.join(cells, ["_cx", "_cy"]).filter(F.expr(contains_sql()))
-    return hits.groupBy("id").agg(F.min("boundary_id").alias("boundary_id"))
+    near = pts.join(cells, ["_cx", "_cy"]).join(districts.select("boundary_id", "polygons"), "boundary_id")
+    return near.filter(F.expr(contains_sql())).groupBy("id").agg(F.min("boundary_id").alias("boundary_id"))

@@ -1,9 +1,10 @@
 """Distance joins without cross products: a latitude/longitude grid equi-join.
 
-Both sides are bucketed into cells at least ``r`` wide; the smaller side (points
-of interest) is copied into the 3 x 3 block of cells around its own, so any pair
-within ``r`` shares a cell key and meets in an ordinary equi-join. Longitude
-cells are sized for the highest latitude present and wrap at 180 degrees.
+Latitude is cut into rows at least ``r`` high, and every row into longitude cells
+at least as wide as ``r`` reaches there, so a place near a pole widens only its own
+row. The points of interest are copied into the cells around their own in the three
+rows they can reach: any pair within ``r`` shares a cell key and meets in an ordinary
+equi-join. Longitude cells wrap at 180 degrees.
 
 The exact k-nearest-neighbour join runs rounds of radius joins with a growing
 radius: a point is finished once ``k`` candidates lie within the radius (any
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.geo import EARTH_RADIUS_M, haversine_m
@@ -23,64 +24,40 @@ from rentlens.session import cut_lineage
 
 # The largest possible great-circle distance: half the circumference.
 MAX_DISTANCE_M = math.pi * EARTH_RADIUS_M
-# Broadcast the 3x3-expanded POI side only below this many rows (checked by count).
-BROADCAST_ROWS = 2_000_000
-
-
-def _cell_sizes(radius_m: float, max_abs_lat: float) -> tuple[float, int, float]:
-    """(latitude cell degrees, number of longitude cells, longitude cell degrees)."""
-    dlat = math.degrees(radius_m / EARTH_RADIUS_M)
-    lat_edge = min(90.0, max_abs_lat + dlat)
-    c = math.cos(math.radians(lat_edge))
-    arg = math.sin(min(radius_m / (2 * EARTH_RADIUS_M), math.pi / 2)) / c if c > 1e-12 else 2.0
-    if arg >= 1.0:
-        return dlat, 1, 360.0
-    dlon_min = math.degrees(2 * math.asin(arg))
-    n = int(360.0 // dlon_min)
-    if n < 3:
-        return dlat, 1, 360.0
-    return dlat, n, 360.0 / n
-
-
-def max_abs_latitude(*frames: DataFrame, lat: str = "lat") -> float:
-    """Largest |latitude| over the frames (one small aggregate per frame)."""
-    out = 0.0
-    for df in frames:
-        v = df.agg(F.max(F.abs(F.col(lat)))).first()[0]
-        if v is not None:
-            out = max(out, float(v))
-    return out
-
-
-def _cells(df: DataFrame, dlat: float, n: int, dlon: float, lat="lat", lon="lon") -> DataFrame:
-    cy = F.floor((F.col(lat) + 90.0) / dlat).cast("bigint")
-    cx = (F.pmod(F.floor((F.col(lon) + 180.0) / dlon), F.lit(n)) if n > 1 else F.lit(0)).cast("bigint")
-    return df.withColumn("_cy", cy).withColumn("_cx", cx)
-
-
-def radius_join(points: DataFrame, pois: DataFrame, radius_m: float, max_abs_lat: float,
-                on: list[str] | tuple = (), poi_rows: int | None = None,
+
+
+def _row_cells(row: Column, dlat: float, radius_m: float) -> Column:
+    """Number of longitude cells in a latitude row: each at least as wide as the radius reaches."""
+    angle = radius_m / EARTH_RADIUS_M
+    edge = F.radians(F.greatest(F.abs(row * dlat - 90.0), F.abs((row + 1) * dlat - 90.0)))
+    reach = F.degrees(F.asin(math.sin(min(angle, math.pi / 2)) / F.cos(edge)))
+    cells = F.floor(360.0 / (reach * (1 + 1e-9)))
+    # Where the radius spans the pole, or fewer than three cells fit, the row is one cell.
+    return F.when((edge + angle < math.pi / 2 - 1e-9) & (cells >= 3), cells).otherwise(F.lit(1)).cast("bigint")
+
+
+def _lon_cell(lon: str, n: Column) -> Column:
+    return F.pmod(F.floor((F.col(lon) + 180.0) / 360.0 * n), n)
+
+
+def radius_join(points: DataFrame, pois: DataFrame, radius_m: float, on: list[str] | tuple = (),
                 lat: str = "lat", lon: str = "lon") -> DataFrame:
     """All (point, POI) pairs within ``radius_m`` metres, with ``distance_m``.
 
     ``points`` has ``lat``, ``lon`` and its key columns; ``pois`` has ``poi_lat``,
     ``poi_lon`` and its own columns. ``on`` adds equality keys (e.g. category).
+    Coordinates off the globe are legal and simply find nothing near them.
     """
-    dlat, n, dlon = _cell_sizes(radius_m, max_abs_lat)
-    p = _cells(points, dlat, n, dlon, lat, lon)
-    q = _cells(pois, dlat, n, dlon, "poi_lat", "poi_lon")
-    dxs = [-1, 0, 1] if n > 1 else [0]
-    shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                       for dy in (-1, 0, 1) for dx in dxs])
-    q = (q.withColumn("_s", F.explode(shifts))
-         .withColumn("_cy", F.col("_cy") + F.col("_s.dy"))
-         .withColumn("_cx", (F.pmod(F.col("_cx") + F.col("_s.dx"), F.lit(n)) if n > 1 else F.lit(0)).cast("int"))
-         .drop("_s"))
-    if poi_rows is not None and poi_rows * len(dxs) * 3 <= BROADCAST_ROWS:
-        q = F.broadcast(q)
-    keys = ["_cy", "_cx", *on]
+    dlat = math.degrees(radius_m / EARTH_RADIUS_M) * (1 + 1e-9)
+    n = _row_cells(F.col("_cy"), dlat, radius_m)
+    p = points.withColumn("_cy", F.floor((F.col(lat) + 90.0) / dlat)).withColumn("_cx", _lon_cell(lon, n))
+    own = F.floor((F.col("poi_lat") + 90.0) / dlat)
+    q = pois.withColumn("_cy", F.explode(F.array(own - 1, own, own + 1))).withColumn("_n", n)
+    cell = _lon_cell("poi_lon", F.col("_n"))
+    around = F.array(*[F.pmod(cell + shift, F.col("_n")) for shift in (-1, 0, 1)])
+    q = q.withColumn("_cx", F.explode(F.array_distinct(around))).drop("_n")
     d = haversine_m(lat, lon, "poi_lat", "poi_lon")
-    return (p.join(q, keys, "inner").withColumn("distance_m", d)
+    return (p.join(q, ["_cy", "_cx", *on], "inner").withColumn("distance_m", d)
             .filter(F.col("distance_m") <= radius_m).drop("_cy", "_cx"))
 
 
@@ -103,10 +80,7 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
     pois = cut_lineage(pois)
     # One exchange: partition on the point key, then drop repeated keys within it.
     points = cut_lineage(spread(points.select(*dict.fromkeys(key + ["lat", "lon"])), key).dropDuplicates(key))
-    box = pois.agg(F.min("poi_lat"), F.max("poi_lat"), F.min("poi_lon"), F.max("poi_lon"),
-                   F.max(F.abs("poi_lat"))).first()
-    max_lat = max(max_abs_latitude(points), float(box[4] or 0.0))
-    box = box[:4]
+    box = pois.agg(F.min("poi_lat"), F.max("poi_lat"), F.min("poi_lon"), F.max("poi_lon")).first()
     if by is None:
         n_pois = pois.count()
         need = F.lit(min(int(k), n_pois))
@@ -145,7 +119,7 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
     while True:
         last = radius >= MAX_DISTANCE_M
         r = min(radius, MAX_DISTANCE_M * 1.000001)
-        cand = radius_join(pending, pois, r, max_lat, on, poi_total, "_lat", "_lon")
+        cand = radius_join(pending, pois, r, on, "_lat", "_lon")
         w = Window.partitionBy(*part).orderBy("distance_m", *order)
         # A literal bound lets Spark keep only the top rows per point on the map side
         # (WindowGroupLimit) before the shuffle; per-category bounds apply after.

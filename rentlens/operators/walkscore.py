@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.geo import MERCATOR_RADIUS_M, distance_decay
-from rentlens.operators.spatial import max_abs_latitude, radius_join, spread
+from rentlens.operators.spatial import radius_join, spread
 from rentlens.session import cut_lineage
 from rentlens.schemas import CATEGORIES
 
@@ -45,8 +45,8 @@ RANK_WEIGHTS = {
 NEAREST_WEIGHTS = {"grocery": 3.0, "restaurants": 3.0, "shopping": 2.0, "coffee": 2.0, "banks": 1.0,
                    "parks": 1.0, "schools": 1.0, "books": 1.0, "entertainment": 1.0}
 SCORE_SCALE = 6.67
-# Decay at 2 km is exp(-2.5^5) < 1e-42: farther POIs cannot change a score.
-SCORE_RADIUS_M = 2000.0
+# From this distance on the decay is exactly 0 in double precision.
+SCORE_RADIUS_M = 3003.0
 
 
 def _lit_map(d: dict) -> Column:
@@ -163,11 +163,8 @@ def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
     i-th weight times the distance decay; scores are 6.67 x the category sum.
     """
     key = ["lat", "lon"]
-    pois = cut_lineage(pois)
-    n_pois = pois.count()
-    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read three times below
-    max_lat = max_abs_latitude(points, pois.select(F.col("poi_lat").alias("lat")))
-    cand = radius_join(points, pois, radius_m, max_lat, poi_rows=n_pois)
+    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read twice below
+    cand = radius_join(points, pois, radius_m)
     order = ["distance_m", "poi_id", "region"]
     if k is not None:
         cand = (cand.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
@@ -182,11 +179,8 @@ def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
 def score_nearest(points: DataFrame, pois: DataFrame, radius_m: float = SCORE_RADIUS_M) -> DataFrame:
     """Simplified score from the nearest POI of each category (weights 3,3,2,2,1,...)."""
     key = ["lat", "lon"]
-    pois = cut_lineage(pois)
-    n_pois = pois.count()
-    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read three times below
-    max_lat = max_abs_latitude(points, pois.select(F.col("poi_lat").alias("lat")))
-    cand = radius_join(points, pois.filter(F.col("category").isNotNull()), radius_m, max_lat, poi_rows=n_pois)
+    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read twice below
+    cand = radius_join(points, pois.filter(F.col("category").isNotNull()), radius_m)
     nearest = cand.groupBy(*key, "category").agg(F.min("distance_m").alias("d"))
     w = F.try_element_at(_lit_map(NEAREST_WEIGHTS), F.col("category"))
     contrib = nearest.withColumn("_c", F.coalesce(w, F.lit(1.0)) * distance_decay("d"))

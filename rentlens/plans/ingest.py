@@ -68,8 +68,8 @@ def ingest_listings(spark: SparkSession, root: str, store: str | None = None, at
     parsed.filter(F.col("parsed").isNull()).drop("parsed").write.mode("append").parquet(quarantine)
     cands = E.explode_search_results(parsed.filter(F.col("parsed").isNotNull()))
     cands = cands.filter(F.col("listing.id").isNotNull()).select(
-        F.col("listing.id").alias("id"), "listing", "fetched_at", "page_id")
-    first = cands.groupBy("id").agg(F.min_by("listing", F.struct("fetched_at", "page_id")).alias("listing"))
+        F.col("listing.id").alias("id"), "listing", "fetched_at", "page_id", "pos")
+    first = cands.groupBy("id").agg(F.min_by("listing", F.struct("fetched_at", "page_id", "pos")).alias("listing"))
     new = L.new_rows(first, _existing_ids(spark, root, store), "id")
     pages = read_table(spark, root, "detail_pages").join(new.select("id"), "id", "left_semi")
     latest = pages.groupBy("id").agg(F.max_by(F.struct("fetched_at", "html"), "fetched_at").alias("p")) \

@@ -36,8 +36,6 @@ LISTING_FIELDS = [
 LISTING_DOCS = _s(*LISTING_FIELDS, ("extraction_timestamp", DoubleType()))
 # A listing as it appears inside a search response (no extraction stamp).
 SEARCH_LISTING = _s(*LISTING_FIELDS)
-SEARCH_BODY = _s(("properties", ArrayType(SEARCH_LISTING)), ("resultCount", StringType()),
-                 ("pagination", StringType()))
 
 SEARCH_PAGES = _s(("page_id", LongType()), ("outcode", StringType()), ("page_index", IntegerType()),
                   ("fetched_at", TimestampType()), ("http_status", IntegerType()),

@@ -45,6 +45,8 @@ class DetailFields(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
             return
+        if tag == "li":
+            self._close_open_item()
         depth = len(self.stack)
         if tag == "ul" and not self.list_done and self.ul_depth is None and self._has_class(attrs, self.list_class):
             self.ul_depth = depth
@@ -61,6 +63,15 @@ class DetailFields(HTMLParser):
                 self.summary_text = []
         self.stack.append(tag)
 
+    def _close_open_item(self):
+        """A new ``li`` ends the one still open in the same list."""
+        for open_tag in reversed(self.stack):
+            if open_tag in ("ul", "ol"):
+                return
+            if open_tag == "li":
+                self.handle_endtag("li")
+                return
+
     def handle_startendtag(self, tag, attrs):
         pass
 
