@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.price import annualize_price, flag_to_int, label_price, nan_to_null
@@ -67,6 +67,24 @@ def annual_rent(current: DataFrame) -> DataFrame:
                           annualize_price(amount, F.col("price.frequency")).alias("annual"))
 
 
+def price_changes(docs: DataFrame) -> DataFrame:
+    """Every change of a listing's annual rent between stored documents.
+
+    Documents are read in order of extraction. ``days_held`` runs from the first
+    document of the unbroken run with the old price to the one with the new price.
+    """
+    order = Window.partitionBy("id").orderBy("changed_at", "new_price")
+    rows = (with_annual_price(docs, "new_price").select("id", F.col("extraction_timestamp").alias("changed_at"), "new_price")
+            .filter(F.col("new_price").isNotNull()).distinct())
+    runs = (rows.withColumn("_before", F.lag("new_price").over(order))
+            .filter(F.col("_before").isNull() | (F.col("_before") != F.col("new_price"))))
+    old, new = F.col("old_price"), F.col("new_price")
+    return (runs.withColumn("old_price", F.col("_before")).withColumn("_since", F.lag("changed_at").over(order))
+            .filter(old.isNotNull())
+            .select("id", "changed_at", "old_price", "new_price", F.try_divide(100 * (new - old), old).alias("change_pct"),
+                    ((F.col("changed_at") - F.col("_since")) / 86400.0).alias("days_held")))
+
+
 def merge_text(summary="summary", features="feature_list"):
     """Features joined by ', ', then ' , ', then the summary; NULL summary gives NULL."""
     f = F.col(features) if isinstance(features, str) else features

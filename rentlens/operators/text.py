@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.session import cut_lineage
+
 # Common English stop words used by word clouds by default (lower case).
 STOP_WORDS = [
     "a", "about", "above", "after", "again", "against", "all", "also", "am", "an", "and", "any", "are",
@@ -27,6 +29,8 @@ STOP_WORDS = [
     "why", "why's", "with", "won't", "would", "wouldn't", "www", "you", "you'd", "you'll", "you're", "you've",
     "your", "yours", "yourself", "yourselves",
 ]
+# Function words left out of a cloud that also shows phrases.
+CLOUD_STOP_WORDS = ["a", "an", "and", "from", "in", "is", "of", "on", "the", "this", "to", "with"]
 # A word character is any Unicode letter or number, or '_' (marks and other joiners are not).
 WORD_CHAR = r"[\p{L}\p{N}_]"
 WORD = WORD_CHAR + r"[\p{L}\p{N}_']*"
@@ -51,24 +55,26 @@ def tokens(df: DataFrame, by: str, stop_words: list[str] = STOP_WORDS) -> DataFr
                        & ~F.array_contains(stop, F.lower("token")))
 
 
-def merge_forms(counts: DataFrame, by: str, token: str = "token", cnt: str = "cnt") -> DataFrame:
-    """Merge case variants (shown in their most frequent form) and simple plurals.
+def merged_forms(counts: DataFrame, by: str, token: str = "token", cnt: str = "cnt") -> DataFrame:
+    """Which word each lower-case form counts towards: (by, form, key, word, count).
 
-    A lower-case key ending in 's' but not 'ss' folds into the key without the 's'
-    when that key occurs in the same group. Returns (by, key, word, count).
+    Case variants share a form, shown as their most frequent spelling. A form ending
+    in 's' but not 'ss' folds into the one without the 's' when that occurs in the same group.
     """
-    keyed = counts.withColumn("key", F.lower(token))
-    forms = keyed.groupBy(by, "key").agg(
+    forms = counts.groupBy(by, F.lower(token).alias("form")).agg(
         F.sum(cnt).alias("count"),
         F.min_by(F.col(token), F.struct(-F.col(cnt), F.col(token))).alias("word"))
-    singular = F.when(F.col("key").endswith("s") & ~F.col("key").endswith("ss"),
-                      F.expr("substring(key, 1, length(key) - 1)"))
-    cand = forms.withColumn("_single", singular)
-    known = forms.select(F.col(by).alias("_by"), F.col("key").alias("_k"), F.col("word").alias("_w"))
-    j = cand.join(known, (cand[by] == known["_by"]) & (cand["_single"] == known["_k"]), "left")
-    target = j.select(by, F.coalesce("_k", "key").alias("key"), F.coalesce("_w", "word").alias("word"), "count")
-    return target.groupBy(by, "key").agg(F.sum("count").alias("count"), F.first("word").alias("word")) \
-        .select(by, "key", "word", "count")
+    singular = F.when(F.col("form").endswith("s") & ~F.col("form").endswith("ss"),
+                      F.expr("substring(form, 1, length(form) - 1)"))
+    known = forms.select(by, F.col("form").alias("_single"), F.col("word").alias("_word"))
+    joined = forms.withColumn("_single", singular).join(known, [by, "_single"], "left")
+    return joined.select(by, "form", F.when(F.col("_word").isNotNull(), F.col("_single")).otherwise(F.col("form"))
+                         .alias("key"), F.coalesce("_word", "word").alias("word"), "count")
+
+
+def merge_forms(counts: DataFrame, by: str, token: str = "token", cnt: str = "cnt") -> DataFrame:
+    """Counts of merged words: (by, key, word, count)."""
+    return merged_forms(counts, by, token, cnt).groupBy(by, "key", "word").agg(F.sum("count").alias("count"))
 
 
 def word_frequencies(df: DataFrame, by: str, top: int = 200, stop_words: list[str] = STOP_WORDS) -> DataFrame:
@@ -86,35 +92,66 @@ def _ll(k, n, x):
     return F.ln(F.greatest(x, F.lit(1e-10))) * k + F.ln(F.greatest(1 - x, F.lit(1e-10))) * (n - k)
 
 
+def _words_and_phrases(df: DataFrame, by: str, stop_words: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Merged word counts (by, key, word, count), and every adjacent pair of them with its
+    count and log-likelihood ratio (by, k1, k2, phrase, count, score).
+
+    Neighbours are paired inside each text's own row, so only pair counts are shuffled.
+    """
+    token = F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), lambda t: F.regexp_replace(t, "'[sS]$", ""))
+    rows = df.select(by, F.filter(token, lambda t: (t != "") & ~t.rlike(r"^(?U)\d+$")).alias("_t"))
+    stop = F.array(*[F.lit(w) for w in stop_words]).cast("array<string>")
+    single = rows.select(by, F.explode("_t").alias("token")).filter(~F.array_contains(stop, F.lower("token")))
+    # Read by the word counts and by both sides of the pairs.
+    forms = cut_lineage(merged_forms(single.groupBy(by, "token").agg(F.count(F.lit(1)).alias("cnt")), by))
+    words = forms.groupBy(by, "key", "word").agg(F.sum("count").alias("count"))
+    following = F.zip_with("_t", F.slice("_t", F.lit(2), F.greatest(F.size("_t"), F.lit(1))),
+                           lambda a, b: F.struct(F.lower(a).alias("f1"), F.lower(b).alias("f2")))
+    pairs = (rows.select(by, F.explode(following).alias("p")).select(by, "p.*")
+             .filter(F.col("f2").isNotNull() & ~F.array_contains(stop, F.col("f1")) & ~F.array_contains(stop, F.col("f2")))
+             .groupBy(by, "f1", "f2").agg(F.count(F.lit(1)).alias("_k")))
+    for i in ("1", "2"):
+        pairs = pairs.join(forms.select(by, F.col("form").alias("f" + i), F.col("key").alias("k" + i)), [by, "f" + i])
+    pairs = pairs.groupBy(by, "k1", "k2").agg(F.sum("_k").alias("count"))
+    for i in ("1", "2"):
+        pairs = pairs.join(words.select(by, F.col("key").alias("k" + i), F.col("word").alias("w" + i),
+                                        F.col("count").alias("c" + i)), [by, "k" + i])
+    pairs = pairs.join(F.broadcast(words.groupBy(by).agg(F.sum("count").alias("n"))), by)
+    k, c1, c2, n = F.col("count"), F.col("c1"), F.col("c2"), F.col("n")
+    rest = F.try_divide(c2 - k, n - c1)
+    score = 2 * (_ll(k, c1, k / c1) + _ll(c2 - k, n - c1, rest) - _ll(k, c1, c2 / n) - _ll(c2 - k, n - c1, c2 / n))
+    score = F.when((c1 == n) | (c2 == n), F.lit(0.0)).otherwise(score)
+    return words, pairs.select(by, "k1", "k2", F.concat_ws(" ", "w1", "w2").alias("phrase"), "count",
+                               score.alias("score"))
+
+
 def collocations(df: DataFrame, by: str, threshold: float = 30.0, stop_words: list[str] = STOP_WORDS) -> DataFrame:
     """Adjacent word pairs whose Dunning log-likelihood ratio exceeds ``threshold``.
 
-    Pairs are taken within each text, over word tokens where neither word is a
-    stop word; unigram counts use case-merged forms. Returns (by, phrase, count, score).
+    Pairs are taken within each text over merged words, neither of them a stop word.
+    Returns (by, phrase, count, score).
     """
-    raw = df.select(by, "id", F.posexplode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("pos", "token"))
-    raw = raw.withColumn("token", F.regexp_replace("token", "'[sS]$", "")).filter(
-        (F.col("token") != "") & ~F.col("token").rlike(r"^(?U)\d+$"))
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    raw = raw.withColumn("_stop", F.array_contains(stop, F.lower("token")))
-    # The next token of the same text: a window over each text, no self-join.
-    w = Window.partitionBy(by, "id").orderBy("pos")
-    pairs = (raw.withColumn("token2", F.lead("token").over(w)).withColumn("_stop2", F.lead("_stop").over(w))
-             .filter(F.col("token2").isNotNull() & ~F.col("_stop") & ~F.col("_stop2")))
-    bigrams = pairs.groupBy(by, F.lower("token").alias("k1"), F.lower("token2").alias("k2")).agg(
-        F.count(F.lit(1)).alias("c12"),
-        F.mode(F.concat_ws(" ", "token", "token2"), True).alias("phrase"))
-    uni = raw.filter(~F.col("_stop")).groupBy(by, F.lower("token").alias("k")).agg(F.count(F.lit(1)).alias("c"))
-    total = uni.groupBy(by).agg(F.sum("c").alias("N"))
-    u1 = uni.select(F.col(by), F.col("k").alias("k1"), F.col("c").alias("c1"))
-    u2 = uni.select(F.col(by), F.col("k").alias("k2"), F.col("c").alias("c2"))
-    s = bigrams.join(u1, [by, "k1"]).join(u2, [by, "k2"]).join(F.broadcast(total), by)
-    c12, c1, c2, N = F.col("c12"), F.col("c1"), F.col("c2"), F.col("N")
-    p, p1, p2 = c2 / N, c12 / c1, (c2 - c12) / (N - c1)
-    score = -2 * (_ll(c12, c1, p) + _ll(c2 - c12, N - c1, p) - _ll(c12, c1, p1) - _ll(c2 - c12, N - c1, p2))
-    score = F.when((N <= c1) | (N <= c2), F.lit(0.0)).otherwise(score)
-    return s.withColumn("score", score).filter(F.col("score") > threshold).select(
-        by, "phrase", F.col("c12").cast("bigint").alias("count"), "score")
+    _, phrases = _words_and_phrases(df, by, stop_words)
+    return phrases.filter(F.col("score") > threshold).select(by, "phrase", F.col("count").cast("bigint"), "score")
+
+
+def word_cloud(df: DataFrame, by: str, top: int = 200, threshold: float = 30.0,
+               stop_words: list[str] = CLOUD_STOP_WORDS) -> DataFrame:
+    """The ``top`` words and phrases per group with weight = count / the group's top count.
+
+    A phrase scoring above ``threshold`` is a term of its own, and its occurrences no
+    longer count for its two words.
+    """
+    words, phrases = _words_and_phrases(df, by, stop_words)
+    phrases = cut_lineage(phrases.filter(F.col("score") > threshold))  # a term, and a deduction
+    used = phrases.select(by, F.explode(F.array("k1", "k2")).alias("key"), (-F.col("count")).alias("count"))
+    left = (words.select(by, "key", "word", "count").unionByName(used.withColumn("word", F.lit(None).cast("string")))
+            .groupBy(by, "key").agg(F.max("word").alias("term"), F.sum("count").alias("count")))
+    terms = left.select(by, "term", "count").unionByName(phrases.select(by, F.col("phrase").alias("term"), "count"))
+    order = Window.partitionBy(by).orderBy(F.col("count").desc(), "term")
+    ranked = terms.filter(F.col("count") > 0).withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= top)
+    weight = F.col("count") / F.max("count").over(Window.partitionBy(by))
+    return ranked.select(by, "term", F.col("count").cast("bigint"), weight.alias("weight"))
 
 
 def tfidf(df: DataFrame, text: str = "text") -> DataFrame:

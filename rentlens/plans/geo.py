@@ -24,9 +24,10 @@ def build_poi_table(spark: SparkSession, root: str) -> DataFrame:
     return poi_table(spark, root)
 
 
-def _located(spark: SparkSession, root: str) -> DataFrame:
-    """Current listings with both coordinates."""
-    cur = C.current(spark, root, ["location"])
+def _located(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
+    """Current listings with both coordinates, of ``docs`` or else the stored table."""
+    docs = C.docs(spark, root) if docs is None else docs
+    cur = L.current_listings(docs.select("id", "extraction_timestamp", "location"))
     return (cur.select("id", F.col("location.latitude").alias("latitude"),
                        F.col("location.longitude").alias("longitude"))
             .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
@@ -93,7 +94,7 @@ def rent_by_class_and_bedrooms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_new_listings(spark: SparkSession, root: str, store: str | None = None, at: float | None = None,
-                       k: int = 100) -> DataFrame:
+                       k: int = 100, docs: DataFrame | None = None) -> DataFrame:
     """Incremental scoring job: score listings the score store lacks and append them.
 
     ``store`` is an append-only folder of new score documents kept beside the stored
@@ -106,9 +107,9 @@ def score_new_listings(spark: SparkSession, root: str, store: str | None = None,
     appended = _appended_scores(spark, store)
     if appended is not None:
         existing = existing.unionByName(appended.select("id"))
-    docs = W.score_new(_located(spark, root), existing, W.poi_side(poi_table(spark, root)), k)
-    docs = docs.withColumn("processing_timestamp", F.lit(at))
-    docs.write.mode("append").parquet(store)
+    scored = W.score_new(_located(spark, root, docs), existing, W.poi_side(poi_table(spark, root)), k)
+    scored = scored.withColumn("processing_timestamp", F.lit(at))
+    scored.write.mode("append").parquet(store)
     return spark.read.parquet(store).filter(F.col("processing_timestamp") == at)
 
 

@@ -84,7 +84,7 @@ def ingest_listings(spark: SparkSession, root: str, store: str | None = None, at
             .withColumn("extraction_timestamp", F.lit(at))
             .withColumn("extraction_date", F.to_date(F.timestamp_seconds(F.lit(at)))))
     docs.write.mode("append").partitionBy("extraction_date").parquet(store)
-    stored = spark.read.parquet(store).filter(F.col("extraction_timestamp") == at)
+    stored = spark.read.schema(LISTING_DOCS).parquet(store).filter(F.col("extraction_timestamp") == at)
     return stored.select("id", "bedrooms", "bathrooms", "summary", "feature_list",
                          nan_to_null("price.amount").alias("price_amount"),
                          F.col("price.frequency").alias("price_frequency"),

@@ -79,6 +79,11 @@ def recent_listings(spark: SparkSession, root: str, as_of: str = "2024-06-30 12:
                          "extraction_timestamp", as_of, hours, epoch=True)
 
 
+def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Price history: each change of a listing's advertised rent, over all stored documents."""
+    return L.price_changes(C.docs(spark, root))
+
+
 def write_dashboard_snapshot(spark: SparkSession, root: str, out_root: str | None = None,
                              at=None) -> DataFrame:
     """Write the dashboard snapshot under a timestamped folder and read it back."""
@@ -230,3 +235,13 @@ WRITE_DASHBOARD_SNAPSHOT_SQL = SNAPSHOT_SQL
 COMPLETE_SNAPSHOT_SQL = f"""
 SELECT * FROM ({SNAPSHOT_SQL}) WHERE COLUMNS(*) IS NOT NULL
 """
+
+LISTING_PRICE_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT id, extraction_timestamp AS ts, {ANNUAL_EXPR_SQL} AS price
+           FROM (SELECT *, CASE WHEN isnan(price.amount) THEN NULL ELSE price.amount END AS amt FROM listing_docs)),
+p AS (SELECT *, lag(price) OVER (PARTITION BY id ORDER BY ts) AS prev FROM d WHERE price IS NOT NULL),
+r AS (SELECT *, lag(ts) OVER (PARTITION BY id ORDER BY ts) AS since FROM p WHERE prev IS DISTINCT FROM price)
+SELECT id, ts AS changed_at, prev AS old_price, price AS new_price,
+       CASE WHEN prev <> 0 THEN 100 * (price - prev) / prev END AS change_pct, (ts - since) / 86400.0 AS days_held
+FROM r WHERE prev IS NOT NULL
+"""

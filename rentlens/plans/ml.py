@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from rentlens.operators import walkscore as W
 from rentlens.plans import common as C
 from rentlens.plans.geo import poi_table
 from rentlens.schemas import FEATURES
-from rentlens.session import checkpoint_dir, cut_lineage, work_dir
+from rentlens.session import cut_lineage, lasting_dir, work_dir
 from rentlens.sources import sinks
-from rentlens.sources.tables import read_recent, read_table
+from rentlens.sources.tables import read_csv_dataset, read_recent, read_table
 
 GRID = {"num_trees": [100, 200, 300], "max_depth": [0, 10, 20, 30], "min_split": [2, 5, 10],
         "min_leaf": [1, 2, 4]}
@@ -29,24 +29,37 @@ BOOSTED_SPACE = {"max_depth": (4, 100), "learning_rate": (-3.0, 0.0), "reg_alpha
 
 
 def registry_dir(spark: SparkSession, root: str) -> str:
-    """Model registry folder for one table folder, under the shared checkpoint folder."""
-    base = spark.conf.get("rentlens.registry.dir", None) or os.path.join(
-        checkpoint_dir(spark).replace("file:", ""), "rentlens-registry")
+    """Model registry folder for one table folder; it outlives the session."""
+    base = spark.conf.get("rentlens.registry.dir", None) or lasting_dir(spark, "rentlens-registry")
     return os.path.join(base, hashlib.md5(os.path.abspath(root).encode()).hexdigest()[:12])
 
 
-def split_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Complete feature rows with ``price_bin`` (price deciles) and a stratified ``split``."""
-    rows = C.feature_table(spark, root).na.drop(subset=FEATURES + ["price"])
-    binned = M.quantile_bins(rows, "price", 10, "price_bin")
+def split_rows(spark: SparkSession, root: str, seed: int = 42, features: DataFrame | None = None) -> DataFrame:
+    """Complete feature rows with ``price_bin`` (price deciles) and a stratified ``split``.
+
+    ``features`` replaces the feature table of the whole listing store.
+    """
+    rows = C.feature_table(spark, root) if features is None else features
+    binned = M.quantile_bins(rows.na.drop(subset=FEATURES + ["price"]), "price", 10, "price_bin")
     return cut_lineage(SP.stratified_split(binned, "price_bin", "id", 0.1, 0.2, seed))
 
 
+SPLIT_COLUMNS = ("id bigint, bedrooms int, bathrooms int, longitude double, latitude double, walk_score int, "
+                 "price double, price_bin int, split string")
+
+
+def write_splits(rows: DataFrame, out: str) -> str:
+    return sinks.write_csv_snapshot(rows.select("id", *FEATURES, "price", "price_bin", "split"), out, partition="split")
+
+
+def read_splits(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_dataset(spark, path, SPLIT_COLUMNS)
+
+
 def stratified_split(spark: SparkSession, root: str, seed: int = 42, out: str | None = None) -> DataFrame:
     """Stratified split; train, validation and test are written under a timestamped folder."""
     rows = split_rows(spark, root, seed)
-    sinks.write_csv_snapshot(rows.select("id", *FEATURES, "price", "price_bin", "split"),
-                             out or work_dir(spark, "splits"), partition="split")
+    write_splits(rows, out or work_dir(spark, "splits"))
     return rows.select("id", "price_bin", "split")
 
 
@@ -60,18 +73,28 @@ def _frames(spark, root, seed=42):
     return rows, rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
 
 
-def fit_production_forest(spark: SparkSession, root: str, seed: int = 42, max_depth: int = MD.FOREST_DEPTH):
-    """Fit, evaluate, log and register the production forest. Returns (model, metrics, version)."""
-    rows, train, _ = _frames(spark, root, seed)
-    model = MD.forest(100, max_depth, 1, seed).fit(train)
+def _split_inputs(path: str, roles=("train", "validation", "test")) -> list[dict]:
+    return [{"context": role, "uri": os.path.join(path, f"split={role}")} for role in roles]
+
+
+def fit_production_forest(spark: SparkSession, root: str, seed: int = 42, max_depth: int = MD.FOREST_DEPTH,
+                          name: str = "rent_forest", registry: str | None = None,
+                          features: DataFrame | None = None, at=None):
+    """Fit, evaluate, log and register the production forest. Returns (model, metrics, version).
+
+    The splits are written into the registry first and training reads them back, so
+    the logged paths hold exactly the rows the model was and was not trained on.
+    """
+    registry = registry or registry_dir(spark, root)
+    path = write_splits(split_rows(spark, root, seed, features), os.path.join(registry, "splits", uuid.uuid4().hex))
+    rows = read_splits(spark, path)
+    model = MD.forest(100, max_depth, 1, seed).fit(MD.training_rows(rows.filter(F.col("split") == "train")))
     metrics = MD.split_metrics(model, rows).collect()
-    registry = registry_dir(spark, root)
     params = {"num_trees": 100, "max_depth": max_depth, "feature_subset": "all", "seed": seed}
     scores = {f"{r['split']}_{k}": r[k] for r in metrics for k in ("rmse", "r2")}
-    run_id = MD.log_run(spark, registry, params, scores,
-                        [{"context": s, "uri": f"{s}.csv"} for s in ("train", "validation", "test")])
+    run_id = MD.log_run(spark, registry, params, scores, _split_inputs(path))
     versions = read_table(spark, root, "model_runs").select("name", "version")
-    version = MD.register_model(spark, model, registry, "rent_forest", run_id, "Staging", versions)
+    version = MD.register_model(spark, model, registry, name, run_id, "Staging", versions, at)
     return model, metrics, version
 
 
@@ -82,7 +105,8 @@ def train_rent_forest(spark: SparkSession, root: str, seed: int = 42) -> DataFra
 
 
 def feature_importances(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    model = _current_model(spark, root, "rent_forest")
+    _, train, _ = _frames(spark, root, seed)
+    model = MD.forest(100, seed=seed).fit(MD.training_rows(train))
     imp = model.stages[-1].featureImportances.toArray().tolist()
     df = spark.createDataFrame(list(zip(FEATURES, [float(v) for v in imp])), "feature string, importance double")
     from pyspark.sql import Window
@@ -188,6 +212,8 @@ def compare_models(spark: SparkSession, root: str, seed: int = 42, parallelism:
     train, val = MD.right_size(cut_lineage(train)), MD.right_size(cut_lineage(val))
     specs = [(m, w, s) for m in ("linear", "forest", "boosted") for w in (True, False) for s in (True, False)]
     registry = registry_dir(spark, root)
+    inputs = _split_inputs(write_splits(rows, os.path.join(registry, "splits", uuid.uuid4().hex)),
+                           ("train", "validation"))
 
     def run(spec):
         model, with_ws, scaled = spec
@@ -209,7 +235,7 @@ def compare_models(spark: SparkSession, root: str, seed: int = 42, parallelism:
             fitted = MD.boosted(kept, seed=seed, features=feats).fit(tr)
         e = MD.errors(fitted.transform(va)).first()
         MD.log_run(spark, registry, {"model": model, "with_walk_score": with_ws, "scaled": scaled},
-                   {"rmse": e["rmse"], "r2": e["r2"]}, [{"context": "train"}, {"context": "validation"}])
+                   {"rmse": e["rmse"], "r2": e["r2"]}, inputs)
         return e["rmse"], e["r2"]
     res = MD.run_parallel(run, specs, parallelism)
     order = {"linear": 0, "forest": 1, "boosted": 2}
@@ -241,7 +267,7 @@ def _current_model(spark, root, name="rent_forest"):
     """The highest Staging version of ``name`` in this folder's registry, trained if absent."""
     model = MD.load_model(spark, registry_dir(spark, root), name, "Staging")
     if model is None:
-        fit_production_forest(spark, root)
+        fit_production_forest(spark, root, name=name)
         model = MD.load_model(spark, registry_dir(spark, root), name, "Staging")
     return model
 
@@ -305,10 +331,22 @@ def monitoring_frame(spark: SparkSession, root: str, as_of: str = "2024-06-30 12
     docs = read_recent(C.docs(spark, root), "extraction_timestamp", as_of, hours, epoch=True)
     cur = L.current_listings(docs.select("id", "extraction_timestamp", *L.FLAT_COLS))
     recent = L.build_feature_table(L.prepare_listings(cur), C.scores_flat(spark, root))
-    reference = split_rows(spark, root).filter(F.col("split") == "test")
+    model = _current_model(spark, root, name)
+    reference = stored_test_split(spark, registry_dir(spark, root), name)
     frame = (recent.select(*FEATURES, "price").withColumn("dataset", F.lit("current"))
              .unionByName(reference.select(*FEATURES, "price").withColumn("dataset", F.lit("reference"))))
-    model = _current_model(spark, root, name)
+    return score_frame(model, frame)
+
+
+def stored_test_split(spark: SparkSession, registry: str, name: str) -> DataFrame:
+    """The test rows that the training of the current model of ``name`` set aside."""
+    run_id = MD.latest_saved(spark, registry, name)["run_id"]
+    return read_csv_dataset(spark, MD.logged_inputs(spark, registry, run_id)["test"],
+                            SPLIT_COLUMNS.replace(", split string", ""))
+
+
+def score_frame(model, frame: DataFrame) -> DataFrame:
+    """Monitoring rows: predictions only where no feature is NULL."""
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()

@@ -24,6 +24,11 @@ def collocations(spark: SparkSession, root: str, threshold: float = 30.0) -> Dat
     return T.collocations(C.complete_snapshot(spark, root), "price_category", threshold)
 
 
+def word_cloud(spark: SparkSession, root: str, top: int = 200) -> DataFrame:
+    """Words and two-word phrases of each price class with their relative weights."""
+    return T.word_cloud(C.complete_snapshot(spark, root), "price_category", top)
+
+
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     return T.tfidf(L.listing_text(C.current(spark, root, L.TEXT_COLS)))
 

@@ -60,6 +60,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, name, uuid.uuid4().hex)
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """Folder ``name`` beside the sessions' own checkpoint folders: later sessions find it again."""
+    return os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")).replace("file:", ""), name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint so later stages do not recompute it.
 

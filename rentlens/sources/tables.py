@@ -63,11 +63,9 @@ def read_recent(df: DataFrame, ts_col: str, as_of, hours: float = 12, epoch: boo
 
 
 def read_csv_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a split or prediction CSV whose first, unnamed column is a row index."""
-    from pyspark.sql.types import LongType, StructField, StructType
-    with_index = StructType([StructField("_index", LongType(), True)] + list(schema.fields))
-    return (spark.read.schema(with_index).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path).drop("_index"))
+    """Read a CSV snapshot with its header; ``schema`` also names the partition column, if any."""
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("escape", '"').csv(path))
 
 
 def read_outcodes(spark: SparkSession, path: str) -> DataFrame:
