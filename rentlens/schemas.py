@@ -1,7 +1,7 @@
 """Explicit schemas of every stored table. Readers never infer a schema."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, MapType, StringType,
+    ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, MapType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -69,10 +69,16 @@ MODEL_RUNS = _s(("run_id", StringType()), ("name", StringType()), ("version", In
                 ("stage", StringType()), ("created_at", TimestampType()),
                 ("inputs", ArrayType(RUN_INPUT)))
 
+IMAGE_FILES = _s(("id", LongType()), ("pos", IntegerType()), ("file_name", StringType()), ("fetched_at", TimestampType()),
+                 ("http_status", IntegerType()), ("content", BinaryType()))
+IMAGE_ENCODER = _s(("encoder", StringType()), ("bias", ArrayType(DoubleType())),
+                   ("weights", ArrayType(ArrayType(DoubleType()))))
+ROOM_LABELS = _s(("label", StringType()), ("prompt", StringType()), ("vector", ArrayType(DoubleType())))
+
 TABLES = {
     "listing_docs": LISTING_DOCS, "search_pages": SEARCH_PAGES, "detail_pages": DETAIL_PAGES,
     "map_features": MAP_FEATURES, "walk_score_docs": WALK_SCORE_DOCS, "crawl_stats": CRAWL_STATS,
     "model_metrics": MODEL_METRICS, "prediction_log": PREDICTION_LOG,
     "quote_requests": QUOTE_REQUESTS, "outcode_urls": OUTCODE_URLS, "boundaries": BOUNDARIES,
-    "model_runs": MODEL_RUNS,
+    "model_runs": MODEL_RUNS, "image_files": IMAGE_FILES, "image_encoder": IMAGE_ENCODER, "room_labels": ROOM_LABELS,
 }

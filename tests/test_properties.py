@@ -175,20 +175,6 @@ def test_geojson_round_trip(spark, sf0001, tmp_path):
         assert again[k]["area"] == pytest.approx(r["area"]) and again[k]["n_rings"] == r["n_rings"]
 
 
-def test_zero_shot_and_stub_encoder(spark):
-    from rentlens.operators.images import embed_images, zero_shot_label
-    # Made-up image bytes and a stub encoder for the test.
-    imgs = spark.createDataFrame([(f"img{i}.jpeg", bytes([i, i + 1])) for i in range(70)], "path string, content binary")
-
-    def make_encoder():
-        return lambda blobs: [[float(b[0]), 1.0, 0.0] for b in blobs]
-    emb = embed_images(imgs, make_encoder, batch_size=32)
-    assert emb.count() == 70
-    labels = {"kitchen": [1.0, 0.0, 0.0], "bedroom": [0.0, 1.0, 0.0], "bathroom": [0.0, 0.0, 1.0]}
-    got = {r["path"]: r["label"] for r in zero_shot_label(emb, labels).collect()}
-    assert got["img0.jpeg"] == "bedroom" and got["img9.jpeg"] == "kitchen"
-
-
 def test_approx_deciles_rank_error(spark, sf001):
     from rentlens.plans import common as C, market
     prices = sorted(r[0] for r in C.complete_features(spark, sf001).select("price").collect())
