@@ -14,6 +14,7 @@ from rentlens.plans import common as C
 from rentlens.schemas import CATEGORIES
 from rentlens.session import path_exists, work_dir
 from rentlens.sources.tables import read_table
+from rentlens.plans.listings import PREPARED_SQL as _PREPARED_SQL
 
 
 def poi_table(spark: SparkSession, root: str) -> DataFrame:
@@ -261,8 +262,6 @@ FROM ({LOCATED_SQL}) l LEFT JOIN (
 GROUP BY l.id
 """
 
-from rentlens.plans.listings import PREPARED_SQL as _PREPARED_SQL  # noqa: E402
-
 RENT_BY_CLASS_AND_BEDROOMS_SQL = f"""
 SELECT p.price_category, p.bedrooms, count(*) AS n, avg(p.price / 12.0) AS mean_monthly,
        avg(s.walk_score) AS mean_walk_score

@@ -9,6 +9,8 @@ from rentlens.functions.time import parse_iso_utc
 from rentlens.operators import listings as L
 from rentlens.operators import market as M
 from rentlens.plans import common as C
+from rentlens.plans.listings import COMPLETE_FEATURES_SQL, COMPLETE_SNAPSHOT_SQL, CURRENT_LISTINGS_SQL, \
+    FEATURE_TABLE_SQL, PREPARED_SQL
 
 FEATURE_COLUMNS = ["price", "bedrooms", "bathrooms", "longitude", "latitude", "walk_score"]
 
@@ -93,9 +95,6 @@ def approx_price_deciles(spark: SparkSession, root: str, accuracy: int = 10000)
 
 
 # Reference SQL (DuckDB dialect), used by the tests on small tables.
-from rentlens.plans.listings import COMPLETE_FEATURES_SQL, COMPLETE_SNAPSHOT_SQL, CURRENT_LISTINGS_SQL, \
-    FEATURE_TABLE_SQL, PREPARED_SQL  # noqa: E402
-
 RECENT_LISTING_COUNTS_SQL = f"""
 SELECT count(*) FILTER (WHERE update_reason = 'new' AND first_visible > TIMESTAMP '2024-06-30' - INTERVAL 8 DAY
                               AND first_visible <= TIMESTAMP '2024-06-30') AS new_8d,

@@ -23,9 +23,6 @@ from rentlens.sources.tables import read_csv_dataset, read_recent, read_table
 
 GRID = {"num_trees": [100, 200, 300], "max_depth": [0, 10, 20, 30], "min_split": [2, 5, 10],
         "min_leaf": [1, 2, 4]}
-# Search ranges of the boosted-model tuning: natural-log bounds for log-uniform draws.
-BOOSTED_SPACE = {"max_depth": (4, 100), "learning_rate": (-3.0, 0.0), "reg_alpha": (-5.0, -1.0),
-                 "reg_lambda": (-6.0, -1.0), "min_child_weight": (-1.0, 3.0)}
 
 
 def registry_dir(spark: SparkSession, root: str) -> str:
@@ -127,27 +124,12 @@ def train_boosted_rent(spark: SparkSession, root: str, seed: int = 42) -> DataFr
     return spark.createDataFrame(out, "split string, n_rows bigint, rmse double, r2 double, rounds int")
 
 
-def _forest_setting(depth_code: int, min_split: int, min_leaf: int) -> tuple[int, int]:
-    """MLlib settings for a grid point: depth 0 means MLlib's deepest (30); MLlib has no
-    minimum-samples-to-split, so it is approximated by children of at least half that size."""
-    depth = MD.MAX_DEPTH if depth_code == 0 else depth_code
-    return depth, max(min_leaf, min_split // 2)
-
-
-def _grid_points():
-    return [(t, d, s, l) for t in GRID["num_trees"] for d in GRID["max_depth"] for s in GRID["min_split"]
-            for l in GRID["min_leaf"]]
-
-
-def _forest_rmse_by_size(train: DataFrame, evals: DataFrame, setting: tuple[int, int], seed: int) -> dict:
-    """Validation RMSE of 100-, 200- and 300-tree forests of one setting."""
-    depth, leaf = setting
-    models = [MD.forest(100, depth, leaf, seed + i).fit(train) for i in range(3)]
-    keep = ["id", "price"]
-    out = {}
-    for k in (1, 2, 3):
-        out[100 * k] = MD.rmse_of(MD.mean_of_forests(models[:k], evals, keep))
-    return out
+def _grid_errors(spark: SparkSession, train: DataFrame, evals: DataFrame, seed: int, min_leaf: int) -> dict:
+    """Validation RMSE by (trees, depth, minimum to split, minimum in a leaf) for one leaf minimum."""
+    stops = {(d, s): (d or MD.MAX_DEPTH, s) for d in GRID["max_depth"] for s in GRID["min_split"]}
+    model = MD.deep_forest(max(GRID["num_trees"]), min_leaf, seed).fit(MD.training_rows(train, MD.SEARCH_PARTITIONS))
+    found = MD.stopped_errors(model, evals, sorted(set(stops.values())), GRID["num_trees"], work_dir(spark, "forests"))
+    return {(t, d, s, min_leaf): found[t, stop] for t in GRID["num_trees"] for (d, s), stop in stops.items()}
 
 
 def _best_flag(rows: list[tuple], score_index: int) -> list[tuple]:
@@ -156,60 +138,37 @@ def _best_flag(rows: list[tuple], score_index: int) -> list[tuple]:
 
 
 def grid_search_forest(spark: SparkSession, root: str, seed: int = 42, parallelism: int = MD.PARALLELISM) -> DataFrame:
-    rows, train, val = _frames(spark, root, seed)
-    train, val = MD.right_size(cut_lineage(train)), MD.right_size(cut_lineage(val))
-    points = _grid_points()
-    settings = sorted({_forest_setting(d, s, l) for _, d, s, l in points})
-    scores = dict(zip(settings, MD.run_parallel(lambda st: _forest_rmse_by_size(train, val, st, seed),
-                                                settings, parallelism)))
-    out = [(t, d, s, l, scores[_forest_setting(d, s, l)][t]) for t, d, s, l in points]
-    return spark.createDataFrame(_best_flag(out, 4), "num_trees int, max_depth int, min_split int, min_leaf int, "
-                                                     "rmse double, best boolean")
+    """Validation error of every forest setting; one deep forest per leaf minimum serves all others.
+
+    Depth 0 means unlimited, which MLlib takes as 30.
+    """
+    _, train, val = _frames(spark, root, seed)
+    found = MD.run_parallel(lambda leaf: _grid_errors(spark, train, val, seed, leaf), GRID["min_leaf"], parallelism)
+    out = [(*point, rmse) for errors in found for point, rmse in errors.items()]
+    return spark.createDataFrame(_best_flag(sorted(out), 4), "num_trees int, max_depth int, min_split int, min_leaf int, "
+                                                             "rmse double, best boolean")
 
 
 def cross_validate_forest(spark: SparkSession, root: str, folds: int = 5, seed: int = 42,
                           parallelism: int = MD.PARALLELISM) -> DataFrame:
+    """Mean error over ``folds`` of every forest setting, read off deep forests like the grid search."""
     rows = split_rows(spark, root, seed).filter(F.col("split").isin("train", "validation"))
-    rows = MD.right_size(cut_lineage(SP.fold_of(rows, "id", folds, seed)))
-    points = _grid_points()
-    settings = sorted({_forest_setting(d, s, l) for _, d, s, l in points})
-    jobs = [(st, k) for st in settings for k in range(folds)]
-    results = MD.run_parallel(lambda job: _forest_rmse_by_size(rows.filter(F.col("fold") != job[1]),
-                                                               rows.filter(F.col("fold") == job[1]), job[0], seed),
-                              jobs, parallelism)
-    mean = {}
-    for (st, _), res in zip(jobs, results):
-        for t, v in res.items():
-            mean.setdefault((st, t), []).append(v)
-    out = [(t, d, s, l, sum(mean[(_forest_setting(d, s, l), t)]) / folds) for t, d, s, l in points]
-    return spark.createDataFrame(_best_flag(out, 4), "num_trees int, max_depth int, min_split int, min_leaf int, "
-                                                     "mean_rmse double, best boolean")
-
-
-def tune_boosted_rent(spark: SparkSession, root: str, trials: int = 50, seed: int = 42,
-                      space: dict | None = None, parallelism: int = MD.PARALLELISM) -> DataFrame:
-    """Seeded random search; MLlib boosting has no L1/L2 terms, so those draws are recorded
-    but not applied, and depth is capped at MLlib's 30."""
-    rows, train, val = _frames(spark, root, seed)
-    train, val = MD.right_size(cut_lineage(train)), MD.right_size(cut_lineage(val))
-    draws = MD.random_trial_params(trials, seed, space or BOOSTED_SPACE)
-
-    def run(p):
-        kept, rmse, _ = MD.early_stopped_boosting(
-            train, val, max_depth=min(p["max_depth"], MD.MAX_DEPTH), step=min(p["learning_rate"], 1.0),
-            min_leaf=max(1, int(round(p["min_child_weight"]))), seed=seed)
-        return rmse[kept - 1]
-    scores = MD.run_parallel(run, draws, parallelism)
-    out = [(p["trial"], p["max_depth"], p["learning_rate"], p["reg_alpha"], p["reg_lambda"], p["min_child_weight"], r)
-           for p, r in zip(draws, scores)]
-    return spark.createDataFrame(_best_flag(out, 6), "trial int, max_depth int, learning_rate double, "
-                                                     "reg_alpha double, reg_lambda double, min_child_weight double, "
-                                                     "rmse double, best boolean")
+    rows = cut_lineage(SP.fold_of(rows, "id", folds, seed))
+    jobs = [(leaf, k) for leaf in GRID["min_leaf"] for k in range(folds)]
+    found = MD.run_parallel(lambda job: _grid_errors(
+        spark, rows.filter(F.col("fold") != job[1]), rows.filter(F.col("fold") == job[1]), seed, job[0]), jobs, parallelism)
+    sums: dict = {}
+    for errors in found:
+        for point, rmse in errors.items():
+            sums[point] = sums.get(point, 0.0) + rmse
+    out = [(*point, total / folds) for point, total in sums.items()]
+    return spark.createDataFrame(_best_flag(sorted(out), 4), "num_trees int, max_depth int, min_split int, min_leaf int, "
+                                                             "mean_rmse double, best boolean")
 
 
 def compare_models(spark: SparkSession, root: str, seed: int = 42, parallelism: int = MD.PARALLELISM) -> DataFrame:
     rows, train, val = _frames(spark, root, seed)
-    train, val = MD.right_size(cut_lineage(train)), MD.right_size(cut_lineage(val))
+    train = cut_lineage(MD.training_rows(train, MD.SEARCH_PARTITIONS))
     specs = [(m, w, s) for m in ("linear", "forest", "boosted") for w in (True, False) for s in (True, False)]
     registry = registry_dir(spark, root)
     inputs = _split_inputs(write_splits(rows, os.path.join(registry, "splits", uuid.uuid4().hex)),
@@ -222,10 +181,11 @@ def compare_models(spark: SparkSession, root: str, seed: int = 42, parallelism:
         if scaled:
             stats = train.agg(*[F.avg(f).alias("m_" + f) for f in feats],
                               *[F.stddev_pop(f).alias("s_" + f) for f in feats])
-            z = lambda df: df.crossJoin(F.broadcast(stats)).select(
-                "id", "price", *[((F.col(f) - F.col("m_" + f)) / F.when(F.col("s_" + f) == 0, 1.0)
-                                  .otherwise(F.col("s_" + f))).alias(f) for f in feats])
-            tr, va = z(train), z(val)
+            def standardised(df):
+                return df.crossJoin(F.broadcast(stats)).select("id", "price", *[
+                    ((F.col(f) - F.col("m_" + f)) / F.when(F.col("s_" + f) == 0, 1.0).otherwise(F.col("s_" + f))).alias(f)
+                    for f in feats])
+            tr, va = standardised(train), standardised(val)
         if model == "linear":
             fitted = MD.linear(feats).fit(tr)
         elif model == "forest":

@@ -10,6 +10,7 @@ from rentlens.plans import common as C
 from rentlens.session import work_dir
 from rentlens.sources import sinks
 from rentlens.sources.tables import read_table
+from rentlens.plans.listings import FEATURE_TABLE_SQL as _FEATURE_TABLE_SQL
 
 
 def districts(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +88,6 @@ poly AS (SELECT id, boundary_id, poly FROM inside GROUP BY ALL
 SELECT id, min(boundary_id) AS boundary_id FROM poly GROUP BY id
 """
 
-from rentlens.plans.listings import FEATURE_TABLE_SQL as _FEATURE_TABLE_SQL  # noqa: E402
-
 REGION_STATS_SQL = f"""
 SELECT r.boundary_id, avg(f.price) AS avg_price, avg(f.walk_score) AS mean_walk_score, count(*) AS property_count
 FROM ({_FEATURE_TABLE_SQL}) f JOIN ({LISTING_REGIONS_SQL}) r USING (id)

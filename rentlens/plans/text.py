@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentlens.operators import listings as L
 from rentlens.operators import text as T
 from rentlens.plans import common as C
+from rentlens.plans.listings import COMPLETE_SNAPSHOT_SQL, LISTING_TEXT_SQL
 
 
 def filter_corpus(spark: SparkSession, root: str, category: str = "Expensive",
@@ -34,8 +35,6 @@ def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect), used by the tests on small tables.
-from rentlens.plans.listings import COMPLETE_SNAPSHOT_SQL, LISTING_TEXT_SQL  # noqa: E402
-
 FILTER_CORPUS_SQL = f"""
 SELECT id, array_to_string(list_filter(regexp_split_to_array(text, '\\s+'),
          lambda t: t <> '' AND lower(t) NOT IN ('bedroom', 'garden')), ' ') AS text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,23 +32,6 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.load(table_path(root, name) if fmt == "parquet" else os.path.join(root, name))
 
 
-def read_listings(spark: SparkSession, path: str, fields: list[str] | None = None,
-                  require_rows: bool = False, fmt: str = "parquet") -> DataFrame:
-    """Scan the listing store with a projection of (dotted) fields.
-
-    ``fields`` like ``["id", "location.latitude"]`` become top-level columns named by
-    their last segment; nested-schema pruning keeps the scan to those leaves. With
-    ``require_rows`` an empty store raises instead of feeding empty frames onward.
-    """
-    use_utc(spark)
-    df = spark.read.format(fmt).schema(schemas.LISTING_DOCS).load(path)
-    if fields:
-        df = df.select(*[F.col(f).alias(f.split(".")[-1]) for f in fields])
-    if require_rows and df.isEmpty():
-        raise ValueError(f"listing store at {path} holds no rows")
-    return df
-
-
 def read_recent(df: DataFrame, ts_col: str, as_of, hours: float = 12, epoch: bool = False) -> DataFrame:
     """Rows whose timestamp lies in ``(as_of - hours, as_of]``.
 
@@ -69,16 +53,15 @@ def read_csv_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_outcodes(spark: SparkSession, path: str) -> DataFrame:
-    """Outcode lookup CSV: skip the header, keep the second and third columns."""
-    from pyspark.sql.types import StringType, StructField, StructType
-    schema = StructType([StructField(n, StringType(), True) for n in ("_c0", "outcode", "location_code")])
+    """``outcode`` and ``location_code`` from a CSV with a header and a row number first."""
+    schema = "row string, outcode string, location_code string"
     return spark.read.schema(schema).option("header", True).csv(path).select("outcode", "location_code")
 
 
-def read_images(spark: SparkSession, path: str, pattern: str = "*.jpeg*") -> DataFrame:
-    """Image files under ``path`` whose name matches ``pattern``, as binary rows."""
+def read_images(spark: SparkSession, path: str, pattern: str = "*.{jpeg,png}*") -> DataFrame:
+    """``path`` and ``content`` of the picture files under ``path`` whose name matches ``pattern``."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", True).load(path))
+            .option("recursiveFileLookup", True).load(path).select("path", "content"))
 
 
 def read_boundaries(spark: SparkSession, path: str, id_field: str = "id") -> DataFrame:
@@ -102,6 +85,6 @@ def read_boundaries(spark: SparkSession, path: str, id_field: str = "id") -> Dat
         F.get_json_object("geojson", "$.properties.name").alias("name"), "geojson")
 
 
-def read_many(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
-    """Concatenate tables of one schema (per-region extracts), keeping repeated rows."""
-    return spark.read.format(fmt).load(paths)
+def read_many(spark: SparkSession, roots: list[str], name: str) -> DataFrame:
+    """Table ``name`` of several folders (one per region, say) as one, keeping repeated rows."""
+    return reduce(DataFrame.unionByName, [read_table(spark, root, name) for root in roots])

@@ -27,7 +27,8 @@ def _haversine(a, b, c, d):
 @pytest.mark.parametrize("lat0,lon0,spread", [(51.5, -0.1, 0.5), (78.0, 179.5, 2.0), (-33.9, -179.8, 1.0)])
 def test_knn_matches_brute_force(spark, lat0, lon0, spread):
     rng = random.Random(7)
-    wrap = lambda x: ((x + 180) % 360) - 180
+    def wrap(x):
+        return (x + 180) % 360 - 180
     pts = [(i, lat0 + rng.uniform(-spread, spread), wrap(lon0 + rng.uniform(-spread, spread))) for i in range(40)]
     pts.append((99, pts[0][1], pts[0][2]))  # a repeated coordinate
     pois = [(j, "r" + str(j % 2), ["a", "b", None][j % 3], lat0 + rng.uniform(-spread, spread),
