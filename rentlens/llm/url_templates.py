@@ -7,9 +7,11 @@ A resulting template is blocked when most labelled addresses under it are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm.common import checkpointed
+
 #: Segments of a path that are told apart; the rest of a longer path counts as one more.
 DEPTH = 6
 #: Labelled addresses that the overall share of blocked ones weighs in a template.
@@ -66,27 +68,29 @@ def merged_templates(shapes: DataFrame) -> DataFrame:
 
     From the root down, a branch joins its siblings' wildcard when the rest of its
     paths is mostly the same as theirs, and its smoothed share of blocked addresses
-    lies within ``TOLERANCE`` standard errors of theirs.
+    lies within ``TOLERANCE`` standard errors of theirs. Branches are compared by their
+    sums, so the paths of a large host never come together in one task.
     """
     overall = shapes.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("prior"))
-    # A host's distinct shapes stay in one place through all levels.
-    tree = shapes.join(F.broadcast(overall)).repartition("host").select(
-        "*", F.split(F.substring("shape", 2, 1 << 30), "/").alias("segments"), F.lit("").alias("head"))
-
-    def share(window: Window) -> Column:
-        return (F.sum("blocked").over(window) + PRIOR_WEIGHT * F.col("prior")) / (
-            F.sum("labelled").over(window) + PRIOR_WEIGHT)
+    tree = checkpointed(shapes.join(F.broadcast(overall)).select(
+        "*", F.split(F.substring("shape", 2, 1 << 30), "/").alias("segments"), F.lit("").alias("head")))
+    sums = [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), F.first("prior").alias("prior")]
+    share = (F.col("blocked") + PRIOR_WEIGHT * F.col("prior")) / (F.col("labelled") + PRIOR_WEIGHT)
 
     for level in range(1, DEPTH + 2):
-        branch = Window.partitionBy("host", "head", "own")
-        alike = Window.partitionBy("host", "head", "usual")
         rest = F.array_join(F.slice("segments", level + 1, DEPTH + 2), "/")
-        error = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.sum("labelled").over(branch) + PRIOR_WEIGHT))
-        tree = (tree.withColumn("own", F.coalesce(F.get("segments", F.lit(level - 1)), F.lit("")))
-                .withColumn("usual", F.max(F.struct("n", rest.alias("rest"))).over(branch)["rest"])
-                .withColumn("merged", (F.min("own").over(alike) != F.max("own").over(alike))
-                            & (F.abs(share(branch) - share(alike)) <= TOLERANCE * error))
-                .withColumn("head", F.when(F.col("own") == "", F.col("head")).otherwise(F.concat(
-                    "head", F.lit("/"), F.when(F.col("merged"), ANY).otherwise(F.col("own"))))))
-    return tree.select("host", "shape", F.col("head").alias("template"), F.when(
-        share(Window.partitionBy("host", "head")) >= PURITY, "block").otherwise("allow").alias("decided"))
+        tree = tree.withColumn("own", F.coalesce(F.get("segments", F.lit(level - 1)), F.lit("")))
+        branches = checkpointed(tree.groupBy("host", "head", "own").agg(
+            *sums, F.max(F.struct("n", rest.alias("rest")))["rest"].alias("usual")))
+        alike = branches.groupBy("host", "head", "usual").agg(
+            *sums, (F.min("own") != F.max("own")).alias("several")).select(
+            "host", "head", "usual", "several", share.alias("shared"))
+        error = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.col("labelled") + PRIOR_WEIGHT))
+        merged = branches.join(alike, ["host", "head", "usual"]).select(
+            "host", "head", "own", (F.col("several") & (F.abs(share - F.col("shared")) <= TOLERANCE * error)).alias("merged"))
+        tree = checkpointed(tree.join(merged, ["host", "head", "own"]).withColumn(
+            "head", F.when(F.col("own") == "", F.col("head")).otherwise(F.concat(
+                "head", F.lit("/"), F.when(F.col("merged"), ANY).otherwise(F.col("own"))))).drop("own", "merged"))
+    decided = tree.groupBy("host", "head").agg(*sums).select(
+        "host", "head", F.when(share >= PURITY, "block").otherwise("allow").alias("decided"))
+    return tree.join(decided, ["host", "head"]).select("host", "shape", F.col("head").alias("template"), "decided")
