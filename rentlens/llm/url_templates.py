@@ -2,7 +2,8 @@
 
 Per host, paths form a tree of segments. Segments that vary (they hold digits) become
 wildcards, and branches of one node that look alike are merged into a wildcard too.
-A resulting template is blocked when most labelled addresses under it are.
+Paths whose own labelled addresses are mostly blocked form a tree apart from all others,
+so a path without such labels is never blocked for what lies beside it.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from rentlens.llm.common import checkpointed
 DEPTH = 6
 #: Labelled addresses that the overall share of blocked ones weighs in a template.
 PRIOR_WEIGHT = 5.0
-#: Smoothed share of blocked addresses from which a template is blocked.
+#: Share of blocked addresses among the labelled ones from which a path or template is mostly blocked.
 PURITY = 0.8
-#: Standard errors by which the blocked shares of branches may differ and still look alike.
-TOLERANCE = 2.0
 ANY = "*"
+#: Starts the templates of mostly blocked paths.
+BLOCKED = "!"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -67,30 +68,28 @@ def merged_templates(shapes: DataFrame) -> DataFrame:
     """``host``, ``shape``, its ``template`` and what that ``decided``.
 
     From the root down, a branch joins its siblings' wildcard when the rest of its
-    paths is mostly the same as theirs, and its smoothed share of blocked addresses
-    lies within ``TOLERANCE`` standard errors of theirs. Branches are compared by their
-    sums, so the paths of a large host never come together in one task.
+    paths is mostly the same as theirs. Shapes whose own labelled addresses are mostly
+    blocked are merged among themselves only, under templates that start with
+    ``BLOCKED``; no other template blocks. Branches are compared by their sums, so the
+    paths of a large host never come together in one task.
     """
     overall = shapes.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("prior"))
+    bad = (F.col("labelled") > 0) & (F.col("blocked") >= PURITY * F.col("labelled"))
     tree = checkpointed(shapes.join(F.broadcast(overall)).select(
-        "*", F.split(F.substring("shape", 2, 1 << 30), "/").alias("segments"), F.lit("").alias("head")))
-    sums = [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), F.first("prior").alias("prior")]
-    share = (F.col("blocked") + PRIOR_WEIGHT * F.col("prior")) / (F.col("labelled") + PRIOR_WEIGHT)
+        "*", F.split(F.substring("shape", 2, 1 << 30), "/").alias("segments"),
+        F.when(bad, BLOCKED).otherwise("").alias("head")))
 
     for level in range(1, DEPTH + 2):
         rest = F.array_join(F.slice("segments", level + 1, DEPTH + 2), "/")
         tree = tree.withColumn("own", F.coalesce(F.get("segments", F.lit(level - 1)), F.lit("")))
         branches = checkpointed(tree.groupBy("host", "head", "own").agg(
-            *sums, F.max(F.struct("n", rest.alias("rest")))["rest"].alias("usual")))
-        alike = branches.groupBy("host", "head", "usual").agg(
-            *sums, (F.min("own") != F.max("own")).alias("several")).select(
-            "host", "head", "usual", "several", share.alias("shared"))
-        error = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.col("labelled") + PRIOR_WEIGHT))
-        merged = branches.join(alike, ["host", "head", "usual"]).select(
-            "host", "head", "own", (F.col("several") & (F.abs(share - F.col("shared")) <= TOLERANCE * error)).alias("merged"))
+            F.max(F.struct("n", rest.alias("rest")))["rest"].alias("usual")))
+        alike = branches.groupBy("host", "head", "usual").agg((F.count_if(F.col("own") != "") > 1).alias("merged"))
+        merged = branches.join(alike, ["host", "head", "usual"]).select("host", "head", "own", "merged")
         tree = checkpointed(tree.join(merged, ["host", "head", "own"]).withColumn(
             "head", F.when(F.col("own") == "", F.col("head")).otherwise(F.concat(
                 "head", F.lit("/"), F.when(F.col("merged"), ANY).otherwise(F.col("own"))))).drop("own", "merged"))
-    decided = tree.groupBy("host", "head").agg(*sums).select(
-        "host", "head", F.when(share >= PURITY, "block").otherwise("allow").alias("decided"))
+    share = (F.sum("blocked") + PRIOR_WEIGHT * F.first("prior")) / (F.sum("labelled") + PRIOR_WEIGHT)
+    decided = tree.groupBy("host", "head").agg(F.when(
+        F.col("head").startswith(BLOCKED) & (share >= PURITY), "block").otherwise("allow").alias("decided"))
     return tree.join(decided, ["host", "head"]).select("host", "shape", F.col("head").alias("template"), "decided")
