@@ -15,9 +15,9 @@ from rentlens.llm.common import checkpointed
 
 #: Segments of a path that are told apart; the rest of a longer path counts as one more.
 DEPTH = 6
-#: Labelled addresses that the overall share of blocked ones weighs in a template.
-PRIOR_WEIGHT = 5.0
-#: Share of blocked addresses among the labelled ones from which a path or template is mostly blocked.
+#: Labelled addresses of its own that a template needs before it blocks others.
+ENOUGH = 10
+#: Share of blocked addresses among the labelled ones from which a path is mostly blocked.
 PURITY = 0.8
 ANY = "*"
 #: Starts the templates of mostly blocked paths.
@@ -70,12 +70,12 @@ def merged_templates(shapes: DataFrame) -> DataFrame:
     From the root down, a branch joins its siblings' wildcard when the rest of its
     paths is mostly the same as theirs. Shapes whose own labelled addresses are mostly
     blocked are merged among themselves only, under templates that start with
-    ``BLOCKED``; no other template blocks. Branches are compared by their sums, so the
-    paths of a large host never come together in one task.
+    ``BLOCKED``. Such a template blocks once it has ``ENOUGH`` labelled addresses, and no
+    other does. Branches are compared by their sums, so the paths of a large host never
+    come together in one task.
     """
-    overall = shapes.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("prior"))
     bad = (F.col("labelled") > 0) & (F.col("blocked") >= PURITY * F.col("labelled"))
-    tree = checkpointed(shapes.join(F.broadcast(overall)).select(
+    tree = checkpointed(shapes.select(
         "*", F.split(F.substring("shape", 2, 1 << 30), "/").alias("segments"),
         F.when(bad, BLOCKED).otherwise("").alias("head")))
 
@@ -89,7 +89,6 @@ def merged_templates(shapes: DataFrame) -> DataFrame:
         tree = checkpointed(tree.join(merged, ["host", "head", "own"]).withColumn(
             "head", F.when(F.col("own") == "", F.col("head")).otherwise(F.concat(
                 "head", F.lit("/"), F.when(F.col("merged"), ANY).otherwise(F.col("own"))))).drop("own", "merged"))
-    share = (F.sum("blocked") + PRIOR_WEIGHT * F.first("prior")) / (F.sum("labelled") + PRIOR_WEIGHT)
     decided = tree.groupBy("host", "head").agg(F.when(
-        F.col("head").startswith(BLOCKED) & (share >= PURITY), "block").otherwise("allow").alias("decided"))
+        F.col("head").startswith(BLOCKED) & (F.sum("labelled") >= ENOUGH), "block").otherwise("allow").alias("decided"))
     return tree.join(decided, ["host", "head"]).select("host", "shape", F.col("head").alias("template"), "decided")

@@ -255,6 +255,12 @@ def test_clean_branches_are_not_blocked_for_their_siblings(spark):
     assert {r["shape"] for r in found.collect() if r["decided"] == "block"} == {"/de/*"}
 
 
+def test_templates_are_not_blocked_for_other_hosts(spark):
+    shapes = [("large", "/x/*", 5000, 5000, 5000), ("new", "/a/*", 9, 0, 0), ("small", "/b/*", 9, 1, 1)]
+    found = url_templates.merged_templates(spark.createDataFrame(shapes, "host string, shape string, n long, labelled long, blocked long"))
+    assert {r["host"]: r["decided"] for r in found.collect()} == {"large": "block", "new": "allow", "small": "allow"}
+
+
 def test_personal_data_by_plain_patterns(spark, empty):
     # Made up: none of these belong to anyone.
     texts = [None, "a@b.cc_x@y.zz, é a@b..c 1.2.3.4.5.6.7.8 999.1.1.1 0001.2.3.4", "4111 1111-1111 1111 4111111111111112 " + "1" * 40,
