@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.common import checkpointed
 
-#: Segments of a path that are told apart; the rest of a longer path counts as one more.
-DEPTH = 6
 #: Labelled addresses of its own that a template needs before it blocks others.
 ENOUGH = 10
 #: Share of blocked addresses among the labelled ones from which a path is mostly blocked.
@@ -54,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     rows = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).select(
         "*", matching_rule(F.col("host"), F.col("path"), rules, 1).alias("rule"),
         matching_rule(F.col("host"), F.col("path"), rules, 0).alias("action"))
-    segments = F.transform(F.filter(F.split("path", "/", DEPTH + 2), lambda s: s != ""),
+    segments = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""),
                            lambda s: F.when(s.rlike("[0-9]"), ANY).otherwise(s))
     rows = rows.withColumn("shape", F.concat(F.lit("/"), F.array_join(segments, "/")))
     templates = merged_templates(rows.groupBy("host", "shape").agg(
@@ -72,23 +70,26 @@ def merged_templates(shapes: DataFrame) -> DataFrame:
     blocked are merged among themselves only, under templates that start with
     ``BLOCKED``. Such a template blocks once it has ``ENOUGH`` labelled addresses, and no
     other does. Branches are compared by their sums, so the paths of a large host never
-    come together in one task.
+    come together in one task. This goes on until no two paths under one node have
+    segments left; a path that is alone there keeps the rest as it is.
     """
     bad = (F.col("labelled") > 0) & (F.col("blocked") >= PURITY * F.col("labelled"))
     tree = checkpointed(shapes.select(
-        "*", F.split(F.substring("shape", 2, 1 << 30), "/").alias("segments"),
+        "*", F.array_remove(F.split(F.substring("shape", 2, 1 << 30), "/"), "").alias("segments"),
         F.when(bad, BLOCKED).otherwise("").alias("head")))
 
-    for level in range(1, DEPTH + 2):
-        rest = F.array_join(F.slice("segments", level + 1, DEPTH + 2), "/")
-        tree = tree.withColumn("own", F.coalesce(F.get("segments", F.lit(level - 1)), F.lit("")))
+    while not tree.filter(F.size("segments") > 0).groupBy("host", "head").count().filter("count > 1").isEmpty():
+        rest = F.array_join(F.slice("segments", 2, 1 << 30), "/")
+        tree = tree.withColumn("own", F.coalesce(F.get("segments", F.lit(0)), F.lit("")))
         branches = checkpointed(tree.groupBy("host", "head", "own").agg(
             F.max(F.struct("n", rest.alias("rest")))["rest"].alias("usual")))
         alike = branches.groupBy("host", "head", "usual").agg((F.count_if(F.col("own") != "") > 1).alias("merged"))
         merged = branches.join(alike, ["host", "head", "usual"]).select("host", "head", "own", "merged")
         tree = checkpointed(tree.join(merged, ["host", "head", "own"]).withColumn(
             "head", F.when(F.col("own") == "", F.col("head")).otherwise(F.concat(
-                "head", F.lit("/"), F.when(F.col("merged"), ANY).otherwise(F.col("own"))))).drop("own", "merged"))
+                "head", F.lit("/"), F.when(F.col("merged"), ANY).otherwise(F.col("own"))))).withColumn(
+            "segments", F.slice("segments", 2, 1 << 30)).drop("own", "merged"))
+    tree = tree.withColumn("head", F.concat_ws("/", "head", "segments"))
     decided = tree.groupBy("host", "head").agg(F.when(
         F.col("head").startswith(BLOCKED) & (F.sum("labelled") >= ENOUGH), "block").otherwise("allow").alias("decided"))
     return tree.join(decided, ["host", "head"]).select("host", "shape", F.col("head").alias("template"), "decided")

@@ -261,6 +261,17 @@ def test_templates_are_not_blocked_for_other_hosts(spark):
     assert {r["host"]: r["decided"] for r in found.collect()} == {"large": "block", "new": "allow", "small": "allow"}
 
 
+def test_deep_paths_have_templates_of_their_own(spark):
+    deep = "/a/b/c/d/e/f/g/h"
+    shapes = [("h", f"{deep}/bad/x", 40, 20, 20), ("h", f"{deep}/good/x/y", 40, 20, 0), ("h", f"{deep}/new/z/y/x", 40, 0, 0), ("h", "/", 1, 0, 0)]
+    found = url_templates.merged_templates(spark.createDataFrame(shapes, "host string, shape string, n long, labelled long, blocked long"))
+    assert {(r["template"], r["decided"]) for r in found.collect()} == {
+        (f"!{deep}/bad/x", "block"), (f"{deep}/good/x/y", "allow"), (f"{deep}/new/z/y/x", "allow"), ("", "allow")}
+    urls = [(k, f"http://h{deep}/{k}/{rest}") for k in range(2) for rest in ("left/a/b", "right/c")]
+    found = url_templates.judge_urls(spark.createDataFrame(urls, "page_id int, url string"), [("block", "x", "/")])
+    assert {r["template"] for r in found.collect()} == {f"{deep}/*/left/a/b", f"{deep}/*/right/c"}
+
+
 def test_personal_data_by_plain_patterns(spark, empty):
     # Made up: none of these belong to anyone.
     texts = [None, "a@b.cc_x@y.zz, é a@b..c 1.2.3.4.5.6.7.8 999.1.1.1 0001.2.3.4", "4111 1111-1111 1111 4111111111111112 " + "1" * 40,
