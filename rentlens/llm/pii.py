@@ -1,10 +1,10 @@
 """Finding personal data, and the words that would still reveal it once it is removed.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form. A word
-near such an entity discloses it when, over the whole corpus, the word's presence tells
+in the same text as such an entity discloses it when, over the whole corpus, the word's presence tells
 most of what there is to know about the entity's. Disclosure is the pointwise mutual
 information of word and entity as a share of the entity's own information; words from
-``DISCLOSURE`` on are marked for removal as well.
+``DISCLOSURE`` on are marked for removal as well, wherever they stand in the text.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.common import checkpointed, text_or_empty
+from rentlens.llm.exact_dedup import content_hash
 
 #: Patterns with the same matches as the plain ones beside them, but read in linear time.
 PATTERNS = {
@@ -24,16 +25,15 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Characters on either side of an entity in which words may disclose it.
-NEAR = 80
-WORD = r"(?<=[^\p{L}\p{N}])\p{L}{3,}(?=[^\p{L}\p{N}])"
-#: Different surroundings in which word and entity must meet.
+#: A whole word, with ``%s`` for its letters, or an e-mail address, whose parts are no words.
+WORD = PATTERNS["email"].replace("%", "%%") + r"|(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])"
+#: Different texts in which word and entity must meet.
 SUPPORT = 3
 DISCLOSURE = 0.8
 SPAN = "struct<start: int, rank: int, kind: string, end: int, value: string>"
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """Matches of ``pattern`` in ``text``: an array of ``start``, ``end`` (code points) and ``value``."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("gap"))
@@ -46,7 +46,7 @@ def located(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.when(
             pair["value"].isNull(), found["spans"]).otherwise(F.array_append(found["spans"], match)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(
+    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(
         pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda f: f["spans"])).otherwise(empty)
 
 
@@ -81,43 +81,64 @@ def entities(text: Column) -> Column:
     return F.sort_array(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(PATTERNS)]))
 
 
+def words(text: Column) -> Column:
+    """The different words of three letters or more in ``text``, as they are written."""
+    found = F.regexp_extract_all(text, F.lit(WORD % r"\p{L}{3,}+"), F.lit(0))
+    return F.array_distinct(F.filter(found, lambda w: ~w.contains("@")))
+
+
+def occurrences(text: Column, terms: Column) -> Column:
+    """Where words of ``text`` stand whose lower case is in ``terms``: an array of ``SPAN``."""
+    written = F.array_join(F.filter(words(text), lambda w: F.array_contains(terms, F.lower(w))), "|")
+    before, after = (F.lit(part) for part in (WORD % "\0").split("\0"))
+    matches = F.filter(located(text, F.concat(before, written, after)), lambda m: ~m["value"].contains("@"))
+    return F.transform(matches, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), F.lit("term").alias("kind"), m["end"].alias("end"),
+        F.lower(m["value"]).alias("value")))
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``entities`` and ``terms`` (words that disclose an entity near them) of every document.
+    """``id``, ``entities`` and ``terms`` (words that disclose one of them) of every document.
 
     Both are arrays of ``SPAN`` in order of start. A null text counts as empty. Every
     row of ``docs`` gives a row, ids that repeat or are null included.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-
-    def near(span: Column, text: Column) -> Column:
-        left = F.greatest(F.lit(0), span["start"] - NEAR)
-        return F.struct(span["value"].alias("entity"), left.alias("at"),
-                        F.substring(text, left + 1, span["start"] - left).alias("left"), span["end"].alias("end"),
-                        F.substring(text, span["end"] + 1, F.lit(NEAR)).alias("right"))
-
     found = checkpointed(rows.select("id", "text", entities(F.col("text")).alias("entities")).select(
         F.monotonically_increasing_id().alias("row"), "id", "entities",
-        F.transform("entities", lambda s: near(s, F.col("text"))).alias("near")))
-    sides = found.select("row", F.inline("near")).withColumn("around", F.xxhash64("left", "right"))
-    words = sides.select("row", "entity", "around", F.explode(F.concat(
-        F.transform(located(F.col("left"), WORD), lambda w: F.struct(
-            (F.col("at") + w["start"]).alias("start"), (F.col("at") + w["end"]).alias("end"), F.lower(w["value"]).alias("term"))),
-        F.transform(located(F.col("right"), WORD), lambda w: F.struct(
-            (F.col("end") + w["start"]).alias("start"), (F.col("end") + w["end"]).alias("end"), F.lower(w["value"]).alias("term"))),
-    )).alias("w")).select("row", "entity", "around", "w.*")
-    together = words.groupBy("entity", "term").agg(F.countDistinct("around").alias("both")).filter(F.col("both") >= SUPPORT)
-    alone = sides.groupBy("entity").agg(F.countDistinct("around").alias("n_entity"))
-    spread = (rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-              .filter(F.length("term") >= 3).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+        F.array_distinct(F.transform("entities", lambda s: s["value"])).alias("values"),
+        F.when(F.size("entities") > 0, F.col("text")).alias("text")))
+    disclosing = disclosing_words(rows, found.filter(F.size("values") > 0).select("text", "values"))
+    terms = (found.select("row", F.explode("values").alias("entity")).join(disclosing, "entity")
+             .groupBy("row").agg(F.collect_set("term").alias("terms")))
+    return found.join(terms, "row", "left").select("id", "entities", F.when(
+        F.col("terms").isNotNull(), occurrences(F.col("text"), F.col("terms"))).otherwise(
+        F.array().cast(f"array<{SPAN}>")).alias("terms"))
+
+
+def disclosing_words(rows: DataFrame, holding: DataFrame) -> DataFrame:
+    """``entity`` and ``term`` of every word (in lower case) that discloses an entity.
+
+    ``rows`` has every ``text``, and ``holding`` those with entities and their ``values``.
+    Even a word in all texts of an entity discloses it only if it is rare enough
+    elsewhere, so pairs with commoner words are never made.
+    """
+    def terms(text: str) -> Column:
+        return F.explode(F.array_distinct(F.transform(words(F.col(text)), F.lower))).alias("term")
+
+    texts = holding.select(content_hash(F.col("text")).alias("key"), "text", "values").distinct()
     size = rows.agg(F.count(F.lit(1)).alias("n"))
-    shared = F.log2(F.col("both") * F.col("n") / (F.greatest("n_term", "both") * F.greatest("n_entity", "both")))
-    disclosing = (together.join(alone, "entity").join(spread, "term").join(F.broadcast(size))
-                  .filter(shared >= DISCLOSURE * F.log2(F.col("n") / F.col("n_entity"))).select("entity", "term"))
-    terms = words.join(disclosing, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(F.struct(
-        "start", F.lit(len(PATTERNS)).alias("rank"), F.lit("term").alias("kind"), "end",
-        F.col("term").alias("value")))).alias("terms"))
-    return found.select("row", "id", "entities").join(terms, "row", "left").select(
-        "id", "entities", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms"))
+    spread = rows.select(terms("text")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).filter(F.col("n_term") >= SUPPORT)
+    holders = texts.select("key", F.explode("values").alias("entity"))
+    known = (holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).join(F.broadcast(size))
+             .filter((F.col("n_entity") >= SUPPORT) & (F.col("n_entity") < F.col("n"))))
+    holders = checkpointed(holders.join(known, "entity"))
+    beside = texts.join(holders, "key", "left_semi").select("key", terms("text")).join(spread, "term")
+    needed = DISCLOSURE * F.log2(F.col("n") / F.col("n_entity"))
+    together = (holders.join(beside, "key").filter(F.log2(F.col("n") / F.col("n_term")) >= needed)
+                .groupBy("entity", "term", "n", "n_entity", "n_term").agg(F.count(F.lit(1)).alias("both")))
+    shared = F.log2(F.col("both") * F.col("n") / (F.col("n_term") * F.col("n_entity")))
+    return together.filter((F.col("both") >= SUPPORT) & (shared >= needed)).select("entity", "term")
 
 
 def generalised(text: Column, spans: Column) -> Column:

@@ -304,3 +304,15 @@ def test_words_that_disclose_an_entity(spark):
     spans = spark.createDataFrame([(0, found[0]["entities"] + found[0]["terms"])], f"doc_id int, spans array<{pii.SPAN}>")
     safe = text.join(spans, "doc_id").select(pii.generalised(F.col("text"), F.sort_array("spans"))).first()[0]
     assert safe == "alpha wrote that [term] uses [email] for alpha mail"
+
+
+def test_disclosing_words_are_marked_far_from_the_entity(spark):
+    # Made up: a nickname in headings far above one address.
+    far = "nothing else is said here " * 20
+    known = [(k, f"Zorro\n{far} {k} z@ex.com, ZORRO") for k in range(4)]
+    others = [(100 + k, f"{far} {k} com") for k in range(60)]
+    found = rows(pii.personal_data(spark.createDataFrame(known + others, "doc_id int, text string")))
+    for k, text in known:
+        assert [(s["start"], s["end"], s["value"]) for s in found[k]["terms"]] == [
+            (0, 5, "zorro"), (len(text) - 5, len(text), "zorro")]
+    assert not any(found[k]["terms"] for k, _ in others)
