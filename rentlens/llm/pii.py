@@ -120,6 +120,7 @@ def disclosing_words(rows: DataFrame, holding: DataFrame) -> DataFrame:
     """``entity`` and ``term`` of every word (in lower case) that discloses an entity.
 
     ``rows`` has every ``text``, and ``holding`` those with entities and their ``values``.
+    All counts are of different texts, so copies neither hide a word nor expose one.
     Even a word in all texts of an entity discloses it only if it is rare enough
     elsewhere, so pairs with commoner words are never made.
     """
@@ -127,8 +128,9 @@ def disclosing_words(rows: DataFrame, holding: DataFrame) -> DataFrame:
         return F.explode(F.array_distinct(F.transform(words(F.col(text)), F.lower))).alias("term")
 
     texts = holding.select(content_hash(F.col("text")).alias("key"), "text", "values").distinct()
-    size = rows.agg(F.count(F.lit(1)).alias("n"))
-    spread = rows.select(terms("text")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).filter(F.col("n_term") >= SUPPORT)
+    size = rows.agg(F.count_distinct(content_hash(F.col("text"))).alias("n"))
+    spread = (rows.select("text").distinct().select(terms("text")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+              .filter(F.col("n_term") >= SUPPORT))
     holders = texts.select("key", F.explode("values").alias("entity"))
     known = (holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).join(F.broadcast(size))
              .filter((F.col("n_entity") >= SUPPORT) & (F.col("n_entity") < F.col("n"))))

@@ -316,3 +316,11 @@ def test_disclosing_words_are_marked_far_from_the_entity(spark):
         assert [(s["start"], s["end"], s["value"]) for s in found[k]["terms"]] == [
             (0, 5, "zorro"), (len(text) - 5, len(text), "zorro")]
     assert not any(found[k]["terms"] for k, _ in others)
+
+
+def test_copies_do_not_hide_disclosing_words(spark):
+    # Made up: a nickname beside one address, in texts that are copied often.
+    known = [(k, f"zorro uses z@ex.com {k % 3}") for k in range(90)]
+    others = [(100 + k, f"someone uses nothing {k}") for k in range(200)]
+    found = rows(pii.personal_data(spark.createDataFrame(known + others, "doc_id int, text string")))
+    assert all([s["value"] for s in found[k]["terms"]] == ["zorro"] for k, _ in known)
