@@ -154,13 +154,20 @@ def label_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language; those without any letter go."""
+    """The rows of ``docs`` whose text has a language; those without any letter go.
+
+    A model that has learned no language can't tell any, so all texts with letters stay.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def identified(text: str | None) -> bool:
+        if not shared.value.languages:
+            return len(letter_features(text or "")[0]) > 0
+        return shared.value.label(text)["language"] != "und"
+
     def keep(batches):
         for batch in batches:
-            yield batch.filter(pa.array([
-                shared.value.label(t)["language"] != "und" for t in batch[text_col].to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([identified(t) for t in batch[text_col].to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

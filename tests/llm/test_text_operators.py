@@ -190,6 +190,8 @@ def test_languages_of_mixed_text(spark, empty):
     assert language.label_documents(empty, model).count() == 0
     rows = spark.createDataFrame([(1, "the"), (None, "?"), (None, "und")], "doc_id long, text string")
     assert language.keep_identified(rows, model).count() == 2
+    unlabelled = language.fit(rows.withColumn("lang", F.lit(None).cast("string")))
+    assert language.keep_identified(rows, unlabelled).count() == 2
 
 
 def test_best_path_equals_trying_all():
