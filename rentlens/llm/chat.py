@@ -22,6 +22,11 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def alone(conversation: Column) -> Column:
+    """A number of its own for each row without a conversation, and null for all others."""
+    return F.when(conversation.isNull(), F.monotonically_increasing_id()).alias("alone")
+
+
 def training_examples(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                       role_col: str = "role", text_col: str = "text") -> DataFrame:
     """``id``, ``turn``, ``formatted``, ``loss_start`` and ``loss_length`` of every example.
@@ -31,11 +36,13 @@ def training_examples(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
     characters of ``formatted``. A conversation that ends in another role gives one
     more example without a loss, so that its last turns aren't lost. A turn reads
     ``<role>text</turn>`` and a line end. Null roles and texts count as empty; turns
-    with one number are ordered by role and text; turns of null conversations form one.
+    with one number are ordered by role and text. Each turn of a null conversation is a
+    conversation of its own.
     """
     turn = F.struct(F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"),
                     F.coalesce(text_col, F.lit("")).alias("text"))
-    whole = turns.groupBy(F.col(conv_col).alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = turns.select(F.col(conv_col).alias("id"), alone(F.col(conv_col)), turn.alias("turn")).groupBy("id", "alone").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"))
     marked = whole.select("id", "turns", F.transform("turns", lambda t: F.concat(
         F.lit("<"), escape(t["role"]), F.lit(">"), escape(t["text"]), F.lit(TURN_END))).alias("marked"))
     places = F.filter(F.sequence(F.lit(1), F.size("turns")), lambda i: (
@@ -53,9 +60,10 @@ def read_examples(examples: DataFrame) -> DataFrame:
     """Conversations read back from their examples.
 
     ``id``, ``turns`` (role and text), ``trained`` (all text under the loss, in order)
-    and ``formatted_chars`` of all examples together.
+    and ``formatted_chars`` of all examples together. Each example with a null id is a
+    conversation of its own.
     """
-    whole = examples.groupBy("id").agg(
+    whole = examples.select("*", alone(F.col("id"))).groupBy("id", "alone").agg(
         F.max_by("formatted", "turn").alias("longest"), F.sum(F.length("formatted")).alias("formatted_chars"),
         F.sort_array(F.collect_list(F.struct("turn", F.substring(
             F.col("formatted"), F.col("loss_start"), F.col("loss_length")).alias("text")))).alias("trained"))

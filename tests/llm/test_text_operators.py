@@ -235,6 +235,14 @@ def test_chat_examples_round_trip(spark):
     assert (found[1]["trained"], found[2]["trained"], found[None]["trained"]) == ("&lt;a&gt; & <b>", "", "x")
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    # Made up: turns that have lost their conversation's id.
+    turns = [(None, k, "assistant", f"reply {k}") for k in range(3)]
+    examples = chat.training_examples(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    assert {r["formatted"] for r in examples.collect()} == {f"<assistant>reply {k}</turn>\n" for k in range(3)}
+    assert {r["trained"] for r in chat.read_examples(examples).collect()} == {f"reply {k}" for k in range(3)}
+
+
 def test_url_rules_and_templates(spark):
     rules = [("block", "bad.org", "/"), ("allow", "bad.org", "/ok/")]
     urls = [None, "no host", "http://BAD.org/x?y", "http://a.bad.org/ok/1", "https://notbad.org/ok/1#f", "ftp://h", "http://bad.org"]
