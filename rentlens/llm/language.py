@@ -103,20 +103,21 @@ def best_path(scores: np.ndarray, switch: float) -> np.ndarray:
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         per_language: int = 5000) -> LanguageModel:
-    """Learn every language in ``lang_col`` from about ``per_language`` texts each.
+    """Learn every language in ``lang_col`` from about ``per_language`` different texts each.
 
-    Texts are chosen by their hash, so the choice is the same on every run. Rows
-    without a text or language are left out. The counts brought to the driver are one
+    Texts are chosen by their hash, so the choice is the same on every run, and copies
+    count once. Rows without a text or language are left out. The counts brought to the driver are one
     number per language and letter-triple bucket at most.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.select(
+        "lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0)), np.zeros((len(SCRIPTS), 0)))
     share = F.element_at(F.create_map(*[
         F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))]), F.col("lang"))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def count(batch):
         found: dict[str, np.ndarray] = {}

@@ -194,6 +194,15 @@ def test_languages_of_mixed_text(spark, empty):
     assert language.keep_identified(rows, unlabelled).count() == 2
 
 
+def test_copies_do_not_weigh_in_a_language(spark):
+    once = [("the weather is nice", "en"), ("children play outside", "en"), ("das Wetter ist schön", "de")]
+    plain, copied = (language.fit(spark.createDataFrame(r, "text string, lang string")) for r in (once, once + once[:1] * 50))
+    assert (plain.scores == copied.scores).all()
+    many = [(f"text {k}", "en") for k in range(400)]
+    sample = language.fit(spark.createDataFrame(many * 3, "text string, lang string"), per_language=200)
+    assert (sample.scores == language.fit(spark.createDataFrame(many, "text string, lang string"), per_language=200).scores).all()
+
+
 def test_best_path_equals_trying_all():
     random.seed(4)
     for _ in range(60):
