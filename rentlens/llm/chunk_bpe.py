@@ -41,9 +41,9 @@ def chunks(data: bytes) -> list[tuple[int, int]]:
         later[width:] += hashes[:-width] * np.uint32(factor)
         hashes, factor, width = later, factor * factor % (1 << 32), 2 * width
     ends = np.flatnonzero(hashes >> np.uint32(32 - CUT_BITS) == 0) + 1
-    ends = ends[ends < len(data)]
-    while len(inside := np.flatnonzero(values[np.minimum(ends, len(data) - 1)] & 0xC0 == 0x80)):
-        ends[inside] += 1  # not within a character
+    inside = np.append(values & 0xC0 == 0x80, False)  # the text's own end is within no character
+    while inside[ends].any():
+        ends += inside[ends]
     bounds = np.unique(np.concatenate([[0], ends, [len(data)]])).tolist()
     return list(zip(bounds, bounds[1:], strict=False))
 

@@ -67,6 +67,14 @@ def test_shared_chunks_are_joined_exactly(docs):
         assert (chunk_bpe.stitch(data, shared, encoder) == encoder.encode(text)).all()
 
 
+def test_cuts_end_with_texts_that_end_in_long_characters():
+    for k in range(4000):
+        data = f"{k} 語".encode() + "é😀語"[k % 3].encode()
+        found = chunk_bpe.chunks(data)
+        assert b"".join(data[a:b] for a, b in found) == data
+        assert all(data[a:b].decode() for a, b in found)
+
+
 def test_token_files_give_any_stretch():
     random.seed(1)
     documents = [np.array(random.choices([1, 255, 256, 50_000, 70_000, 1 << 31], k=k), np.uint32) for k in (0, 1, 2000, 7)]
