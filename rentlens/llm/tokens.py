@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,29 +13,54 @@ from tokenizers import Tokenizer
 CUT = re.compile(r"(?<=\S) ")
 #: A space that isn't: texts without one are split at every space, without a pattern.
 UNCUT = re.compile(r" (?<=\s )")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A space and text in which every character's class is beyond doubt and no special token begins.
+PLAIN = re.compile(f" [{LETTERS}0-9\n!\"#$%&()*+,./:;=>?@\\[\\]^_{{|}}~-]+")
+#: Matches of the tokenizer's split pattern in such text.
+WORDS = re.compile(f" ?[{LETTERS}]+| ?[0-9]+| ?[^\\s{LETTERS}0-9]+|\\s+(?!\\S)|\\s+")
 
 _LOADED: dict[str, PieceEncoder] = {}
 
 
+class Pieces(dict):
+    """Token ids of pieces of text, encoded when first asked for.
+
+    It has two halves of ``most`` pieces at most: when the new half is full it becomes
+    the old one, and pieces still in use move on.
+    """
+
+    def __init__(self, encode, most: int):
+        super().__init__()
+        self.encode, self.most, self.older = encode, most, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        ids = self[piece] = self.older.get(piece) or self.encode(piece)
+        return ids
+
+
 class PieceEncoder:
     """Encodes text as the tokenizer itself does, one distinct piece at a time.
 
     A piece runs from one cut to the next. Natural text repeats its words, so most
-    pieces come from memory. That memory has two halves of ``most_pieces`` at most:
-    when the new half is full it becomes the old one, and pieces still in use move on.
+    pieces come from memory. New ones of plain letters and signs go straight to the
+    tokenizer's model, word by word; the tokenizer splits all others itself.
     """
 
     def __init__(self, path: str, most_pieces: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most_pieces = most_pieces
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.pieces = Pieces(self._piece_ids, most_pieces)
+        self.words = Pieces(self._word_ids, most_pieces // 4)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         letters = byte_letters()
+        self.letters = {byte: letter for letter, byte in letters.items()}
         self.token_bytes = [
             added[i].encode() if i in added else bytes(letters[c] for c in name) for i, name in enumerate(names)]
         self.token_length = np.array([len(b) for b in self.token_bytes], np.int64)
@@ -54,38 +80,21 @@ class PieceEncoder:
         if not text:
             return b""
         first, *rest = CUT.split(text) if UNCUT.search(text) else text.split(" ")
-        known = self.known
-        # The first piece has no space before it; known holds the others without theirs.
-        head = b"" if not first else self._ids(first)
-        try:
-            return head + b"".join(map(known.__getitem__, rest))
-        except KeyError:
-            self._learn({piece for piece in rest if piece not in known}, rest)
-            return head + b"".join(map(self.known.__getitem__, rest))
+        # The first piece has no space before it; the memory holds the others without theirs.
+        return (self._ids(first) if first else b"") + b"".join(map(self.pieces.__getitem__, rest))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, pieces: set[str], needed: list[str]) -> None:
-        if len(self.known) + len(pieces) > self.most_pieces:
-            self.older, self.known = self.known, {}
-            pieces = set(needed)
-        order = []
-        for piece in pieces:
-            if piece in self.older:
-                self.known[piece] = self.older[piece]
-            else:
-                order.append(piece)
-        parts = [order[i:i + 200] for i in range(0, len(order), 200)]
-        texts = ["".join([" " + piece for piece in part]) for part in parts]
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, "<u4")
-            ends = np.cumsum([1 + len(piece.encode()) for piece in part])
-            cuts = np.searchsorted(np.cumsum(self.token_length[ids]), ends, "left") + 1
-            data, at = ids.tobytes(), 0
-            for piece, end in zip(part, (4 * cuts).tolist(), strict=True):
-                self.known[piece] = data[at:end]
-                at = end
+    def _piece_ids(self, piece: str) -> bytes:
+        piece = " " + piece
+        if not PLAIN.fullmatch(piece):
+            return self._ids(piece)
+        return b"".join(map(self.words.__getitem__, WORDS.findall(piece)))
+
+    def _word_ids(self, word: str) -> bytes:
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ``ids``, special tokens included; incomplete characters become U+FFFD."""
