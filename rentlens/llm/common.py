@@ -69,9 +69,9 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     return df.mapInArrow(apply, schema)
 
 
-def small_batches(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``most_bytes`` each, and one row at least."""
-    rows = max(1, int(batch.num_rows * most_bytes / max(1, batch.nbytes)))
+def small_batches(batch: pa.RecordBatch, most_bytes: int = 8 << 20, most_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``most_bytes`` and at most ``most_rows`` each, and one row at least."""
+    rows = min(most_rows, max(1, int(batch.num_rows * most_bytes / max(1, batch.nbytes))))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 

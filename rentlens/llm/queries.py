@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import (
-    chat, chunk_bpe, exact_dedup, language, pii, simhash, token_store, url_templates, warc_zip, winnowing,
+    chat, chunk_bpe, exact_dedup, hard_negatives, importance, language, merge_trees, pii, simhash, token_store,
+    url_templates, warc_zip, winnowing,
 )
 from rentlens.session import work_dir
 from rentlens.sources.tables import read_table
@@ -22,6 +23,9 @@ URL_RULES = [
     ("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"),
 ]
 
+#: How the tokenizer splits a text before it looks up ranks.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def tokenizer_file() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
@@ -114,3 +118,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("all", F.sort_array(F.concat("entities", "terms"))).select(
         F.col("id").alias("doc_id"), *counts, F.sha2(joined("entities"), 256).alias("base_sha256"),
         joined("all").alias("spans"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts."""
+    drawn = importance.draw(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def merged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document by the ranks file, and the bytes decoded from them, as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return merge_trees.encode(read_table(spark, folder, "documents"), ranks, SPLIT).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
