@@ -19,8 +19,10 @@ from rentlens.llm.common import checkpointed, ship_package
 
 #: Sides at which blocks are multiplied directly.
 LEAF = 32
-#: Anchors and candidates of one task, and those whose scores are in memory at once.
+#: Anchors and candidates of one tile at most, and those whose scores are in memory at once.
 TILE_ANCHORS, TILE_ROWS, AT_ONCE = 16_384, 65_536, 2048
+#: Candidates of a tile at least: every tile gives its own best few, so small ones give too many.
+LEAST_ROWS = 512
 LOWEST = np.iinfo(np.int64).min
 
 
@@ -146,7 +148,8 @@ def tiles(anchors: DataFrame, rows: DataFrame, most: int, window: tuple[int, int
     spark = rows.sparkSession
     ship_package(spark)
     across = max(1, math.ceil(anchors.count() / TILE_ANCHORS))
-    down = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows.count() / TILE_ROWS))
+    n, tasks = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    down = max(1, math.ceil(n / min(TILE_ROWS, max(LEAST_ROWS, n / tasks))))
 
     def dealt(side: DataFrame, key: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
         return side.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts))).withColumn(
