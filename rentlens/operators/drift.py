@@ -119,15 +119,17 @@ def drift_z_test(vc: DataFrame) -> DataFrame:
     return out.withColumn("p_value", z_pvalue_udf("z"))
 
 
-def column_drift(vc: DataFrame, columns: list[str]) -> DataFrame:
+def column_drift(vc: DataFrame, columns: list[str] | DataFrame) -> DataFrame:
     """Pick each column's test by reference size and distinct values; score and flag.
 
     n_ref <= 1000: z-test (<= 2 values, p < 0.05), chi-square (3-5, p < 0.05) or KS
     (> 5, p <= 0.05); otherwise Jensen-Shannon (<= 5 values) or Wasserstein, both
-    drifting at distance >= 0.1. Every one of ``columns`` has a row; where either side
-    has no values there is no score and no drift.
+    drifting at distance >= 0.1. Every one of ``columns`` (names, or a frame with a
+    ``column_name`` for each) has a row; where either side has no values there is no score
+    and no drift.
     """
-    names = vc.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    names = columns if isinstance(columns, DataFrame) else vc.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
     sz = names.join(sizes(vc), "column_name", "left").select("column_name", *[
         F.coalesce(c, F.lit(0)).alias(c) for c in ("n_ref", "n_cur", "n_unique")])
     test = (F.when(F.col("n_ref") <= 1000, F.when(F.col("n_unique") <= 2, "drift_z_test")
@@ -154,6 +156,38 @@ def column_drift(vc: DataFrame, columns: list[str]) -> DataFrame:
         F.coalesce(both & F.col("drift_detected"), F.lit(False)).alias("drift_detected"))
 
 
+def counted_values(rows: DataFrame, columns: list[str], keep: list[str] | tuple = ()) -> DataFrame:
+    """``keep...``, ``column_name``, ``value`` and ``n``: how often each value occurs; NaN counts as NULL."""
+    long = stack_columns(rows, columns, keep).withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    return long.groupBy(*keep, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def window_drift(windows: DataFrame, reference: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Drift of every column in each window against the whole reference.
+
+    ``windows`` has ``window_start``, ``column_name``, ``value`` and its count ``n``, with a
+    row for NULL where a window's column has no other; ``reference`` has the last three.
+    The tests are those of ``column_drift``. Each window is compared with a copy of the
+    reference counts, so pass the windows that changed only.
+    """
+    own = F.concat_ws("|", F.col("window_start").cast("string"), "column_name")
+    sizes = cut_lineage(windows.groupBy("window_start", "column_name").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n_current")).withColumn("own", own))
+    none = F.lit(0.0)
+    both = sizes.select("own", "column_name").join(reference, "column_name").select(
+        F.col("own").alias("column_name"), "value", F.col("n").cast("double").alias("ref"), none.alias("cur"))
+    both = both.unionByName(windows.select(own.alias("column_name"), "value", none.alias("ref"), F.col("n").cast("double").alias("cur")))
+    counts = cut_lineage(both.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
+        F.sum("ref").alias("ref"), F.sum("cur").alias("cur")))
+    drifts = column_drift(counts, sizes.select(F.col("own").alias("column_name"))).withColumnRenamed("column_name", "own")
+    found = cut_lineage(sizes.join(drifts, "own").select(
+        "window_start", "column_name", "n_current", F.when(F.col("score").isNotNull(), F.col("test")).alias("test"),
+        "score", "drift_detected"))
+    shares = found.groupBy("window_start").agg(
+        (F.count_if("drift_detected") >= threshold * F.count(F.lit(1))).alias("window_drift"))
+    return found.join(shares, "window_start")
+
+
 def dataset_drift(drifts: DataFrame, target: str = "target", threshold: float = 0.5) -> DataFrame:
     """Share of drifted columns, dataset flag (share >= threshold) and the target's test result."""
     return drifts.agg(

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
+from rentlens.operators import drift as D
 from rentlens.operators import walkscore as W
 from rentlens.plans.geo import poi_table
-from rentlens.session import cut_lineage, work_dir
+from rentlens.session import cut_lineage, path_exists, work_dir
 from rentlens.sources.tables import read_table, table_path
 from rentlens.streaming import jobs as J
 from rentlens.streaming.sinks import read_sink
@@ -67,6 +68,26 @@ def stream_quality_windows(spark: SparkSession, root: str, lateness: str = "400
     return rows
 
 
+def stream_drift_windows(spark: SparkSession, root: str, lateness: str = "400 days", width: str = "12 hours",
+                         out: str | None = None) -> DataFrame:
+    """Drift of newly scored rows against all reference rows, per 12-hour window and column."""
+    out = out or work_dir(spark, "stream_drift")
+    log = read_table(spark, root, "prediction_log").filter(F.col("dataset") == "reference")
+    reference = cut_lineage(D.counted_values(log, D.MONITORED))
+
+    def start():
+        stream = J.read_stream(spark, table_path(root, "prediction_log"), schemas.PREDICTION_LOG)
+        return J.stream_drift(stream.filter(F.col("dataset") == "current"), reference, os.path.join(out, "windows"),
+                              os.path.join(out, "checkpoint"), lateness, width)
+
+    _run_twice(start)
+    columns = ("window_start timestamp, column_name string, n_current bigint, test string, score double, "
+               "drift_detected boolean, window_drift boolean")
+    stored = os.path.join(out, "windows", "drift")
+    rows = spark.read.schema(columns).parquet(stored) if path_exists(spark, stored) else spark.createDataFrame([], columns)
+    return rows.select([field.split()[0] for field in columns.split(", ")])
+
+
 # Reference SQL (DuckDB dialect), used by the tests on small tables.
 STREAM_QUALITY_WINDOWS_SQL = """
 SELECT time_bucket(INTERVAL 12 HOUR, scored_at::TIMESTAMP) AS window_start, dataset, count(*) AS n_rows,

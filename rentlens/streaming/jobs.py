@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
+from rentlens.operators import drift as D
 from rentlens.operators import walkscore as W
-from rentlens.streaming.sinks import earlier_batches, own_batch, write_batch
+from rentlens.session import cut_lineage
+from rentlens.streaming.sinks import earlier_batches, own_batch, read_sink, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -105,9 +107,42 @@ def stream_quality(stream: DataFrame, sink: str, checkpoint: str, lateness: str,
             .trigger(availableNow=True).start())
 
 
+def drift_batch(sink: str, reference: DataFrame):
+    """foreachBatch: store the windows' changed value counts, then their drift anew.
+
+    Counts only grow, so the largest stored one is a value's current count, also when a
+    batch is repeated. A window's drift rows replace those stored before.
+    """
+    counts = os.path.join(sink, "counts")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(batch, counts, batch_id, ["window_start"])
+        stored = read_sink(spark, counts)
+        changed = stored.filter(F.col("batch_id") == batch_id).select("window_start").distinct()
+        current = stored.join(F.broadcast(changed), "window_start", "left_semi").groupBy(
+            "window_start", "column_name", "value").agg(F.max("n").alias("n"))
+        drifts = D.window_drift(cut_lineage(current), reference).repartition("window_start")
+        drifts.write.partitionBy("window_start").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").parquet(os.path.join(sink, "drift"))
+    return run
+
+
+def stream_drift(stream: DataFrame, reference: DataFrame, sink: str, checkpoint: str, lateness: str,
+                 width: str = "12 hours"):
+    """Drift of every monitored column per event-time window of ``stream`` against ``reference``.
+
+    ``reference`` holds value counts. Spark's state keeps the counts of all windows that
+    ``lateness`` leaves open; each micro-batch hands on only those that changed.
+    """
+    rows = stream.withWatermark("scored_at", lateness).withColumn("w", F.window("scored_at", width))
+    windows = D.counted_values(rows, D.MONITORED, ["w"]).withColumn("window_start", F.col("w.start")).drop("w")
+    return (windows.writeStream.outputMode("update").foreachBatch(drift_batch(sink, reference))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def latest_windows(spark: SparkSession, sink: str) -> DataFrame | None:
     """Final sink view: for each window and dataset, the row of its latest batch."""
-    from rentlens.streaming.sinks import read_sink
     rows = read_sink(spark, sink)
     if rows is None:
         return None

@@ -22,9 +22,10 @@ def read_sink(spark: SparkSession, sink: str, schema=None) -> DataFrame | None:
     return spark.read.parquet(sink)
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int | str) -> None:
-    """Write one micro-batch; a replay of the same batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(batch_path(sink, batch_id))
+def write_batch(df: DataFrame, sink: str, batch_id: int | str, by: list[str] | tuple = ()) -> None:
+    """Write one micro-batch, in folders for each value of ``by``; a replay of the same batch overwrites its own folder."""
+    df = df.repartition(*by) if by else df  # one file for each folder
+    df.write.mode("overwrite").partitionBy(*by).parquet(batch_path(sink, batch_id))
 
 
 def own_batch(checkpoint: str, batch_id: int) -> str:
