@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.operators import forests as FO
 from rentlens.operators import listings as L
 from rentlens.operators import market as M
 from rentlens.operators import models as MD
@@ -74,9 +75,8 @@ def _split_inputs(path: str, roles=("train", "validation", "test")) -> list[dict
     return [{"context": role, "uri": os.path.join(path, f"split={role}")} for role in roles]
 
 
-def fit_production_forest(spark: SparkSession, root: str, seed: int = 42, max_depth: int = MD.FOREST_DEPTH,
-                          name: str = "rent_forest", registry: str | None = None,
-                          features: DataFrame | None = None, at=None):
+def fit_production_forest(spark: SparkSession, root: str, seed: int = 42, name: str = "rent_forest",
+                          registry: str | None = None, features: DataFrame | None = None, at=None):
     """Fit, evaluate, log and register the production forest. Returns (model, metrics, version).
 
     The splits are written into the registry first and training reads them back, so
@@ -85,9 +85,9 @@ def fit_production_forest(spark: SparkSession, root: str, seed: int = 42, max_de
     registry = registry or registry_dir(spark, root)
     path = write_splits(split_rows(spark, root, seed, features), os.path.join(registry, "splits", uuid.uuid4().hex))
     rows = read_splits(spark, path)
-    model = MD.forest(100, max_depth, 1, seed).fit(MD.training_rows(rows.filter(F.col("split") == "train")))
+    model = FO.fit_forest(rows.filter(F.col("split") == "train"), work_dir(spark, "forests"), seed=seed)
     metrics = MD.split_metrics(model, rows).collect()
-    params = {"num_trees": 100, "max_depth": max_depth, "feature_subset": "all", "seed": seed}
+    params = {"num_trees": 100, "feature_subset": "all", "seed": seed}
     scores = {f"{r['split']}_{k}": r[k] for r in metrics for k in ("rmse", "r2")}
     run_id = MD.log_run(spark, registry, params, scores, _split_inputs(path))
     versions = read_table(spark, root, "model_runs").select("name", "version")
@@ -103,7 +103,7 @@ def train_rent_forest(spark: SparkSession, root: str, seed: int = 42) -> DataFra
 
 def feature_importances(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     _, train, _ = _frames(spark, root, seed)
-    model = MD.forest(100, seed=seed).fit(MD.training_rows(train))
+    model = FO.fit_forest(train, work_dir(spark, "forests"), seed=seed)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     df = spark.createDataFrame(list(zip(FEATURES, [float(v) for v in imp])), "feature string, importance double")
     from pyspark.sql import Window
