@@ -66,7 +66,7 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
     """
     raw = F.from_json("body", "properties string, _corrupt string",
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    ok = raw.isNotNull() & raw["_corrupt"].isNull() & F.ltrim(F.col("body")).startswith("{")
+    ok = raw.isNotNull() & raw["_corrupt"].isNull() & F.rlike("body", F.lit(r"^\s*\{"))
     listings = F.from_json(raw["properties"], ArrayType(StringType()))
     listings = F.transform(listings, lambda text: _typed(F.from_json(text, _text_leaves(SEARCH_LISTING)), SEARCH_LISTING))
     return pages.withColumn("parsed", F.when(ok, F.struct(listings.alias("properties"))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 import time
 
@@ -91,9 +93,10 @@ def retrain_when_due(spark: SparkSession, root: str, at: str = "2024-07-01 00:00
     """Train and register a new version if monitoring asked for it since the newest one.
 
     Versions are those of the stored ``model_runs`` table and of ``registry``, which
-    takes the new model. Returns one row per version after the job.
+    takes the new model and by default outlives the session, so a second run finds it.
+    Returns one row per version after the job.
     """
-    registry = registry or work_dir(spark, "model_registry")
+    registry = registry or os.path.join(ml.registry_dir(spark, root), "retraining")
     columns = ["version", "stage", "created_at"]
     known = read_table(spark, root, "model_runs").filter(F.col("name") == name).select(*columns)
     saved = MD.registered_versions(spark, registry)
