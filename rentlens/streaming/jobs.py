@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentlens import schemas
 from rentlens.operators import drift as D
 from rentlens.operators import walkscore as W
-from rentlens.session import cut_lineage
-from rentlens.streaming.sinks import earlier_batches, own_batch, read_sink, write_batch
+from rentlens.session import cut_lineage, path_exists
+from rentlens.streaming.sinks import own_batch, read_sink, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -27,56 +30,80 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int =
     return reader.parquet(path)
 
 
-def first_per_id(batch: DataFrame, order: str = "extraction_timestamp") -> DataFrame:
-    """One row per id within a micro-batch (the earliest stored)."""
-    cols = [c for c in batch.columns if c != "id"]
-    return batch.groupBy("id").agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r")).select("id", "_r.*")
+def only_new_ids(stream: DataFrame, sink: str, checkpoint: str, known: DataFrame | None = None):
+    """``stream`` with one document for each id, and a function that drops known ids from a batch.
 
-
-def ingest_batch(sink: str, checkpoint: str):
-    """foreachBatch: append ids the sink has not seen in earlier batches."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_id = own_batch(checkpoint, batch_id)
-        rows = first_per_id(batch)
-        seen = earlier_batches(spark, sink, batch_id)
-        if seen is not None:
-            rows = rows.join(seen.select("id"), "id", "left_anti")
-        write_batch(rows, sink, batch_id)
-    return run
+    Spark's state holds the ids seen so far, so a micro-batch reads nothing but its own
+    rows. Ids that others have put into ``sink``, and those of ``known``, are stored beside
+    the checkpoint when the stream starts, and enter the state as a second stream. An id
+    that comes from both in one batch may keep either row. So the batches that can hold
+    newly stored ids are compared with them: the one that a failure left unfinished and the
+    first one after it. Only one stream may write to a sink at a time.
+    """
+    spark, folder = stream.sparkSession, os.path.join(checkpoint, "known_ids")
+    stored = read_sink(spark, sink)
+    others = [] if known is None else [known.select("id")]
+    if stored is not None:
+        others.append(stored.filter(~F.col("batch_id").startswith(own_batch(checkpoint, ""))).select("id"))
+    ids = reduce(DataFrame.unionByName, others, spark.createDataFrame([], "id bigint")).distinct()
+    before = path_exists(spark, folder)
+    if before:
+        ids = ids.join(spark.read.schema("id bigint").parquet(folder), "id", "left_anti")
+    ids = cut_lineage(ids)
+    if not before or not ids.isEmpty():
+        ids.write.mode("append").parquet(folder)
+    seeds = spark.readStream.schema("id bigint").parquet(folder).withColumn("_known", F.lit(True))
+    arriving = stream.withColumn("_known", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+    batches = count()
+
+    def unknown(batch: DataFrame) -> DataFrame:
+        rows = batch.filter(~F.col("_known")).drop("_known")
+        return rows.join(ids, "id", "left_anti") if next(batches) < 2 else rows
+
+    return arriving.dropDuplicates(["id"]), unknown
+
+
+def start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream whose state may outgrow memory: it is kept in RocksDB unless the session names a store."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None):
+        return writer.start()
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(key)
 
 
 def stream_ingest(stream: DataFrame, sink: str, checkpoint: str, trigger_available_now: bool = True):
     """Append each listing id once to ``sink`` as documents arrive; restart-safe."""
-    writer = stream.writeStream.foreachBatch(ingest_batch(sink, checkpoint)).option("checkpointLocation", checkpoint)
+    arriving, unknown = only_new_ids(stream, sink, checkpoint)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(unknown(batch), sink, own_batch(checkpoint, batch_id))
+
+    writer = arriving.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
-    return writer.start()
+    return start_with_state_on_disk(writer, stream.sparkSession)
 
 
-def score_batch(sink: str, checkpoint: str, pois: DataFrame, scored_ids: DataFrame, k: int = 100):
-    """foreachBatch: score arriving located listings that have no score yet."""
+def stream_walk_scores(stream: DataFrame, pois: DataFrame, scored_ids: DataFrame, sink: str, checkpoint: str,
+                       k: int = 100):
+    """Append a walk score for each arriving listing that has a location and no score yet."""
+    located = stream.select("id", F.col("location.latitude").alias("latitude"),
+                            F.col("location.longitude").alias("longitude")).filter(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    arriving, unknown = only_new_ids(located, sink, checkpoint, scored_ids)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_id = own_batch(checkpoint, batch_id)
-        located = batch.select("id", "extraction_timestamp", F.col("location.latitude").alias("latitude"),
-                               F.col("location.longitude").alias("longitude")).filter(
-            F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        rows = first_per_id(located)
-        rows = rows.join(scored_ids, "id", "left_anti")
-        seen = earlier_batches(spark, sink, batch_id)
-        if seen is not None:
-            rows = rows.join(seen.select("id"), "id", "left_anti")
+        rows = cut_lineage(unknown(batch))
         scores = W.score_points(W.point_side(rows), pois, k)
         out = W.attach_scores(rows, scores).select(
             "id", "latitude", "longitude", F.struct(*schemas.CATEGORIES, "walk_score").alias("scores"))
-        write_batch(out, sink, batch_id)
-    return run
+        write_batch(out, sink, own_batch(checkpoint, batch_id))
 
-
-def stream_walk_scores(stream: DataFrame, pois: DataFrame, scored_ids: DataFrame, sink: str, checkpoint: str,
-                       k: int = 100):
-    return (stream.writeStream.foreachBatch(score_batch(sink, checkpoint, pois, scored_ids, k))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = arriving.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return start_with_state_on_disk(writer, stream.sparkSession)
 
 
 def quality_windows(stream: DataFrame, lateness: str, width: str = "12 hours") -> DataFrame:

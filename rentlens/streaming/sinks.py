@@ -6,7 +6,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentlens.session import path_exists
 
@@ -28,13 +27,6 @@ def write_batch(df: DataFrame, sink: str, batch_id: int | str, by: list[str] | t
     df.write.mode("overwrite").partitionBy(*by).parquet(batch_path(sink, batch_id))
 
 
-def own_batch(checkpoint: str, batch_id: int) -> str:
+def own_batch(checkpoint: str, batch_id: int | str) -> str:
     """A batch's name in a sink that several streams write to: each checkpoint counts its own batches."""
     return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
-
-
-def earlier_batches(spark: SparkSession, sink: str, batch_id: int | str) -> DataFrame | None:
-    rows = read_sink(spark, sink)
-    if rows is None:
-        return None
-    return rows.filter(F.col("batch_id") != batch_id)

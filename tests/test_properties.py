@@ -325,6 +325,33 @@ def test_a_second_stream_adds_only_new_ids(spark, sf0001, tmp_path):
         assert sorted(ids) == sorted(r["id"] for r in docs.select("id").distinct().collect())
 
 
+def test_a_stream_that_comes_back_knows_what_others_added(spark, tmp_path):
+    from rentlens.streaming import jobs
+    source, other, sink = (str(tmp_path / n) for n in ("in", "other", "sink"))
+
+    def arrive(folder, ids):
+        rows = spark.createDataFrame([(i, float(i)) for i in ids], "id long, extraction_timestamp double")
+        rows.coalesce(1).write.mode("append").parquet(folder)
+
+    def take_in(folder, checkpoint):
+        query = jobs.stream_ingest(jobs.read_stream(spark, folder, "id long, extraction_timestamp double"), sink,
+                                   str(tmp_path / checkpoint))
+        query.awaitTermination()
+        return sorted(r["id"] for r in spark.read.parquet(sink).select("id").collect()), query
+
+    arrive(source, [1, 2, 2])
+    arrive(source, [2, 3])
+    assert take_in(source, "a")[0] == [1, 2, 3]
+    arrive(other, [3, 4, 5])
+    assert take_in(other, "b")[0] == [1, 2, 3, 4, 5]
+    arrive(source, [1, 4, 6])
+    arrive(source, [5, 6, 7])
+    found, query = take_in(source, "a")
+    assert found == [1, 2, 3, 4, 5, 6, 7]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 7
+    assert take_in(source, "a")[0] == found
+
+
 def test_a_second_crawl_import_adds_nothing(spark, sf0001, tmp_path):
     first = monitoring.crawl_run_stats(spark, sf0001, str(tmp_path / "runs")).count()
     assert monitoring.crawl_run_stats(spark, sf0001, str(tmp_path / "runs")).count() == first > 0
