@@ -68,7 +68,8 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
 
     ``points``: ``key...``, ``lat``, ``lon``. ``pois``: ``poi_lat``, ``poi_lon`` and
     the ``order`` columns. With ``by`` (a POI column such as category) the search
-    runs separately per value, ``k`` then mapping each value to its own k.
+    runs separately per value, ``k`` then mapping each value to its own k (or one for all).
+    With ``by`` among the keys, a point meets only POIs of its own value.
     The first radius is a quarter of the one where a uniform spread of the POIs over
     their bounding box would put ``k`` of them: dense places finish in early, cheap
     rounds, sparse ones in later rounds with fewer pending points.
@@ -93,16 +94,16 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
         max_k = int(k)
     else:
         counts = {r[0]: r[1] for r in pois.groupBy(by).count().collect() if r[0] is not None}
-        ks = {c: int(v) for c, v in k.items() if c in counts}
+        ks = {c: int(v) for c, v in (k if isinstance(k, dict) else dict.fromkeys(counts, k)).items() if c in counts}
         if not ks:
             return _empty_knn(points, pois, key, by)
         kinds = spark.createDataFrame(
             [(c, v, min(v, counts[c])) for c, v in ks.items()], f"{by} string, _k int, _need long")
-        pending = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).crossJoin(
-            F.broadcast(kinds))
+        pending = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+        pending = pending.join(F.broadcast(kinds), by) if by in key else pending.crossJoin(F.broadcast(kinds))
         need = F.col("_need")
         limit = F.col("_k")
-        part = key + [by]
+        part = list(dict.fromkeys(key + [by]))
         on = [by]
         poi_total = sum(counts.values())
         pois = pois.filter(F.col(by).isin(list(ks)))
@@ -127,11 +128,11 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
                   .filter(F.col("rank") <= limit)
                   .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
                   .withColumn("_done", F.lit(last) | (F.col("_cnt") >= need)))
-        ranked = cut_lineage(ranked)
-        results.append(ranked.filter("_done"))
+        ranked = cut_lineage(ranked.filter("_done"))
+        results.append(ranked)
         if last:
             break
-        done = ranked.filter("_done").select(*part).distinct()
+        done = ranked.select(*part).distinct()
         pending = cut_lineage(pending.join(done, part, "left_anti"))
         if pending.isEmpty():
             break

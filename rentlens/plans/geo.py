@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.operators import comparables
 from rentlens.operators import listings as L
 from rentlens.operators import spatial as S
 from rentlens.operators import walkscore as W
@@ -55,6 +56,13 @@ def nearest_pois_by_category(spark: SparkSession, root: str, swap_axes: bool = F
     return nn.select("id", "category", F.col("rank").cast("int").alias("rank"), "poi_id", "distance_m")
 
 
+def comparable_rents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each current listing's monthly rent against its k nearest others with as many bedrooms."""
+    rows = C.monthly(C.prepared(spark, root)).withColumnRenamed("monthly", "monthly_rent").select(
+        "id", "bedrooms", "latitude", "longitude", "monthly_rent")
+    return comparables.comparable_rents(rows.na.drop(subset=["latitude", "longitude"]), k)
+
+
 def _scores(spark, root, k, swap_axes=False):
     located = _located(spark, root)
     points = W.point_side(located, swap_axes=swap_axes)
@@ -210,6 +218,21 @@ SELECT id, rank::int AS rank, poi_id, category, distance_m FROM (
   FROM ({PAIRS_SQL})) WHERE rank <= 100
 """
 
+COMPARABLE_RENTS_SQL = f"""
+WITH l AS (SELECT id, bedrooms, latitude AS lat, longitude AS lon, price / 12 AS rent FROM ({_PREPARED_SQL})
+           WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
+near AS (
+  SELECT a.id, b.rent, 2 * 6371000.0 * asin(sqrt(least(1.0,
+           sin(radians(b.lat - a.lat) / 2) ^ 2
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2))) AS distance_m
+  FROM l a JOIN l b ON a.bedrooms = b.bedrooms AND a.id <> b.id
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY distance_m, b.id) <= 10),
+c AS (SELECT id, count(*) AS n, max(distance_m) AS radius_m, median(rent) AS comparable_rent FROM near GROUP BY id)
+SELECT id, bedrooms, rent AS monthly_rent, coalesce(n, 0)::int AS n_comparables, radius_m, comparable_rent,
+       CASE WHEN comparable_rent <> 0 THEN 100 * (rent - comparable_rent) / comparable_rent END AS gap_pct
+FROM l LEFT JOIN c USING (id)
+"""
+
 WEIGHTS_SQL = """
 SELECT * FROM (VALUES ('grocery', 1, 3.0),
   ('restaurants', 1, .75), ('restaurants', 2, .45), ('restaurants', 3, .25), ('restaurants', 4, .25),

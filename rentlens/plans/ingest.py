@@ -41,6 +41,12 @@ def extract_detail_fields(spark: SparkSession, root: str, list_class: str = "lf-
     return E.extract_page_fields(pages, list_class, summary_class)
 
 
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per postal district, where the crawl loses listings on their way to the store."""
+    pages, details, stored = (read_table(spark, root, t) for t in ("search_pages", "detail_pages", "listing_docs"))
+    return E.crawl_coverage(resolve_outcodes(spark, root), pages, details, stored)
+
+
 def listing_images(spark: SparkSession, root: str) -> DataFrame:
     return E.explode_images(C.current(spark, root, ["propertyImages"]))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import listings as L
+from rentlens.operators import upkeep
 from rentlens.plans import common as C
 from rentlens.sources import sinks
 from rentlens.sources.tables import read_table
@@ -84,6 +87,17 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return L.price_changes(C.docs(spark, root))
 
 
+def update_current_listings(spark: SparkSession, root: str, table: str | None = None, first: str = "2024-06-24",
+                            last: str = "2024-07-01") -> DataFrame:
+    """Keep the stored table of current listings by one run for each midnight from ``first`` to ``last``."""
+    table = table or work_dir(spark, "current_listings")
+    day, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    while day <= end:
+        upkeep.merge_new_documents(spark, C.docs(spark, root), table, f"{day} 00:00:00")
+        day += dt.timedelta(days=1)
+    return upkeep.current_table(spark, table)
+
+
 def write_dashboard_snapshot(spark: SparkSession, root: str, out_root: str | None = None,
                              at=None) -> DataFrame:
     """Write the dashboard snapshot under a timestamped folder and read it back."""
@@ -245,3 +259,15 @@ SELECT id, ts AS changed_at, prev AS old_price, price AS new_price,
        CASE WHEN prev <> 0 THEN 100 * (price - prev) / prev END AS change_pct, (ts - since) / 86400.0 AS days_held
 FROM r WHERE prev IS NOT NULL
 """
+
+UPDATE_CURRENT_LISTINGS_SQL = f"""
+SELECT id, arg_max(r, ts).bedrooms AS bedrooms, arg_max(r, ts).bathrooms AS bathrooms, arg_max(r, ts).rent AS annual_rent,
+       arg_min(r, ts).rent AS first_annual_rent, min(ts) AS first_stored, max(ts) AS last_stored,
+       count(DISTINCT ts) AS n_documents,
+       greatest(TIMESTAMP '2024-06-24', date_trunc('day', make_timestamp((max(ts) * 1e6)::bigint - 1)) + INTERVAL 1 DAY)
+         AS written_at
+FROM (SELECT id, extraction_timestamp AS ts, {{'bedrooms': bedrooms, 'bathrooms': bathrooms, 'rent': {ANNUAL_EXPR_SQL}}} AS r
+      FROM (SELECT *, CASE WHEN isnan(price.amount) THEN NULL ELSE price.amount END AS amt FROM listing_docs)
+      WHERE extraction_timestamp <= epoch(TIMESTAMP '2024-07-01'))
+GROUP BY id
+"""

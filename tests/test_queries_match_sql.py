@@ -11,10 +11,11 @@ CASES = [
     ("listings", n) for n in [
         "latest_listing_per_id", "distinct_listing_rows", "annual_rent", "listing_text", "prepare_listings",
         "trim_fixed_limits", "trim_price_zscore", "latest_walk_scores", "build_feature_table", "research_table",
-        "listings_in_rent_range", "price_colour_scale", "recent_listings", "write_dashboard_snapshot", "listing_price_changes"]
+        "listings_in_rent_range", "price_colour_scale", "recent_listings", "write_dashboard_snapshot", "listing_price_changes",
+        "update_current_listings"]
 ] + [
     ("geo", n) for n in ["build_poi_table", "nearest_pois", "nearest_pois_by_category", "walk_scores",
-                         "walk_scores_by_category", "walk_score_nearest"]
+                         "walk_scores_by_category", "walk_score_nearest", "comparable_rents"]
 ] + [
     ("market", n) for n in [
         "recent_listing_counts", "market_averages", "listing_value_counts", "price_histogram", "price_box_stats",
@@ -35,6 +36,7 @@ CASES = [
       ("regions", "normalize_boundaries"), ("regions", "listing_regions"), ("regions", "region_stats")]
 
 ODD = {"latest_listing_per_id", "prepare_listings", "build_feature_table", "research_table", "walk_scores", "listing_price_changes",
+       "update_current_listings", "comparable_rents",
        "price_box_stats", "monthly_mean_price", "describe_features", "drift_ks", "retrain_signal",
        "crawl_run_stats", "validate_quote_requests", "tfidf_vectors", "explode_search_pages", "listing_regions"}
 
