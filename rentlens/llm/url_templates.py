@@ -1,7 +1,9 @@
 """Blocking web addresses by rules and by what is known of similar addresses.
 
 Per host, paths form a tree of segments. Segments that vary (they hold digits) become
-wildcards, and branches of one node that look alike are merged into a wildcard too.
+wildcards. Branches of one node are merged too, when they go on alike and their shares of
+blocked addresses differ by no more than chance. A template blocks when the share among its
+labelled addresses, smoothed for their number, is high enough.
 Paths whose own labelled addresses are mostly blocked form a tree apart from all others,
 so a path without such labels is never blocked for what lies beside it.
 """
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.common import checkpointed
 
-#: Labelled addresses of its own that a template needs before it blocks others.
-ENOUGH = 10
-#: Share of blocked addresses among the labelled ones from which a path is mostly blocked.
-PURITY = 0.8
-ANY = "*"
+#: Smoothed share of blocked addresses from which a template blocks: 8 labels, if all are blocked.
+PURITY = 0.9
+#: Standard errors by which a branch's share may differ from that of the branches like it.
+CHANCE = 1.96
+#: Stands for a segment that varies, and for merged branches.
+ANY, MERGED = "*", "**"
 #: Starts the templates of mostly blocked paths.
 BLOCKED = "!"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -65,15 +68,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
 def merged_templates(shapes: DataFrame) -> DataFrame:
     """``host``, ``shape``, its ``template`` and what that ``decided``.
 
-    From the root down, a branch joins its siblings' wildcard when the rest of its
-    paths is mostly the same as theirs. Shapes whose own labelled addresses are mostly
-    blocked are merged among themselves only, under templates that start with
-    ``BLOCKED``. Such a template blocks once it has ``ENOUGH`` labelled addresses, and no
-    other does. Branches are compared by their sums, so the paths of a large host never
-    come together in one task. This goes on until no two paths under one node have
-    segments left; a path that is alone there keeps the rest as it is.
+    From the root down, branches are alike when the rest of their paths is mostly the
+    same. Of those, each joins a common wildcard whose blocked share is within ``CHANCE``
+    of the share of all of them together; one without labels joins too. Shapes whose own
+    labelled addresses are mostly blocked are merged among themselves only, under
+    templates that start with ``BLOCKED``, and only these can block. Branches are compared
+    with sums, so the paths of a large host never come together in one task. This goes on
+    until no two paths under one node have segments left; a path that is alone there keeps
+    the rest as it is.
     """
-    bad = (F.col("labelled") > 0) & (F.col("blocked") >= PURITY * F.col("labelled"))
+    bad = 2 * F.col("blocked") > F.col("labelled")
     tree = checkpointed(shapes.select(
         "*", F.array_remove(F.split(F.substring("shape", 2, 1 << 30), "/"), "").alias("segments"),
         F.when(bad, BLOCKED).otherwise("").alias("head")))
@@ -82,14 +86,20 @@ def merged_templates(shapes: DataFrame) -> DataFrame:
         rest = F.array_join(F.slice("segments", 2, 1 << 30), "/")
         tree = tree.withColumn("own", F.coalesce(F.get("segments", F.lit(0)), F.lit("")))
         branches = checkpointed(tree.groupBy("host", "head", "own").agg(
-            F.max(F.struct("n", rest.alias("rest")))["rest"].alias("usual")))
-        alike = branches.groupBy("host", "head", "usual").agg((F.count_if(F.col("own") != "") > 1).alias("merged"))
-        merged = branches.join(alike, ["host", "head", "usual"]).select("host", "head", "own", "merged")
+            F.max(F.struct("n", rest.alias("rest")))["rest"].alias("usual"),
+            F.sum("labelled").alias("labels"), F.sum("blocked").alias("bad")))
+        alike = branches.filter("own != ''").groupBy("host", "head", "usual").agg(
+            (F.count(F.lit(1)) > 1).alias("several"), F.try_divide(F.sum("bad"), F.sum("labels")).alias("share"))
+        share, labels = F.col("share"), F.col("labels")
+        near = labels * F.pow(F.col("bad") / F.greatest(labels, F.lit(1)) - share, 2) <= CHANCE ** 2 * share * (1 - share)
+        merged = branches.join(alike, ["host", "head", "usual"], "left").select("host", "head", "own", (
+            F.col("several") & ((labels == 0) | near)).alias("merged"))
         tree = checkpointed(tree.join(merged, ["host", "head", "own"]).withColumn(
             "head", F.when(F.col("own") == "", F.col("head")).otherwise(F.concat(
-                "head", F.lit("/"), F.when(F.col("merged"), ANY).otherwise(F.col("own"))))).withColumn(
+                "head", F.lit("/"), F.when(F.col("merged"), MERGED).otherwise(F.col("own"))))).withColumn(
             "segments", F.slice("segments", 2, 1 << 30)).drop("own", "merged"))
     tree = tree.withColumn("head", F.concat_ws("/", "head", "segments"))
+    purity = (F.sum("blocked") + 1) / (F.sum("labelled") + 2)
     decided = tree.groupBy("host", "head").agg(F.when(
-        F.col("head").startswith(BLOCKED) & (F.sum("labelled") >= ENOUGH), "block").otherwise("allow").alias("decided"))
+        F.col("head").startswith(BLOCKED) & (purity >= PURITY), "block").otherwise("allow").alias("decided"))
     return tree.join(decided, ["host", "head"]).select("host", "shape", F.col("head").alias("template"), "decided")

@@ -288,6 +288,71 @@ def test_templates_are_not_blocked_for_other_hosts(spark):
     assert {r["host"]: r["decided"] for r in found.collect()} == {"large": "block", "new": "allow", "small": "allow"}
 
 
+def plain_templates(shapes):
+    """Verdict of each (host, shape): the tree is walked from node to node."""
+    decided = {}
+
+    def walk(host, head, paths):  # paths: (segments left, row)
+        if sum(bool(left) for left, _ in paths) < 2:
+            heads = {}
+            for left, row in paths:
+                heads.setdefault(tuple(left), []).append(row)
+            for rows_ in heads.values():
+                pure = (sum(r[4] for r in rows_) + 1) / (sum(r[3] for r in rows_) + 2) >= 0.9
+                decided.update({(host, r[1]): "block" if head and pure else "allow" for r in rows_})
+            return
+        walk(host, head, [p for p in paths if not p[0]])
+        branches, alike, nodes = {}, {}, {}
+        for left, row in paths:
+            if left:
+                branches.setdefault(left[0], []).append((left[1:], row))
+        for own, inside in branches.items():
+            usual = max((row[2], "/".join(left)) for left, row in inside)[1]
+            alike.setdefault(usual, []).append((own, sum(r[3] for _, r in inside), sum(r[4] for _, r in inside)))
+        for group in alike.values():
+            labels, bad = (sum(b[k] for b in group) for k in (1, 2))
+            for own, n, k in group:
+                p = bad / labels if labels else 0
+                same = len(group) > 1 and (n == 0 or n * (k / n - p) ** 2 <= 1.96 ** 2 * p * (1 - p))
+                nodes.setdefault("**" if same else own, []).extend(branches[own])
+        for inside in nodes.values():
+            walk(host, head, inside)
+
+    for host in {r[0] for r in shapes}:
+        for head in (False, True):
+            walk(host, head, [([s for s in r[1].split("/") if s], r) for r in shapes if r[0] == host and (2 * r[4] > r[3]) == head])
+    return decided
+
+
+def test_templates_equal_a_walk_through_the_tree(spark):
+    draw, shapes = random.Random(5), {}
+    for _ in range(400):
+        path = "/" + "/".join(draw.choice("abcd*") for _ in range(draw.randint(0, 4)))
+        labelled = draw.choice([0, 1, 3, 8, 40])
+        blocked = draw.choice([0, labelled, labelled, labelled * 9 // 10, draw.randint(0, labelled)])
+        shapes[draw.choice("gh"), path] = (labelled + draw.randint(1, 10 ** 6), labelled, blocked)
+    shapes = [(*key, *value) for key, value in shapes.items()]
+    found = url_templates.merged_templates(spark.createDataFrame(shapes, "host string, shape string, n long, labelled long, blocked long"))
+    found = {(r["host"], r["shape"]): r["decided"] for r in found.collect()}
+    assert found == plain_templates(shapes) and len(set(found.values())) == 2
+
+
+def test_branches_merge_by_their_shares(spark):
+    shapes = [("h", "/bad/*", 200, 100, 100), ("h", "/half/*", 200, 100, 85), *[("g", f"/{k}/*", 9, 3, 3) for k in "abc"], ("g", "/d/x", 9, 3, 3)]
+    found = url_templates.merged_templates(spark.createDataFrame(shapes, "host string, shape string, n long, labelled long, blocked long"))
+    assert {r["shape"] for r in found.collect() if r["decided"] == "block"} == {"/bad/*", "/a/*", "/b/*", "/c/*"}
+
+
+def test_odd_addresses(spark):
+    rules, schema = [("block", "bad.org", "/")], "page_id int, url string, host string, template string"
+    assert url_templates.judge_urls(spark.createDataFrame([], schema), rules).count() == 0
+    # Made up: a repeated row, columns named like the result's, and a crawler trap.
+    urls = [(1, "http://bad.org/a", "x", "y")] * 2 + [(None, None, None, None), (2, "http://c.org" + "/a1" * 3000, "x", "y")]
+    found = url_templates.judge_urls(spark.createDataFrame(urls, schema), rules).collect()
+    assert sorted((r["id"] or 0, r["host"], r["verdict"]) for r in found) == [
+        (0, "", "allow"), (1, "bad.org", "block"), (1, "bad.org", "block"), (2, "c.org", "allow")]
+
+
 def test_deep_paths_have_templates_of_their_own(spark):
     deep = "/a/b/c/d/e/f/g/h"
     shapes = [("h", f"{deep}/bad/x", 40, 20, 20), ("h", f"{deep}/good/x/y", 40, 20, 0), ("h", f"{deep}/new/z/y/x", 40, 0, 0), ("h", "/", 1, 0, 0)]
