@@ -5,6 +5,8 @@ in the same text as such an entity discloses it when, over the whole corpus, the
 most of what there is to know about the entity's. Disclosure is the pointwise mutual
 information of word and entity as a share of the entity's own information; words from
 ``DISCLOSURE`` on are marked for removal as well, wherever they stand in the text.
+Most entities stand in one text only. What discloses them is learned from their class:
+all addresses of one mail domain or network, all numbers of one area or card issuer.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ PATTERNS = {
 WORD = PATTERNS["email"].replace("%", "%%") + r"|(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])"
 #: Different texts in which word and entity must meet.
 SUPPORT = 3
+#: Letters of a word: three or more, or any number in scripts with short names.
+LETTERS = r"[\p{L}&&[^\p{IsLatin}]]++|\p{L}{3,}+"
 DISCLOSURE = 0.8
 SPAN = "struct<start: int, rank: int, kind: string, end: int, value: string>"
 
@@ -82,11 +86,20 @@ def entities(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The different words of three letters or more in ``text``, as they are written."""
-    found = F.regexp_extract_all(text, F.lit(WORD % r"\p{L}{3,}+"), F.lit(0))
+    """The different words in ``text``, as they are written, less the shortest in Latin letters."""
+    found = F.regexp_extract_all(text, F.lit(WORD % LETTERS), F.lit(0))
     return F.array_distinct(F.filter(found, lambda w: ~w.contains("@")))
 
 
+def entity_class(span: Column) -> Column:
+    """Mail domain, network, area code or card issuer; never equal to a whole entity."""
+    value, kind = span["value"], span["kind"]
+    return (F.when(kind == "email", F.concat(F.lit("@"), F.lower(F.substring_index(value, "@", -1))))
+            .when(kind == "ip", F.concat(F.substring_index(value, ".", 2), F.lit(".")))
+            .when(kind == "phone", F.concat(F.lit("+"), F.substring(digits(value), 1, 5)))
+            .otherwise(F.substring(digits(value), 1, 6)))
+
+
 def occurrences(text: Column, terms: Column) -> Column:
     """Where words of ``text`` stand whose lower case is in ``terms``: an array of ``SPAN``."""
     written = F.array_join(F.filter(words(text), lambda w: F.array_contains(terms, F.lower(w))), "|")
@@ -106,7 +119,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     found = checkpointed(rows.select("id", "text", entities(F.col("text")).alias("entities")).select(
         F.monotonically_increasing_id().alias("row"), "id", "entities",
-        F.array_distinct(F.transform("entities", lambda s: s["value"])).alias("values"),
+        F.array_distinct(F.flatten(F.transform("entities", lambda s: F.array(s["value"], entity_class(s))))).alias("values"),
         F.when(F.size("entities") > 0, F.col("text")).alias("text")))
     disclosing = disclosing_words(rows, found.filter(F.size("values") > 0).select("text", "values"))
     terms = (found.select("row", F.explode("values").alias("entity")).join(disclosing, "entity")
@@ -117,13 +130,21 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def disclosing_words(rows: DataFrame, holding: DataFrame) -> DataFrame:
-    """``entity`` and ``term`` of every word (in lower case) that discloses an entity.
-
-    ``rows`` has every ``text``, and ``holding`` those with entities and their ``values``.
-    All counts are of different texts, so copies neither hide a word nor expose one.
-    Even a word in all texts of an entity discloses it only if it is rare enough
-    elsewhere, so pairs with commoner words are never made.
+    """``entity`` and ``term`` of every word (in lower case) that discloses an entity or a class.
+
+    ``rows`` has every ``text``, and ``holding`` those with entities and their ``values``,
+    which are entities and their classes. All counts are of different texts, so copies
+    neither hide a word nor expose one. The entity's share of a word's texts is smoothed
+    by one text with its share of all texts. Chance must explain less than one such word
+    in ``n``, or a large class would seem disclosed by words that met it a few times. Even a
+    word in all texts of an entity discloses it only if it is rare enough elsewhere, so
+    pairs with commoner words are never made.
     """
+    def discloses(both: Column) -> Column:
+        usual = F.col("n_entity") / F.col("n")
+        share = (both + usual) / (F.col("n_term") + 1)
+        return (F.log2(share / usual) >= -DISCLOSURE * F.log2(usual)) & (-both * F.log2(usual) >= F.log2("n"))
+
     def terms(text: str) -> Column:
         return F.explode(F.array_distinct(F.transform(words(F.col(text)), F.lower))).alias("term")
 
@@ -136,11 +157,9 @@ def disclosing_words(rows: DataFrame, holding: DataFrame) -> DataFrame:
              .filter((F.col("n_entity") >= SUPPORT) & (F.col("n_entity") < F.col("n"))))
     holders = checkpointed(holders.join(known, "entity"))
     beside = texts.join(holders, "key", "left_semi").select("key", terms("text")).join(spread, "term")
-    needed = DISCLOSURE * F.log2(F.col("n") / F.col("n_entity"))
-    together = (holders.join(beside, "key").filter(F.log2(F.col("n") / F.col("n_term")) >= needed)
+    together = (holders.join(beside, "key").filter(discloses(F.least("n_term", "n_entity")))
                 .groupBy("entity", "term", "n", "n_entity", "n_term").agg(F.count(F.lit(1)).alias("both")))
-    shared = F.log2(F.col("both") * F.col("n") / (F.col("n_term") * F.col("n_entity")))
-    return together.filter((F.col("both") >= SUPPORT) & (shared >= needed)).select("entity", "term")
+    return together.filter((F.col("both") >= SUPPORT) & discloses(F.col("both"))).select("entity", "term")
 
 
 def generalised(text: Column, spans: Column) -> Column:

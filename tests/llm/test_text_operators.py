@@ -398,6 +398,40 @@ def test_words_that_disclose_an_entity(spark):
     assert safe == "alpha wrote that [term] uses [email] for alpha mail"
 
 
+def test_entities_of_one_text_are_disclosed_through_their_class(spark):
+    # Made up: a firm whose people each write once, and a Korean name beside one network.
+    known = [(k, f"{'Acme staff' if k % 2 else 'staff at ACME'} p{k}@acme.example") for k in range(6)]
+    known += [(10 + k, f"김수 logs in from 10.9.{k}.7") for k in range(5)]
+    others = [(100 + k, f"staff logs in from nowhere {k}") for k in range(90)]
+    found = rows(pii.personal_data(spark.createDataFrame(known + others, "doc_id int, text string")))
+    assert {k: [s["value"] for s in r["terms"]] for k, r in found.items() if r["terms"]} == {
+        k: ["acme" if k < 10 else "김수"] for k, _ in known}
+
+
+def test_disclosing_words_equal_a_count_of_all_pairs(spark):
+    # Made up: words and addresses that meet more or less often.
+    draw, texts = random.Random(3), []
+    for k in range(300):
+        who = draw.randint(0, 9)
+        words = [draw.choice(["red", "green", "blue"]), f"name{'abcdefghij'[who]}" if draw.random() < .8 else "none"]
+        texts.append(" ".join(words + [f"u{who if draw.random() < .95 else k}@h{'abc'[who % 3]}.example"] * (who < 6)) + f" {k // 2}")
+    held = {}
+    for text in set(texts):
+        mail = re.findall(r"\S+@\S+", text)
+        held[text] = (set(re.findall(r"(?<!\S)[a-z]{3,}(?!\S)", text)), {*mail, *("@" + m.split("@")[1] for m in mail)})
+    n, expected = len(held), set()
+    for term in set().union(*(w for w, _ in held.values())):
+        for entity in set().union(*(e for _, e in held.values())):
+            a, b, both = (sum(f(w, e) for w, e in held.values()) for f in (
+                lambda w, e: term in w, lambda w, e: entity in e, lambda w, e: term in w and entity in e))
+            if both >= 3 and np.log((both + b / n) / (a + 1) * n / b) >= .8 * np.log(n / b) and (b / n) ** both * n <= 1:
+                expected.add((entity, term))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    holding = spark.createDataFrame([(t, sorted(e)) for t, (_, e) in held.items() if e], "text string, values array<string>")
+    found = {(r["entity"], r["term"]) for r in pii.disclosing_words(docs, holding).collect()}
+    assert found == expected and found
+
+
 def test_disclosing_words_are_marked_far_from_the_entity(spark):
     # Made up: a nickname in headings far above one address.
     far = "nothing else is said here " * 20
