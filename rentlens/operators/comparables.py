@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.spatial import knn_join
+from rentlens.operators.spatial import nearest
 
 
 def comparable_rents(listings: DataFrame, k: int = 10) -> DataFrame:
@@ -24,8 +24,7 @@ def comparable_rents(listings: DataFrame, k: int = 10) -> DataFrame:
     others = (rows.withColumn("_r", F.row_number().over(lowest)).filter(F.col("_r") <= k + 1)
               .select(F.col("id").alias("other"), F.col("monthly_rent").alias("rent"), "rooms",
                       F.col("lat").alias("poi_lat"), F.col("lon").alias("poi_lon")))
-    near = knn_join(rows.select(*place), others, place, k + 1, order=["other"], by="rooms", growth=3.0)
-    near = near.groupBy(*place).agg(F.sort_array(F.collect_list(F.struct("distance_m", "other", "rent"))).alias("near"))
+    near = nearest(rows.select(*place).distinct(), others, place, k + 1, order=["other"], by="rooms")
     found = rows.join(near, place, "left").withColumn("near", F.slice(F.filter(
         F.coalesce("near", F.array().cast(near.schema["near"].dataType)), lambda x: x["other"] != F.col("id")), 1, k))
     n, rents = F.size("near"), F.sort_array(F.transform("near", lambda x: x["rent"]))

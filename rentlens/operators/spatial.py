@@ -6,24 +6,32 @@ row. The points of interest are copied into the cells around their own in the th
 rows they can reach: any pair within ``r`` shares a cell key and meets in an ordinary
 equi-join. Longitude cells wrap at 180 degrees.
 
-The exact k-nearest-neighbour join runs rounds of radius joins with a growing
-radius: a point is finished once ``k`` candidates lie within the radius (any
-POI outside is farther than all of them); unfinished points go to the next
-round. Every round is a distributed join; only counts reach the driver.
+The exact k-nearest-neighbour search cuts the POIs into areas of about equally many
+and gives each task the points of one area with the POIs they can reach. Only a bounded
+sample, and the count and extent of each area, reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlens.functions.geo import EARTH_RADIUS_M, haversine_m
-from rentlens.session import cut_lineage
+from rentlens.session import cut_lineage, ship_by_value
 
-# The largest possible great-circle distance: half the circumference.
-MAX_DISTANCE_M = math.pi * EARTH_RADIUS_M
+#: POIs in an area of the nearest-neighbour search, and points that a task searches at once.
+AREA_ROWS = 1000
+PART_ROWS = 8000
+#: Rounding errors allowed between straight distances on the unit sphere: less than 0.01 mm.
+SLACK = 1e-12
 
 
 def _row_cells(row: Column, dlat: float, radius_m: float) -> Column:
@@ -61,89 +69,6 @@ def radius_join(points: DataFrame, pois: DataFrame, radius_m: float, on: list[st
             .filter(F.col("distance_m") <= radius_m).drop("_cy", "_cx"))
 
 
-def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
-             order: list[str] = ("poi_id",), by: str | None = None,
-             start_radius_m: float | None = None, growth: float = 2.0) -> DataFrame:
-    """Exact k nearest POIs of every point, ranked by distance then ``order``.
-
-    ``points``: ``key...``, ``lat``, ``lon``. ``pois``: ``poi_lat``, ``poi_lon`` and
-    the ``order`` columns. With ``by`` (a POI column such as category) the search
-    runs separately per value, ``k`` then mapping each value to its own k (or one for all).
-    With ``by`` among the keys, a point meets only POIs of its own value.
-    The first radius is a quarter of the one where a uniform spread of the POIs over
-    their bounding box would put ``k`` of them: dense places finish in early, cheap
-    rounds, sparse ones in later rounds with fewer pending points.
-    Returns ``key...``, [``by``], ``rank``, the POI columns and ``distance_m``.
-    """
-    spark = points.sparkSession
-    key = list(key)
-    order = list(order)
-    pois = cut_lineage(pois)
-    # One exchange: partition on the point key, then drop repeated keys within it.
-    points = cut_lineage(spread(points.select(*dict.fromkeys(key + ["lat", "lon"])), key).dropDuplicates(key))
-    box = pois.agg(F.min("poi_lat"), F.max("poi_lat"), F.min("poi_lon"), F.max("poi_lon")).first()
-    if by is None:
-        n_pois = pois.count()
-        need = F.lit(min(int(k), n_pois))
-        limit = F.lit(int(k))
-        pending = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-        part = key
-        on = []
-        poi_total = n_pois
-        share = int(k) / max(n_pois, 1)
-        max_k = int(k)
-    else:
-        counts = {r[0]: r[1] for r in pois.groupBy(by).count().collect() if r[0] is not None}
-        ks = {c: int(v) for c, v in (k if isinstance(k, dict) else dict.fromkeys(counts, k)).items() if c in counts}
-        if not ks:
-            return _empty_knn(points, pois, key, by)
-        kinds = spark.createDataFrame(
-            [(c, v, min(v, counts[c])) for c, v in ks.items()], f"{by} string, _k int, _need long")
-        pending = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-        pending = pending.join(F.broadcast(kinds), by) if by in key else pending.crossJoin(F.broadcast(kinds))
-        need = F.col("_need")
-        limit = F.col("_k")
-        part = list(dict.fromkeys(key + [by]))
-        on = [by]
-        poi_total = sum(counts.values())
-        pois = pois.filter(F.col(by).isin(list(ks)))
-        shares = sorted(v / counts[c] for c, v in ks.items())
-        share = shares[len(shares) // 2]
-        max_k = max(ks.values())
-    if start_radius_m is None:
-        start_radius_m = _density_radius(box, share)
-    if poi_total == 0:
-        return _empty_knn(points, pois, key, by)
-    pending = cut_lineage(pending)  # still partitioned on the point key
-    results = []
-    radius = start_radius_m
-    while True:
-        last = radius >= MAX_DISTANCE_M
-        r = min(radius, MAX_DISTANCE_M * 1.000001)
-        cand = radius_join(pending, pois, r, on, "_lat", "_lon")
-        w = Window.partitionBy(*part).orderBy("distance_m", *order)
-        # A literal bound lets Spark keep only the top rows per point on the map side
-        # (WindowGroupLimit) before the shuffle; per-category bounds apply after.
-        ranked = (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_k)
-                  .filter(F.col("rank") <= limit)
-                  .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
-                  .withColumn("_done", F.lit(last) | (F.col("_cnt") >= need)))
-        ranked = cut_lineage(ranked.filter("_done"))
-        results.append(ranked)
-        if last:
-            break
-        done = ranked.select(*part).distinct()
-        pending = cut_lineage(pending.join(done, part, "left_anti"))
-        if pending.isEmpty():
-            break
-        radius *= growth
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    drop = ["_cnt", "_done", "_lat", "_lon", "poi_lat", "poi_lon"] + (["_k", "_need"] if by else [])
-    return out.drop(*drop)
-
-
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition the point side on its key over all cores (a few tasks per core).
 
@@ -155,17 +80,214 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def _density_radius(box, share: float) -> float:
-    """Radius of a circle holding ``share`` of POIs spread evenly over their bounding box."""
-    lat_lo, lat_hi, lon_lo, lon_hi = box
-    if lat_lo is None:
-        return 1000.0
-    mid = math.radians((lat_lo + lat_hi) / 2)
-    h = max(lat_hi - lat_lo, 1e-3) * math.radians(1) * EARTH_RADIUS_M
-    w = max(lon_hi - lon_lo, 1e-3) * math.radians(1) * EARTH_RADIUS_M * max(math.cos(mid), 1e-3)
-    return max(100.0, 0.25 * math.sqrt(min(share, 1.0) * h * w / math.pi))
+def _unit(lat, lon) -> np.ndarray:
+    """Places in degrees as points on the unit sphere; those off the globe become NaN."""
+    lat, lon = (np.asarray(part, float) for part in (lat, lon))
+    p, q = np.radians(np.where(np.abs(lat) <= 90, lat, np.nan)), np.radians(np.where(np.isfinite(lon), lon, np.nan))
+    return np.stack([np.cos(p) * np.cos(q), np.cos(p) * np.sin(q), np.sin(p)], axis=1)
+
+
+def _halve(places: np.ndarray, depth: int, node: int, axes: np.ndarray, cuts: np.ndarray) -> None:
+    """Cut ``places`` in two along their longest side, ``depth`` times over, into the heap ``axes``, ``cuts``."""
+    if depth == 0 or len(places) == 0:
+        return
+    axis = int(np.argmax(np.ptp(places, axis=0)))
+    values = np.sort(places[:, axis])
+    cut = values[len(values) // 2]
+    if cut == values[-1]:
+        lower = values[values < cut]
+        cut = lower[-1] if len(lower) else np.inf
+    axes[node], cuts[node] = axis, cut
+    for side, part in enumerate([places[:, axis] <= cut, places[:, axis] > cut]):
+        _halve(places[part], depth - 1, 2 * node + 1 + side, axes, cuts)
+
+
+def _areas(sample: pd.DataFrame, counts: dict, area_rows: int) -> dict:
+    """For each group, cuts that give areas of about ``area_rows`` rows, and the number of its first area."""
+    trees, first = {}, 0
+    rows = dict(list(sample.groupby("group")))
+    for group, count in counts.items():
+        places = _unit(rows[group]["poi_lat"], rows[group]["poi_lon"]) if group in rows else np.empty((0, 3))
+        depth = max(0, math.ceil(math.log2(max(1, min(count / area_rows, len(places) / 8)))))
+        axes, cuts = np.zeros(2 ** depth - 1, int), np.full(2 ** depth - 1, np.inf)
+        _halve(places, depth, 0, axes, cuts)
+        trees[group] = (depth, axes, cuts, first)
+        first += 2 ** depth
+    return trees
+
+
+def _area_of(trees: dict):
+    """A column function: the area in which a place of a group lies."""
+    def area(group: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.Series:
+        places, out = _unit(lat, lon), np.full(len(lat), -1)
+        for name, at in group.groupby(group).indices.items():
+            depth, axes, cuts, first = trees[name]
+            node = np.zeros(len(at), int)
+            for _ in range(depth):
+                node = 2 * node + 1 + (places[at, axes[node]] > cuts[node])
+            out[at] = first + node - (2 ** depth - 1)
+        return pd.Series(out)
+    return F.pandas_udf(area, "int")
+
+
+def _gap(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Straight distance from each place to each box."""
+    off = np.maximum(np.maximum(low - places[:, None], places[:, None] - high), 0)
+    return np.sqrt((off ** 2).sum(axis=2))
+
+
+def _reached(boxes: dict, radius: float):
+    """For the points of one area: the areas that can hold some of their nearest POIs."""
+    def reached(points: pa.Table) -> pa.Table:
+        own, part = points["_area"][0].as_py(), points["_part"][0].as_py()
+        areas, low, high, n, need = boxes[own]
+        at = int(np.flatnonzero(areas == own)[0]) if own in areas else 0
+        middle = (low[at] + high[at]) / 2
+        farthest = np.sqrt((np.maximum(np.abs(low - middle), np.abs(high - middle)) ** 2).sum(axis=1))
+        farthest[at] = -1.0
+        order = np.argsort(farthest)
+        enough = order[:np.searchsorted(np.cumsum(n[order]), need) + 1]  # these areas hold as many POIs as are sought
+        places, found = _unit(points["_lat"], points["_lon"]), np.zeros(len(areas), bool)
+        for start in range(0, len(places), 500):
+            some = places[start:start + 500]
+            sides = np.maximum(np.abs(some[:, None] - low[enough]), np.abs(some[:, None] - high[enough]))
+            bound = np.minimum(np.sqrt((sides ** 2).sum(axis=2)).max(axis=1), radius) + SLACK
+            found |= (_gap(some, low, high) <= bound[:, None]).any(axis=0)
+        hits = areas[found]
+        return pa.table({"_area": pa.array(np.full(len(hits), own), pa.int32()),
+                         "_part": pa.array(np.full(len(hits), part), pa.int32()), "_from": pa.array(hits, pa.int32())})
+    return reached
+
+
+def _search(key: list[str], order: list[str], kept: list[str], limits: dict, radius_m: float | None):
+    """For some points of one area and all POIs they can reach: each point with its nearest POIs, in order."""
+    radius = _straight(radius_m)
+
+    def search(points: pa.Table, pois: pa.Table) -> pa.Table:
+        limit = limits[points["_group"][0].as_py()]
+        pois = pois.take(pc.sort_indices(pois, sort_keys=[(c, "ascending") for c in order], null_placement="at_start"))
+        lat, lon = (np.asarray(points[c], float) for c in ("_lat", "_lon"))
+        poi_lat, poi_lon = (np.asarray(pois[c], float) for c in ("poi_lat", "poi_lon"))
+        places, others = _unit(lat, lon), _unit(poi_lat, poi_lon)
+        area, own = np.asarray(pois["_from"]), points["_area"][0].as_py()
+        members = [np.flatnonzero(area == a) for a in sorted(set(area.tolist()), key=lambda a: a != own)]
+        boxes = [(others[m].min(axis=0), others[m].max(axis=0)) for m in members]
+        picked = []
+        for start in range(0, len(places), 500):
+            some = places[start:start + 500]
+            bound = np.full(len(some), radius + SLACK)
+            for m, (low, high) in zip(members, boxes, strict=True):
+                near = np.flatnonzero(_gap(some, low[None], high[None])[:, 0] <= bound)
+                if len(near) == 0:
+                    continue
+                apart = sum((some[near, axis, None] - others[m, axis]) ** 2 for axis in range(3))
+                if len(m) >= limit:
+                    kth = np.partition(apart, limit - 1, axis=1)[:, limit - 1]
+                    bound[near] = np.minimum(bound[near], np.sqrt(kth) + SLACK)
+                i, j = np.nonzero(apart <= bound[near, None] ** 2)
+                picked.append((start + near[i], m[j]))
+        i, j = (np.concatenate([p[side] for p in picked]) if picked else np.empty(0, int) for side in (0, 1))
+        p, q = np.radians(lat[i]), np.radians(poi_lat[j])
+        a = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((np.radians(poi_lon[j]) - np.radians(lon[i])) / 2) ** 2
+        distance = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+        if radius_m is not None:
+            i, j, distance = (part[distance <= radius_m] for part in (i, j, distance))
+        ranked = np.lexsort((j, distance, i))
+        i, j, distance = i[ranked], j[ranked], distance[ranked]
+        first = np.arange(len(i)) - np.searchsorted(i, i) < limit
+        i, j, distance = i[first], j[first], distance[first]
+        ends = np.searchsorted(i, np.arange(len(places) + 1))
+        near = pois.select(kept).take(pa.array(j))
+        columns = [pa.array(distance), *[near[c].combine_chunks() for c in kept]]
+        near = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["distance_m", *kept]))
+        return pa.table({**{c: points[c] for c in key}, "near": near})
+    return search
+
+
+def _straight(radius_m: float | None) -> float:
+    """The straight distance on the unit sphere that a great-circle distance spans."""
+    return 2.0 if radius_m is None else 2 * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def nearest(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict, order: list[str] = ("poi_id",),
+            by: str | None = None, radius_m: float | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Every point with ``near``: its exact k nearest POIs, by distance then ``order``, as an array.
+
+    ``points``: ``key...``, ``lat``, ``lon``, one row per key. ``pois``: ``poi_lat``, ``poi_lon``
+    and the columns that ``near`` gets beside ``distance_m`` (of these only ``keep``, if given).
+    With ``by`` (a POI column such as category) there is one row per value, and ``k`` may map each value to its own k. With
+    ``by`` among the keys, a point meets only POIs of its own value. ``radius_m`` leaves out
+    farther POIs.
+
+    The POIs are cut into areas of about equally many, small where they lie densely. A point's
+    own area bounds how far its nearest POIs can be, and so which other areas to search. Points
+    are shuffled, and POIs copied, to a task for each area: what moves grows with the points
+    and POIs, not with the pairs of them that lie near each other.
+    """
+    order = list(order)
+    payload = [c for c in pois.columns if c not in ("poi_lat", "poi_lon", by)] if keep is None else keep
+    group = F.lit("") if by is None else F.col(by)
+    k_of = F.lit(k)
+    if isinstance(k, dict):
+        k_of = F.try_element_at(F.create_map(*[F.lit(x) for pair in k.items() for x in pair]), group)
+    # Of the POIs at one place, only the first k can be near to anyone.
+    place = Window.partitionBy("_group", "poi_lat", "poi_lon").orderBy(*order)
+    pois = cut_lineage(pois.withColumn("_group", group).filter(
+        F.col("_group").isNotNull() & (F.abs("poi_lat") <= 90) & (F.abs("poi_lon") < math.inf))
+        .withColumn("_r", F.row_number().over(place)).filter(F.col("_r") <= k_of).drop("_r"))
+    counts = {r[0]: r[1] for r in pois.groupBy("_group").count().collect()}
+    limits = {g: int(k[g] if isinstance(k, dict) else k) for g in counts}
+    area_rows = max(AREA_ROWS, 16 * max(limits.values(), default=1))
+    sample = pois.select(F.col("_group").alias("group"), "poi_lat", "poi_lon")
+    share = min(1.0, max(50 / area_rows, 20_000 / max(1, sum(counts.values()))))
+    trees = _areas((sample if share == 1 else sample.sample(share, 1)).toPandas(), counts, area_rows)
+    area = _area_of(trees)
+    pois = cut_lineage(pois.withColumn("_from", area("_group", "poi_lat", "poi_lon")))
+    lat, lon = F.radians("poi_lat"), F.radians("poi_lon")
+    sides = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    stats = np.array([list(r) for r in pois.groupBy("_from").agg(
+        F.count(F.lit(1)), *[f(s) for f in (F.min, F.max) for s in sides]).orderBy("_from").collect()], float).reshape(-1, 8)
+    boxes = {}
+    for name, (depth, _, _, first) in trees.items():
+        rows = stats[(stats[:, 0] >= first) & (stats[:, 0] < first + 2 ** depth)]
+        mine = (rows[:, 0].astype(int), rows[:, 2:5], rows[:, 5:8], rows[:, 1], min(limits[name], counts[name]))
+        boxes.update(dict.fromkeys(range(first, first + 2 ** depth), mine))
+
+    points = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    if by is None or by in key:
+        points = points.withColumn("_group", group)
+    else:
+        groups = F.array(*map(F.lit, counts)).cast("array<string>")
+        points = points.withColumn("_group", F.explode(groups)).withColumn(by, F.col("_group"))
+        key = [*key, by]
+    near = T.ArrayType(T.StructType([T.StructField("distance_m", T.DoubleType()),
+                                     *[T.StructField(c, pois.schema[c].dataType) for c in payload]]))
+    known = F.col("_group").isin(list(counts)) & F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
+    alone = points.filter(~F.coalesce(known, F.lit(False))).select(*key, F.array().cast(near).alias("near"))
+    if not counts:
+        return alone
+    points = points.filter(known).withColumn("_area", area("_group", "_lat", "_lon"))
+    parts = points.groupBy("_area").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("_parts"))
+    points = cut_lineage(points.join(F.broadcast(parts), "_area").withColumn(
+        "_part", F.pmod(F.xxhash64(*key), F.col("_parts")).cast("int")).drop("_parts"))
+    at = ["_area", "_part"]
+    reach = spread(points.select(*at, "_lat", "_lon"), at).groupBy(*at).applyInArrow(
+        _reached(boxes, _straight(radius_m)), "_area int, _part int, _from int")
+    copies = spread(reach.join(pois.drop("_group"), "_from"), at)
+    schema = T.StructType([*[T.StructField(c, points.schema[c].dataType) for c in key], T.StructField("near", near)])
+    return spread(points, at).groupBy(*at).cogroup(copies.groupBy(*at)).applyInArrow(
+        _search(key, order, payload, limits, radius_m), schema).unionByName(alone)
+
+
+def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict, order: list[str] = ("poi_id",),
+             by: str | None = None, start_radius_m: float | None = None) -> DataFrame:
+    """``nearest`` with a row for each neighbour: ``key...``, [``by``], ``rank``, the POI columns and ``distance_m``.
+
+    Repeated keys count once. ``start_radius_m`` is accepted for earlier callers; no result depends on it.
+    """
+    found = nearest(points.dropDuplicates(list(key)), pois, list(key), k, order, by)
+    rows = found.select(*[c for c in found.columns if c != "near"], F.posexplode("near").alias("_at", "_near"))
+    return rows.select(*[c for c in rows.columns if c not in ("_at", "_near")], (F.col("_at") + 1).alias("rank"), "_near.*")
 
 
-def _empty_knn(points, pois, key, by):
-    return (points.select(*key).limit(0).crossJoin(pois.limit(0))
-            .withColumn("rank", F.lit(0)).withColumn("distance_m", F.lit(0.0)))
+ship_by_value(sys.modules[__name__])

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.geo import MERCATOR_RADIUS_M, distance_decay
-from rentlens.operators.spatial import radius_join, spread
+from rentlens.operators.spatial import nearest
 from rentlens.session import cut_lineage
 from rentlens.schemas import CATEGORIES
 
@@ -138,19 +138,28 @@ def point_side(points: DataFrame, lat: str = "latitude", lon: str = "longitude",
             .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
-def _category_sums(contrib: DataFrame, key: list[str], value: str = "_c") -> DataFrame:
-    aggs = [F.coalesce(F.sum(F.when(F.col("category") == c, F.col(value))), F.lit(0.0)).alias(c)
-            for c in CATEGORIES]
-    out = contrib.groupBy(*key).agg(*aggs)
+def _weighted(near: Column, weights: list[float]) -> Column:
+    """Sum over POIs in order of distance: the i-th gets the i-th weight times the distance decay."""
+    parts = F.zip_with(near, F.array(*map(F.lit, weights)), lambda poi, weight: weight * distance_decay(poi["distance_m"]))
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + F.coalesce(part, F.lit(0.0)))
+
+
+def _with_total(scores: DataFrame, key: list[str]) -> DataFrame:
     total = sum((F.col(c) for c in CATEGORIES[1:]), F.col(CATEGORIES[0]))
-    return out.withColumn("walk_score", total * SCORE_SCALE)
+    return scores.select(*key, *CATEGORIES, (total * SCORE_SCALE).alias("walk_score"))
 
 
-def _with_every_point(contrib: DataFrame, points: DataFrame, key: list[str], value: str = "_c") -> DataFrame:
-    """Contribution rows plus one empty row per point, so the final aggregation yields
-    every point (0 where nothing is in range) without a join back to the points."""
-    empty = points.select(*key, F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias(value))
-    return contrib.select(*key, "category", value).unionByName(empty)
+def _score_categories(points: DataFrame, pois: DataFrame, weights: dict, radius_m: float) -> DataFrame:
+    """Category scores of distinct ``points`` with each category searched on its own."""
+    key = ["lat", "lon"]
+    points = cut_lineage(points)  # read twice below
+    near = nearest(points, pois, key, {c: len(w) for c, w in weights.items()}, ["poi_id", "region"], "category", radius_m, [])
+    value = F.coalesce(*[F.when(F.col("category") == c, _weighted(F.col("near"), w)) for c, w in weights.items()])
+    # An empty row per point yields those without any POI too.
+    empty = points.select(*key, F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("_c"))
+    rows = near.select(*key, "category", value.alias("_c")).unionByName(empty)
+    return rows.groupBy(*key).agg(*[
+        F.coalesce(F.sum(F.when(F.col("category") == c, F.col("_c"))), F.lit(0.0)).alias(c) for c in CATEGORIES])
 
 
 def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
@@ -163,29 +172,23 @@ def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
     i-th weight times the distance decay; scores are 6.67 x the category sum.
     """
     key = ["lat", "lon"]
-    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read twice below
-    cand = radius_join(points, pois, radius_m)
-    order = ["distance_m", "poi_id", "region"]
-    if k is not None:
-        cand = (cand.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-                .filter(F.col("_rank") <= k))
-    cand = cand.filter(F.col("category").isNotNull())
-    crank = F.row_number().over(Window.partitionBy(*key, "category").orderBy(*order))
-    weight = F.try_element_at(F.try_element_at(_lit_map(RANK_WEIGHTS), F.col("category")), crank)
-    contrib = cand.withColumn("_c", weight * distance_decay("distance_m")).filter(F.col("_c").isNotNull())
-    return _category_sums(_with_every_point(contrib, points, key), key).select(*key, *CATEGORIES, "walk_score")
+    points = points.dropDuplicates(key)
+    if k is None:
+        return _with_total(_score_categories(points, pois, RANK_WEIGHTS, radius_m), key)
+    near = nearest(points, pois, key, k, ["poi_id", "region"], radius_m=radius_m, keep=["category"])
+
+    def score(category: str, weights: list[float]) -> Column:
+        mine = F.filter("near", lambda poi: poi["category"] == category)
+        return _weighted(F.slice(mine, 1, len(weights)), weights).alias(category)
+
+    return _with_total(near.select(*key, *[score(c, w) for c, w in RANK_WEIGHTS.items()]), key)
 
 
 def score_nearest(points: DataFrame, pois: DataFrame, radius_m: float = SCORE_RADIUS_M) -> DataFrame:
     """Simplified score from the nearest POI of each category (weights 3,3,2,2,1,...)."""
     key = ["lat", "lon"]
-    points = cut_lineage(spread(points, key).dropDuplicates(key))  # read twice below
-    cand = radius_join(points, pois.filter(F.col("category").isNotNull()), radius_m)
-    nearest = cand.groupBy(*key, "category").agg(F.min("distance_m").alias("d"))
-    w = F.try_element_at(_lit_map(NEAREST_WEIGHTS), F.col("category"))
-    contrib = nearest.withColumn("_c", F.coalesce(w, F.lit(1.0)) * distance_decay("d"))
-    rows = _with_every_point(contrib, points, key)
-    return rows.groupBy(*key).agg((F.coalesce(F.sum("_c"), F.lit(0.0)) * SCORE_SCALE).alias("walk_score"))
+    weights = {c: [w] for c, w in NEAREST_WEIGHTS.items()}
+    return _with_total(_score_categories(points.dropDuplicates(key), pois, weights, radius_m), key).select(*key, "walk_score")
 
 
 def attach_scores(listings: DataFrame, scores: DataFrame, lat: str = "latitude", lon: str = "longitude",
