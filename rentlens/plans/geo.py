@@ -36,11 +36,10 @@ def _located(spark: SparkSession, root: str, docs: DataFrame | None = None) -> D
 
 
 def _knn_for_listings(spark, root, k, by=None, swap_axes=False):
-    located = _located(spark, root)
-    points = W.point_side(located, swap_axes=swap_axes)
+    lat, lon = ("longitude", "latitude") if swap_axes else ("latitude", "longitude")
+    points = _located(spark, root).select("id", F.col(lat).alias("lat"), F.col(lon).alias("lon"))
     pois = W.poi_side(poi_table(spark, root), swap_axes)
-    nn = S.knn_join(points, pois, ["lat", "lon"], k, order=["poi_id", "region"], by=by)
-    return W.attach_scores(located, nn, swap_axes=swap_axes)
+    return S.knn_join(points, pois, ["id"], k, order=["poi_id", "region"], by=by)
 
 
 def nearest_pois(spark: SparkSession, root: str, k: int = 100, swap_axes: bool = False) -> DataFrame:
