@@ -102,31 +102,22 @@ def _halve(places: np.ndarray, depth: int, node: int, axes: np.ndarray, cuts: np
         _halve(places[part], depth - 1, 2 * node + 1 + side, axes, cuts)
 
 
-def _areas(sample: pd.DataFrame, counts: dict, area_rows: int) -> dict:
-    """For each group, cuts that give areas of about ``area_rows`` rows, and the number of its first area."""
-    trees, first = {}, 0
-    rows = dict(list(sample.groupby("group")))
-    for group, count in counts.items():
-        places = _unit(rows[group]["poi_lat"], rows[group]["poi_lon"]) if group in rows else np.empty((0, 3))
-        depth = max(0, math.ceil(math.log2(max(1, min(count / area_rows, len(places) / 8)))))
-        axes, cuts = np.zeros(2 ** depth - 1, int), np.full(2 ** depth - 1, np.inf)
-        _halve(places, depth, 0, axes, cuts)
-        trees[group] = (depth, axes, cuts, first)
-        first += 2 ** depth
-    return trees
-
-
-def _area_of(trees: dict):
-    """A column function: the area in which a place of a group lies."""
-    def area(group: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.Series:
-        places, out = _unit(lat, lon), np.full(len(lat), -1)
-        for name, at in group.groupby(group).indices.items():
-            depth, axes, cuts, first = trees[name]
-            node = np.zeros(len(at), int)
-            for _ in range(depth):
-                node = 2 * node + 1 + (places[at, axes[node]] > cuts[node])
-            out[at] = first + node - (2 ** depth - 1)
-        return pd.Series(out)
+def _areas(sample: pd.DataFrame, count: int, area_rows: int) -> tuple:
+    """Cuts that give areas of about ``area_rows`` of ``count`` POIs: their depth, axes and values."""
+    places = _unit(sample["poi_lat"], sample["poi_lon"])
+    depth = max(0, math.ceil(math.log2(max(1, min(count / area_rows, len(places) / 8)))))
+    axes, cuts = np.zeros(2 ** depth - 1, int), np.full(2 ** depth - 1, np.inf)
+    _halve(places, depth, 0, axes, cuts)
+    return depth, axes, cuts
+
+
+def _area_of(depth: int, axes: np.ndarray, cuts: np.ndarray):
+    """A column function: the area in which a place lies."""
+    def area(lat: pd.Series, lon: pd.Series) -> pd.Series:
+        places, node = _unit(lat, lon), np.zeros(len(lat), int)
+        for _ in range(depth):
+            node = 2 * node + 1 + (places[np.arange(len(node)), axes[node]] > cuts[node])
+        return pd.Series(node - (2 ** depth - 1))
     return F.pandas_udf(area, "int")
 
 
@@ -136,43 +127,64 @@ def _gap(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.sqrt((off ** 2).sum(axis=2))
 
 
+def _of_group(points: pa.Table, group: int) -> np.ndarray:
+    """Which points look for POIs of a group: those of the same group, or all where points have none."""
+    return np.flatnonzero(np.asarray(points["_group"]) == group) if "_group" in points.column_names else np.arange(len(points))
+
+
 def _reached(boxes: dict, radius: float):
-    """For the points of one area: the areas that can hold some of their nearest POIs."""
+    """For some points of one area: the areas that can hold some of their nearest POIs, group by group."""
     def reached(points: pa.Table) -> pa.Table:
         own, part = points["_area"][0].as_py(), points["_part"][0].as_py()
-        areas, low, high, n, need = boxes[own]
-        at = int(np.flatnonzero(areas == own)[0]) if own in areas else 0
-        middle = (low[at] + high[at]) / 2
-        farthest = np.sqrt((np.maximum(np.abs(low - middle), np.abs(high - middle)) ** 2).sum(axis=1))
-        farthest[at] = -1.0
-        order = np.argsort(farthest)
-        enough = order[:np.searchsorted(np.cumsum(n[order]), need) + 1]  # these areas hold as many POIs as are sought
-        places, found = _unit(points["_lat"], points["_lon"]), np.zeros(len(areas), bool)
-        for start in range(0, len(places), 500):
-            some = places[start:start + 500]
-            sides = np.maximum(np.abs(some[:, None] - low[enough]), np.abs(some[:, None] - high[enough]))
-            bound = np.minimum(np.sqrt((sides ** 2).sum(axis=2)).max(axis=1), radius) + SLACK
-            found |= (_gap(some, low, high) <= bound[:, None]).any(axis=0)
-        hits = areas[found]
-        return pa.table({"_area": pa.array(np.full(len(hits), own), pa.int32()),
-                         "_part": pa.array(np.full(len(hits), part), pa.int32()), "_from": pa.array(hits, pa.int32())})
+        every, found = _unit(points["_lat"], points["_lon"]), []
+        for group, (areas, low, high, n, need) in boxes.items():
+            places = every[_of_group(points, group)]
+            places = places[np.isfinite(places).all(axis=1)]
+            if len(places) == 0:
+                continue
+            places = places[np.argsort(places[:, np.argmax(np.ptp(places, axis=0))])]  # neighbours are looked at together
+            middle = np.median(places, axis=0)
+            farthest = np.sqrt((np.maximum(np.abs(low - middle), np.abs(high - middle)) ** 2).sum(axis=1))
+            order = np.argsort(farthest)
+            enough = order[:np.searchsorted(np.cumsum(n[order]), need) + 1]  # these areas hold as many POIs as are sought
+            hit = np.zeros(len(areas), bool)
+            for start in range(0, len(places), 500):
+                some = places[start:start + 500]
+                sides = np.maximum(np.abs(some[:, None] - low[enough]), np.abs(some[:, None] - high[enough]))
+                bound = np.minimum(np.sqrt((sides ** 2).sum(axis=2)).max(axis=1), radius) + SLACK
+                off = np.maximum(np.maximum(low - some.max(axis=0), some.min(axis=0) - high), 0)
+                close = np.flatnonzero(~hit & ((off ** 2).sum(axis=1) <= bound.max() ** 2))  # can be near to any of them
+                hit[close] = (_gap(some, low[close], high[close]) <= bound[:, None]).any(axis=0)
+            found.append((np.full(hit.sum(), group), areas[hit]))
+        groups, hits = (np.concatenate([f[side] for f in found]) if found else np.empty(0, int) for side in (0, 1))
+        return pa.table({"_area": pa.array(np.full(len(hits), own), pa.int32()), "_part": pa.array(np.full(len(hits), part), pa.int32()),
+                         "_group": pa.array(groups, pa.int32()), "_from": pa.array(hits, pa.int32())})
     return reached
 
 
-def _search(key: list[str], order: list[str], kept: list[str], limits: dict, radius_m: float | None):
-    """For some points of one area and all POIs they can reach: each point with its nearest POIs, in order."""
+def _blocks(area: np.ndarray, own: int, others: np.ndarray, middle: np.ndarray) -> list[np.ndarray]:
+    """The POIs of a group in blocks of whole areas: the point's own area first, then outwards."""
+    areas, at = np.unique(area, return_inverse=True)
+    centres = np.stack([np.bincount(at, others[:, axis]) for axis in range(3)], 1) / np.bincount(at)[:, None]
+    away = np.where(areas == own, -1.0, ((centres - middle) ** 2).sum(axis=1))
+    order = np.argsort(away[at], kind="stable")
+    sizes = np.bincount(at)[np.argsort(away, kind="stable")]
+    block = (np.cumsum(sizes) - sizes) // AREA_ROWS
+    return np.split(order, np.cumsum(sizes)[np.flatnonzero(block[1:] != block[:-1])])
+
+
+def _search(key: list[str], order: list[str], kept: list[str], names: dict, limits: dict, radius_m: float | None):
+    """For some points of one area and all POIs they can reach: each point with its nearest POIs, in order.
+
+    ``names`` maps the column that tells the groups, if it is wanted, to their names.
+    """
     radius = _straight(radius_m)
 
-    def search(points: pa.Table, pois: pa.Table) -> pa.Table:
-        limit = limits[points["_group"][0].as_py()]
-        pois = pois.take(pc.sort_indices(pois, sort_keys=[(c, "ascending") for c in order], null_placement="at_start"))
-        lat, lon = (np.asarray(points[c], float) for c in ("_lat", "_lon"))
-        poi_lat, poi_lon = (np.asarray(pois[c], float) for c in ("poi_lat", "poi_lon"))
-        places, others = _unit(lat, lon), _unit(poi_lat, poi_lon)
-        area, own = np.asarray(pois["_from"]), points["_area"][0].as_py()
-        members = [np.flatnonzero(area == a) for a in sorted(set(area.tolist()), key=lambda a: a != own)]
+    def of_group(places: np.ndarray, others: np.ndarray, area: np.ndarray, own: int, limit: int) -> tuple:
+        """Pairs that include each place's ``limit`` nearest."""
+        members = _blocks(area, own, others, np.nanmedian(places, axis=0)) if len(others) else []
         boxes = [(others[m].min(axis=0), others[m].max(axis=0)) for m in members]
-        picked = []
+        picked = [(np.empty(0, int), np.empty(0, int))]
         for start in range(0, len(places), 500):
             some = places[start:start + 500]
             bound = np.full(len(some), radius + SLACK)
@@ -186,20 +198,36 @@ def _search(key: list[str], order: list[str], kept: list[str], limits: dict, rad
                     bound[near] = np.minimum(bound[near], np.sqrt(kth) + SLACK)
                 i, j = np.nonzero(apart <= bound[near, None] ** 2)
                 picked.append((start + near[i], m[j]))
-        i, j = (np.concatenate([p[side] for p in picked]) if picked else np.empty(0, int) for side in (0, 1))
-        p, q = np.radians(lat[i]), np.radians(poi_lat[j])
-        a = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((np.radians(poi_lon[j]) - np.radians(lon[i])) / 2) ** 2
-        distance = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-        if radius_m is not None:
-            i, j, distance = (part[distance <= radius_m] for part in (i, j, distance))
-        ranked = np.lexsort((j, distance, i))
-        i, j, distance = i[ranked], j[ranked], distance[ranked]
-        first = np.arange(len(i)) - np.searchsorted(i, i) < limit
-        i, j, distance = i[first], j[first], distance[first]
+        return tuple(np.concatenate([p[side] for p in picked]) for side in (0, 1))
+
+    def search(points: pa.Table, pois: pa.Table) -> pa.Table:
+        pois = pois.take(pc.sort_indices(pois, sort_keys=[(c, "ascending") for c in order], null_placement="at_start"))
+        lat, lon = (np.asarray(points[c], float) for c in ("_lat", "_lon"))
+        poi_lat, poi_lon = (np.asarray(pois[c], float) for c in ("poi_lat", "poi_lon"))
+        places, others = _unit(lat, lon), _unit(poi_lat, poi_lon)
+        area, group, own = np.asarray(pois["_from"]), np.asarray(pois["_group"]), points["_area"][0].as_py()
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for g in np.unique(group).tolist():
+            mine, theirs = _of_group(points, g), np.flatnonzero(group == g)
+            i, j = of_group(places[mine], others[theirs], area[theirs], own, limits[g])
+            i, j = mine[i], theirs[j]
+            p, q = np.radians(lat[i]), np.radians(poi_lat[j])
+            a = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((np.radians(poi_lon[j]) - np.radians(lon[i])) / 2) ** 2
+            distance = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+            if radius_m is not None:
+                i, j, distance = (part[distance <= radius_m] for part in (i, j, distance))
+            ranked = np.lexsort((j, distance, i))
+            i, j, distance = i[ranked], j[ranked], distance[ranked]
+            first = np.arange(len(i)) - np.searchsorted(i, i) < limits[g]
+            found.append((i[first], j[first], distance[first]))
+        i, j, distance = (np.concatenate([f[part] for f in found]) for part in range(3))
+        by_point = np.argsort(i, kind="stable")
+        i, j, distance = i[by_point], j[by_point], distance[by_point]
         ends = np.searchsorted(i, np.arange(len(places) + 1))
         near = pois.select(kept).take(pa.array(j))
-        columns = [pa.array(distance), *[near[c].combine_chunks() for c in kept]]
-        near = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["distance_m", *kept]))
+        columns = {"distance_m": pa.array(distance), **{c: near[c].combine_chunks() for c in kept},
+                   **{c: pa.array(known).take(pa.array(group[j])) for c, known in names.items()}}
+        near = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
         return pa.table({**{c: points[c] for c in key}, "near": near})
     return search
 
@@ -215,68 +243,67 @@ def nearest(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict, o
 
     ``points``: ``key...``, ``lat``, ``lon``, one row per key. ``pois``: ``poi_lat``, ``poi_lon``
     and the columns that ``near`` gets beside ``distance_m`` (of these only ``keep``, if given).
-    With ``by`` (a POI column such as category) there is one row per value, and ``k`` may map each value to its own k. With
+    With ``by`` (a POI column such as category) ``near`` holds the nearest POIs of each value, one
+    value after the other and named in ``by``; ``k`` may map each value to its own k. With
     ``by`` among the keys, a point meets only POIs of its own value. ``radius_m`` leaves out
     farther POIs.
 
-    The POIs are cut into areas of about equally many, small where they lie densely. A point's
-    own area bounds how far its nearest POIs can be, and so which other areas to search. Points
-    are shuffled, and POIs copied, to a task for each area: what moves grows with the points
-    and POIs, not with the pairs of them that lie near each other.
+    The POIs are cut into areas of about equally many, small where they lie densely. What lies
+    in and around a point's own area bounds how far its nearest POIs can be, and so which other
+    areas to search. Points are shuffled once for all values of ``by``, and POIs copied, to a task
+    for each area: what moves grows with the points and POIs, not with the pairs of them that lie
+    near each other.
     """
-    order = list(order)
-    payload = [c for c in pois.columns if c not in ("poi_lat", "poi_lon", by)] if keep is None else keep
-    group = F.lit("") if by is None else F.col(by)
+    order, apart = list(order), by is not None and by in key
+    payload = [c for c in (pois.columns if keep is None else keep) if c not in ("poi_lat", "poi_lon", by)]
+    group = F.lit("") if by is None else F.col(by).cast("string")
     k_of = F.lit(k)
     if isinstance(k, dict):
         k_of = F.try_element_at(F.create_map(*[F.lit(x) for pair in k.items() for x in pair]), group)
     # Of the POIs at one place, only the first k can be near to anyone.
-    place = Window.partitionBy("_group", "poi_lat", "poi_lon").orderBy(*order)
-    pois = cut_lineage(pois.withColumn("_group", group).filter(
-        F.col("_group").isNotNull() & (F.abs("poi_lat") <= 90) & (F.abs("poi_lon") < math.inf))
-        .withColumn("_r", F.row_number().over(place)).filter(F.col("_r") <= k_of).drop("_r"))
-    counts = {r[0]: r[1] for r in pois.groupBy("_group").count().collect()}
-    limits = {g: int(k[g] if isinstance(k, dict) else k) for g in counts}
-    area_rows = max(AREA_ROWS, 16 * max(limits.values(), default=1))
-    sample = pois.select(F.col("_group").alias("group"), "poi_lat", "poi_lon")
-    share = min(1.0, max(50 / area_rows, 20_000 / max(1, sum(counts.values()))))
-    trees = _areas((sample if share == 1 else sample.sample(share, 1)).toPandas(), counts, area_rows)
-    area = _area_of(trees)
-    pois = cut_lineage(pois.withColumn("_from", area("_group", "poi_lat", "poi_lon")))
-    lat, lon = F.radians("poi_lat"), F.radians("poi_lon")
-    sides = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    stats = np.array([list(r) for r in pois.groupBy("_from").agg(
-        F.count(F.lit(1)), *[f(s) for f in (F.min, F.max) for s in sides]).orderBy("_from").collect()], float).reshape(-1, 8)
-    boxes = {}
-    for name, (depth, _, _, first) in trees.items():
-        rows = stats[(stats[:, 0] >= first) & (stats[:, 0] < first + 2 ** depth)]
-        mine = (rows[:, 0].astype(int), rows[:, 2:5], rows[:, 5:8], rows[:, 1], min(limits[name], counts[name]))
-        boxes.update(dict.fromkeys(range(first, first + 2 ** depth), mine))
-
+    place = Window.partitionBy("_name", "poi_lat", "poi_lon").orderBy(*order)
+    pois = cut_lineage(pois.withColumn("_name", group).filter(
+        F.col("_name").isNotNull() & (F.abs("poi_lat") <= 90) & (F.abs("poi_lon") < math.inf))
+        .withColumn("_r", F.row_number().over(place)).filter(F.col("_r") <= k_of)
+        .select("_name", "poi_lat", "poi_lon", *dict.fromkeys([*order, *payload])))
+    counts = {r[0]: r[1] for r in pois.groupBy("_name").count().orderBy("_name").collect()}
+    names, total = list(counts), sum(counts.values())
+    limits = {g: int(k[name] if isinstance(k, dict) else k) for g, name in enumerate(names)}
+
+    def numbered(name: Column) -> Column:
+        return (F.array_position(F.array(*map(F.lit, names)), name) - 1).cast("int")
+
+    fields = [T.StructField("distance_m", T.DoubleType()), *[T.StructField(c, pois.schema[c].dataType) for c in payload]]
+    labels = {} if by is None or apart else {by: names}
+    near = T.ArrayType(T.StructType(fields + [T.StructField(c, T.StringType()) for c in labels]))
     points = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-    if by is None or by in key:
-        points = points.withColumn("_group", group)
-    else:
-        groups = F.array(*map(F.lit, counts)).cast("array<string>")
-        points = points.withColumn("_group", F.explode(groups)).withColumn(by, F.col("_group"))
-        key = [*key, by]
-    near = T.ArrayType(T.StructType([T.StructField("distance_m", T.DoubleType()),
-                                     *[T.StructField(c, pois.schema[c].dataType) for c in payload]]))
-    known = F.col("_group").isin(list(counts)) & F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
-    alone = points.filter(~F.coalesce(known, F.lit(False))).select(*key, F.array().cast(near).alias("near"))
     if not counts:
-        return alone
-    points = points.filter(known).withColumn("_area", area("_group", "_lat", "_lon"))
-    parts = points.groupBy("_area").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("_parts"))
-    points = cut_lineage(points.join(F.broadcast(parts), "_area").withColumn(
-        "_part", F.pmod(F.xxhash64(*key), F.col("_parts")).cast("int")).drop("_parts"))
+        return points.select(*key, F.array().cast(near).alias("near"))
+    area_rows = max(AREA_ROWS, 16 * max(limits.values()))
+    sample, share = pois.select("poi_lat", "poi_lon"), min(1.0, max(50 / area_rows, 20_000 / total))
+    area = _area_of(*_areas((sample if share == 1 else sample.sample(share, 1)).toPandas(), total, area_rows))
+    pois = pois.withColumn("_group", numbered(F.col("_name"))).withColumn("_from", area("poi_lat", "poi_lon")).drop("_name")
+    lat, lon = F.radians("poi_lat"), F.radians("poi_lon")
+    sides = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    stats = pois.groupBy("_group", "_from").agg(F.count(F.lit(1)).alias("n"), *[
+        f(s).alias(f"{f.__name__}{i}") for f in (F.min, F.max) for i, s in enumerate(sides)]).toPandas().sort_values(["_group", "_from"])
+    boxes = {g: (rows["_from"].to_numpy(), rows.iloc[:, 3:6].to_numpy(), rows.iloc[:, 6:9].to_numpy(), rows["n"].to_numpy(),
+                 min(limits[g], int(rows["n"].sum()))) for g, rows in stats.groupby("_group")}
+
+    known = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
+    if apart:
+        points, known = points.withColumn("_group", numbered(group)), known & (F.coalesce(numbered(group), F.lit(-1)) >= 0)
+    points = cut_lineage(points.withColumn("_area", F.when(known, area("_lat", "_lon"))))
+    alone = points.filter("_area IS NULL").select(*key, F.array().cast(near).alias("near"))
+    parts = F.broadcast(points.groupBy("_area").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("_parts")))
+    points = points.join(parts, "_area").withColumn("_part", F.pmod(F.xxhash64(*key), F.col("_parts")).cast("int")).drop("_parts")
     at = ["_area", "_part"]
-    reach = spread(points.select(*at, "_lat", "_lon"), at).groupBy(*at).applyInArrow(
-        _reached(boxes, _straight(radius_m)), "_area int, _part int, _from int")
-    copies = spread(reach.join(pois.drop("_group"), "_from"), at)
+    reach = spread(points.select(*at, "_lat", "_lon", *(["_group"] if apart else [])), at).groupBy(*at).applyInArrow(
+        _reached(boxes, _straight(radius_m)), "_area int, _part int, _group int, _from int")
+    copies = spread(reach.join(pois, ["_group", "_from"]), at)
     schema = T.StructType([*[T.StructField(c, points.schema[c].dataType) for c in key], T.StructField("near", near)])
     return spread(points, at).groupBy(*at).cogroup(copies.groupBy(*at)).applyInArrow(
-        _search(key, order, payload, limits, radius_m), schema).unionByName(alone)
+        _search(key, order, payload, labels, limits, radius_m), schema).unionByName(alone)
 
 
 def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict, order: list[str] = ("poi_id",),
@@ -286,8 +313,14 @@ def knn_join(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict,
     Repeated keys count once. ``start_radius_m`` is accepted for earlier callers; no result depends on it.
     """
     found = nearest(points.dropDuplicates(list(key)), pois, list(key), k, order, by)
-    rows = found.select(*[c for c in found.columns if c != "near"], F.posexplode("near").alias("_at", "_near"))
-    return rows.select(*[c for c in rows.columns if c not in ("_at", "_near")], (F.col("_at") + 1).alias("rank"), "_near.*")
+    rows = found.select(*key, F.posexplode("near").alias("_at", "_near"), *([] if by is None or by in key else [
+        F.transform("near", lambda poi: poi[by]).alias("_groups")]))
+    rank = F.col("_at") + 1
+    if "_groups" in rows.columns:
+        rank = (rank + 1 - F.array_position("_groups", F.col("_near")[by])).cast("int")
+        return rows.select(*key, F.col("_near")[by].alias(by), rank.alias("rank"), F.col("_near").dropFields(by).alias("_near")).select(
+            *key, by, "rank", "_near.*")
+    return rows.select(*key, rank.alias("rank"), "_near.*")
 
 
 ship_by_value(sys.modules[__name__])

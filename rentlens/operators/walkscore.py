@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.geo import MERCATOR_RADIUS_M, distance_decay
 from rentlens.operators.spatial import nearest
-from rentlens.session import cut_lineage
 from rentlens.schemas import CATEGORIES
 
 # Accepted map tags (exact, case-sensitive).
@@ -149,17 +148,19 @@ def _with_total(scores: DataFrame, key: list[str]) -> DataFrame:
     return scores.select(*key, *CATEGORIES, (total * SCORE_SCALE).alias("walk_score"))
 
 
-def _score_categories(points: DataFrame, pois: DataFrame, weights: dict, radius_m: float) -> DataFrame:
-    """Category scores of distinct ``points`` with each category searched on its own."""
-    key = ["lat", "lon"]
-    points = cut_lineage(points)  # read twice below
-    near = nearest(points, pois, key, {c: len(w) for c, w in weights.items()}, ["poi_id", "region"], "category", radius_m, [])
-    value = F.coalesce(*[F.when(F.col("category") == c, _weighted(F.col("near"), w)) for c, w in weights.items()])
-    # An empty row per point yields those without any POI too.
-    empty = points.select(*key, F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("_c"))
-    rows = near.select(*key, "category", value.alias("_c")).unionByName(empty)
-    return rows.groupBy(*key).agg(*[
-        F.coalesce(F.sum(F.when(F.col("category") == c, F.col("_c"))), F.lit(0.0)).alias(c) for c in CATEGORIES])
+def _category_scores(near: DataFrame, weights: dict) -> DataFrame:
+    """Points with their ``near`` POIs: the weighted sum over each category's nearest, and the total."""
+    def score(category: str) -> Column:
+        mine = F.filter("near", lambda poi: poi["category"] == category)
+        return _weighted(F.slice(mine, 1, len(weights[category])), weights[category]).alias(category)
+
+    return _with_total(near.select("lat", "lon", *map(score, weights)), ["lat", "lon"])
+
+
+def _near_by_category(points: DataFrame, pois: DataFrame, weights: dict, radius_m: float) -> DataFrame:
+    """Distinct points with the nearest POIs of each category, as many as it has weights."""
+    return nearest(points.dropDuplicates(["lat", "lon"]), pois, ["lat", "lon"], {c: len(w) for c, w in weights.items()},
+                   ["poi_id", "region"], "category", radius_m, [])
 
 
 def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
@@ -171,24 +172,17 @@ def score_points(points: DataFrame, pois: DataFrame, k: int | None = 100,
     own with no overall cap. The i-th nearest of a category gets that category's
     i-th weight times the distance decay; scores are 6.67 x the category sum.
     """
-    key = ["lat", "lon"]
-    points = points.dropDuplicates(key)
     if k is None:
-        return _with_total(_score_categories(points, pois, RANK_WEIGHTS, radius_m), key)
-    near = nearest(points, pois, key, k, ["poi_id", "region"], radius_m=radius_m, keep=["category"])
-
-    def score(category: str, weights: list[float]) -> Column:
-        mine = F.filter("near", lambda poi: poi["category"] == category)
-        return _weighted(F.slice(mine, 1, len(weights)), weights).alias(category)
-
-    return _with_total(near.select(*key, *[score(c, w) for c, w in RANK_WEIGHTS.items()]), key)
+        return _category_scores(_near_by_category(points, pois, RANK_WEIGHTS, radius_m), RANK_WEIGHTS)
+    key = ["lat", "lon"]
+    return _category_scores(nearest(points.dropDuplicates(key), pois, key, k, ["poi_id", "region"], radius_m=radius_m,
+                                    keep=["category"]), RANK_WEIGHTS)
 
 
 def score_nearest(points: DataFrame, pois: DataFrame, radius_m: float = SCORE_RADIUS_M) -> DataFrame:
     """Simplified score from the nearest POI of each category (weights 3,3,2,2,1,...)."""
-    key = ["lat", "lon"]
     weights = {c: [w] for c, w in NEAREST_WEIGHTS.items()}
-    return _with_total(_score_categories(points.dropDuplicates(key), pois, weights, radius_m), key).select(*key, "walk_score")
+    return _category_scores(_near_by_category(points, pois, weights, radius_m), weights).select("lat", "lon", "walk_score")
 
 
 def attach_scores(listings: DataFrame, scores: DataFrame, lat: str = "latitude", lon: str = "longitude",

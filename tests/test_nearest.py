@@ -40,6 +40,24 @@ def test_nearest_over_many_areas(spark, monkeypatch, radius):
         assert near[pid] == best
 
 
+def test_one_search_serves_every_category(spark, monkeypatch):
+    monkeypatch.setattr(S, "AREA_ROWS", 20)
+    rng = np.random.default_rng(6)
+    kinds = {"park": 1, "shop": 5, "bank": 2}
+    pois = [(i, ["park", "shop", "shop", "shop", None][i % 5] if i > 2 else "bank", *p) for i, p in enumerate(_places(rng, 900))]
+    points = [(i, *p) for i, p in enumerate(_places(rng, 200))]
+    found = S.nearest(spark.createDataFrame(points, "pid long, lat double, lon double"),
+                      spark.createDataFrame(pois, "poi_id long, kind string, poi_lat double, poi_lon double"), ["pid"], kinds, by="kind")
+    near = {r["pid"]: [(x["kind"], x["poi_id"]) for x in r["near"]] for r in found.collect()}
+    assert found.count() == len(points)  # a point isn't copied for each category
+    for pid, *place in points:
+        best = []
+        for kind in sorted(kinds):
+            ids, lat, lon = np.array([(i, *p) for i, k, *p in pois if k == kind]).T
+            best += [(kind, int(ids[i])) for i in np.lexsort((ids, _distances(*place, lat, lon)))[:kinds[kind]]]
+        assert near[pid] == best
+
+
 def test_dense_places_are_scored_without_a_row_for_each_pair(spark):
     # Made-up town with 3,000 shops within reach of every point.
     pois = spark.range(3000).select(F.col("id").alias("poi_id"), F.lit("r").alias("region"), F.lit("grocery").alias("category"),
