@@ -20,6 +20,13 @@ from rentlens.sources.tables import read_table, table_path
 from rentlens.streaming import jobs as J
 from rentlens.streaming.sinks import read_sink
 
+#: Stored bytes that a micro-batch takes in: enough to outweigh what each batch costs by itself.
+BATCH_BYTES = 256 << 20
+
+
+def _arriving(spark: SparkSession, path: str, schema) -> DataFrame:
+    return J.read_stream(spark, path, schema, bytes_per_trigger=BATCH_BYTES)
+
 
 def _run_twice(start):
     for _ in range(2):
@@ -58,7 +65,7 @@ def stream_quality_windows(spark: SparkSession, root: str, lateness: str = "400
     out = out or work_dir(spark, "stream_quality")
     sink, ckpt = os.path.join(out, "windows"), os.path.join(out, "checkpoint")
     src = table_path(root, "prediction_log")
-    _run_twice(lambda: J.stream_quality(J.read_stream(spark, src, schemas.PREDICTION_LOG), sink, ckpt,
+    _run_twice(lambda: J.stream_quality(_arriving(spark, src, schemas.PREDICTION_LOG), sink, ckpt,
                                         lateness, width, mode))
     rows = J.latest_windows(spark, sink)
     if rows is None:
@@ -76,7 +83,7 @@ def stream_drift_windows(spark: SparkSession, root: str, lateness: str = "400 da
     reference = cut_lineage(D.counted_values(log, D.MONITORED))
 
     def start():
-        stream = J.read_stream(spark, table_path(root, "prediction_log"), schemas.PREDICTION_LOG)
+        stream = _arriving(spark, table_path(root, "prediction_log"), schemas.PREDICTION_LOG)
         return J.stream_drift(stream.filter(F.col("dataset") == "current"), reference, os.path.join(out, "windows"),
                               os.path.join(out, "checkpoint"), lateness, width)
 

@@ -17,13 +17,16 @@ from rentlens.session import cut_lineage, path_exists
 from rentlens.streaming.sinks import own_batch, read_sink, write_batch
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1,
+                bytes_per_trigger: int | None = None) -> DataFrame:
     """A stream of Parquet files with an explicit schema (arrival order is file order).
 
     A folder is watched as it is; a single file is watched inside its folder through
-    a file-name filter.
+    a file-name filter. With ``bytes_per_trigger`` a micro-batch takes files
+    up to that size instead of a fixed number, so many small files don't make many batches.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    most = ("maxFilesPerTrigger", files_per_trigger) if bytes_per_trigger is None else ("maxBytesPerTrigger", bytes_per_trigger)
+    reader = spark.readStream.schema(schema).option(*most)
     local = path.replace("file:", "")
     if os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))

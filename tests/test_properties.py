@@ -325,6 +325,18 @@ def test_a_second_stream_adds_only_new_ids(spark, sf0001, tmp_path):
         assert sorted(ids) == sorted(r["id"] for r in docs.select("id").distinct().collect())
 
 
+def test_a_stream_takes_many_small_files_at_once(spark, tmp_path):
+    from rentlens.streaming import jobs
+    source, sizes = str(tmp_path / "source"), []
+    spark.range(60).repartition(6).write.parquet(source)
+    for most in (None, 1 << 20):
+        stream = jobs.read_stream(spark, source, "id long", bytes_per_trigger=most)
+        query = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).option(
+            "checkpointLocation", str(tmp_path / f"checkpoint-{most}")).trigger(availableNow=True).start()
+        query.awaitTermination()
+    assert len(sizes) == 7 and sum(sizes[:6]) == sizes[6] == 60
+
+
 def test_a_stream_that_comes_back_knows_what_others_added(spark, tmp_path):
     from rentlens.streaming import jobs
     source, other, sink = (str(tmp_path / n) for n in ("in", "other", "sink"))
