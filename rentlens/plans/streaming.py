@@ -40,7 +40,7 @@ def stream_ingest_listings(spark: SparkSession, root: str, out: str | None = Non
     out = out or work_dir(spark, "stream_ingest")
     sink, ckpt = os.path.join(out, "store"), os.path.join(out, "checkpoint")
     src = table_path(root, "listing_docs")
-    _run_twice(lambda: J.stream_ingest(J.read_stream(spark, src, schemas.LISTING_DOCS), sink, ckpt))
+    _run_twice(lambda: J.stream_ingest(_arriving(spark, src, schemas.LISTING_DOCS), sink, ckpt))
     return read_sink(spark, sink).select("id", "extraction_timestamp")
 
 
