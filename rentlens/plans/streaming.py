@@ -50,7 +50,7 @@ def stream_walk_scores(spark: SparkSession, root: str, out: str | None = None, k
     pois = cut_lineage(W.poi_side(poi_table(spark, root)))
     scored = read_table(spark, root, "walk_score_docs").select("id").distinct()
     src = table_path(root, "listing_docs")
-    _run_twice(lambda: J.stream_walk_scores(J.read_stream(spark, src, schemas.LISTING_DOCS), pois, scored,
+    _run_twice(lambda: J.stream_walk_scores(_arriving(spark, src, schemas.LISTING_DOCS), pois, scored,
                                             sink, ckpt, k))
     rows = read_sink(spark, sink)
     if rows is None:
