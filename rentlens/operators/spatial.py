@@ -6,9 +6,11 @@ row. The points of interest are copied into the cells around their own in the th
 rows they can reach: any pair within ``r`` shares a cell key and meets in an ordinary
 equi-join. Longitude cells wrap at 180 degrees.
 
-The exact k-nearest-neighbour search cuts the POIs into areas of about equally many
-and gives each task the points of one area with the POIs they can reach. Only a bounded
-sample, and the count and extent of each area, reach the driver.
+The exact k-nearest-neighbour search cuts the POIs into small areas of about equally many.
+A task gets the points of as many neighbouring areas as it can take, with the POIs they
+can reach: small areas tell closely which POIs those are, and the more of them share a
+task, the fewer POIs are copied to several. Only a bounded sample, and the counts and
+extent of each area, reach the driver.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from pyspark.sql import types as T
 from rentlens.functions.geo import EARTH_RADIUS_M, haversine_m
 from rentlens.session import cut_lineage, ship_by_value
 
-#: POIs in an area of the nearest-neighbour search, and points that a task searches at once.
-AREA_ROWS = 1000
-PART_ROWS = 8000
+#: POIs in an area of the nearest-neighbour search, and neighbours that a task looks for at once.
+AREA_ROWS = 400
+PART_ROWS = 800_000
 #: Rounding errors allowed between straight distances on the unit sphere: less than 0.01 mm.
 SLACK = 1e-12
 
@@ -127,77 +129,91 @@ def _gap(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.sqrt((off ** 2).sum(axis=2))
 
 
-def _of_group(points: pa.Table, group: int) -> np.ndarray:
-    """Which points look for POIs of a group: those of the same group, or all where points have none."""
-    return np.flatnonzero(np.asarray(points["_group"]) == group) if "_group" in points.column_names else np.arange(len(points))
+def _tasks(points: np.ndarray, pois: np.ndarray, most: int) -> np.ndarray:
+    """The first of the areas that share a task with each: neighbours with up to ``most`` points and POIs together."""
+    rows, task, width = points + pois, np.arange(len(points)), 2
+    while width <= len(task):
+        shared = np.repeat(rows.reshape(-1, width).sum(axis=1) <= most, width)
+        task, width = np.where(shared, np.arange(len(task)) // width * width, task), 2 * width
+    return task
+
+
+def _of_group(points: pa.Table, places: np.ndarray, group: int) -> np.ndarray:
+    """Which points look for POIs of a group: those of the same group, or all where points have none. None off the globe."""
+    wanted = np.isfinite(places).all(axis=1)
+    return np.flatnonzero(wanted & (np.asarray(points["_group"]) == group) if "_group" in points.column_names else wanted)
+
+
+def _close_together(area: np.ndarray) -> list[np.ndarray]:
+    """The places of points, up to 500 of one area at a time."""
+    order = np.argsort(area, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(area[order])) + 1)
+    return [part[start:start + 500] for part in parts for start in range(0, len(part), 500)]
+
+
+def _enough(some: np.ndarray, low: np.ndarray, high: np.ndarray, n: np.ndarray, need: int) -> np.ndarray:
+    """The closest boxes that together hold ``need`` POIs, or all."""
+    middle = some.mean(axis=0)
+    farthest = (np.maximum(np.abs(low - middle), np.abs(high - middle)) ** 2).sum(axis=1)
+    order = np.argsort(farthest)
+    return order[:np.searchsorted(np.cumsum(n[order]), need) + 1]
 
 
 def _reached(boxes: dict, radius: float):
-    """For some points of one area: the areas that can hold some of their nearest POIs, group by group."""
+    """For the points of one task: the areas that can hold some of their nearest POIs, group by group."""
     def reached(points: pa.Table) -> pa.Table:
-        own, part = points["_area"][0].as_py(), points["_part"][0].as_py()
-        every, found = _unit(points["_lat"], points["_lon"]), []
+        task, part = points["_task"][0].as_py(), points["_part"][0].as_py()
+        every, own, found = _unit(points["_lat"], points["_lon"]), np.asarray(points["_area"]), []
         for group, (areas, low, high, n, need) in boxes.items():
-            places = every[_of_group(points, group)]
-            places = places[np.isfinite(places).all(axis=1)]
-            if len(places) == 0:
-                continue
-            places = places[np.argsort(places[:, np.argmax(np.ptp(places, axis=0))])]  # neighbours are looked at together
-            middle = np.median(places, axis=0)
-            farthest = np.sqrt((np.maximum(np.abs(low - middle), np.abs(high - middle)) ** 2).sum(axis=1))
-            order = np.argsort(farthest)
-            enough = order[:np.searchsorted(np.cumsum(n[order]), need) + 1]  # these areas hold as many POIs as are sought
-            hit = np.zeros(len(areas), bool)
-            for start in range(0, len(places), 500):
-                some = places[start:start + 500]
+            mine, hit = _of_group(points, every, group), np.zeros(len(areas), bool)
+            for near in _close_together(own[mine]):
+                some = every[mine[near]]
+                enough = _enough(some, low, high, n, need)
                 sides = np.maximum(np.abs(some[:, None] - low[enough]), np.abs(some[:, None] - high[enough]))
                 bound = np.minimum(np.sqrt((sides ** 2).sum(axis=2)).max(axis=1), radius) + SLACK
                 off = np.maximum(np.maximum(low - some.max(axis=0), some.min(axis=0) - high), 0)
                 close = np.flatnonzero(~hit & ((off ** 2).sum(axis=1) <= bound.max() ** 2))  # can be near to any of them
                 hit[close] = (_gap(some, low[close], high[close]) <= bound[:, None]).any(axis=0)
             found.append((np.full(hit.sum(), group), areas[hit]))
-        groups, hits = (np.concatenate([f[side] for f in found]) if found else np.empty(0, int) for side in (0, 1))
-        return pa.table({"_area": pa.array(np.full(len(hits), own), pa.int32()), "_part": pa.array(np.full(len(hits), part), pa.int32()),
+        groups, hits = (np.concatenate([f[side] for f in found]) for side in (0, 1))
+        return pa.table({"_task": pa.array(np.full(len(hits), task), pa.int32()), "_part": pa.array(np.full(len(hits), part), pa.int32()),
                          "_group": pa.array(groups, pa.int32()), "_from": pa.array(hits, pa.int32())})
     return reached
 
 
-def _blocks(area: np.ndarray, own: int, others: np.ndarray, middle: np.ndarray) -> list[np.ndarray]:
-    """The POIs of a group in blocks of whole areas: the point's own area first, then outwards."""
-    areas, at = np.unique(area, return_inverse=True)
-    centres = np.stack([np.bincount(at, others[:, axis]) for axis in range(3)], 1) / np.bincount(at)[:, None]
-    away = np.where(areas == own, -1.0, ((centres - middle) ** 2).sum(axis=1))
-    order = np.argsort(away[at], kind="stable")
-    sizes = np.bincount(at)[np.argsort(away, kind="stable")]
-    block = (np.cumsum(sizes) - sizes) // AREA_ROWS
-    return np.split(order, np.cumsum(sizes)[np.flatnonzero(block[1:] != block[:-1])])
-
-
 def _search(key: list[str], order: list[str], kept: list[str], names: dict, limits: dict, radius_m: float | None):
-    """For some points of one area and all POIs they can reach: each point with its nearest POIs, in order.
+    """For the points of one task and all POIs they can reach: each point with its nearest POIs, in order.
 
     ``names`` maps the column that tells the groups, if it is wanted, to their names.
     """
     radius = _straight(radius_m)
 
-    def of_group(places: np.ndarray, others: np.ndarray, area: np.ndarray, own: int, limit: int) -> tuple:
+    def of_group(places: np.ndarray, own: np.ndarray, others: np.ndarray, area: np.ndarray, limit: int) -> tuple:
         """Pairs that include each place's ``limit`` nearest."""
-        members = _blocks(area, own, others, np.nanmedian(places, axis=0)) if len(others) else []
-        boxes = [(others[m].min(axis=0), others[m].max(axis=0)) for m in members]
+        members = np.argsort(area, kind="stable")
+        first = np.flatnonzero(np.diff(area[members], prepend=-1))
+        n, low, high = np.diff([*first, len(area)]), *(f.reduceat(others[members], first) for f in (np.minimum, np.maximum))
         picked = [(np.empty(0, int), np.empty(0, int))]
-        for start in range(0, len(places), 500):
-            some = places[start:start + 500]
-            bound = np.full(len(some), radius + SLACK)
-            for m, (low, high) in zip(members, boxes, strict=True):
-                near = np.flatnonzero(_gap(some, low[None], high[None])[:, 0] <= bound)
-                if len(near) == 0:
-                    continue
-                apart = sum((some[near, axis, None] - others[m, axis]) ** 2 for axis in range(3))
-                if len(m) >= limit:
-                    kth = np.partition(apart, limit - 1, axis=1)[:, limit - 1]
-                    bound[near] = np.minimum(bound[near], np.sqrt(kth) + SLACK)
-                i, j = np.nonzero(apart <= bound[near, None] ** 2)
-                picked.append((start + near[i], m[j]))
+
+        def of_areas(chosen: np.ndarray) -> np.ndarray:
+            return np.concatenate([members[first[c]:first[c] + n[c]] for c in chosen] or [np.empty(0, int)])
+
+        def farther(some: np.ndarray, m: np.ndarray, bound: np.ndarray) -> tuple:
+            """Squared distances to some POIs, and how far the nearest can be now that these are known."""
+            apart = sum((some[:, axis, None] - others[m, axis]) ** 2 for axis in range(3))
+            if len(m) >= limit:
+                bound = np.minimum(bound, np.sqrt(np.partition(apart, limit - 1, axis=1)[:, limit - 1]) + SLACK)
+            return apart, bound
+
+        for near in _close_together(own):
+            some, bound = places[near], np.full(len(near), radius + SLACK)
+            _, bound = farther(some, of_areas(_enough(some, low, high, n, limit)), bound)
+            m = of_areas(np.flatnonzero((_gap(some, low, high) <= bound[:, None]).any(axis=0)))
+            step = max(1, 2_000_000 // max(1, len(m)))
+            for start in range(0, len(some), step):
+                apart, least = farther(some[start:start + step], m, bound[start:start + step])
+                i, j = np.nonzero(apart <= least[:, None] ** 2)
+                picked.append((near[start + i], m[j]))
         return tuple(np.concatenate([p[side] for p in picked]) for side in (0, 1))
 
     def search(points: pa.Table, pois: pa.Table) -> pa.Table:
@@ -205,11 +221,11 @@ def _search(key: list[str], order: list[str], kept: list[str], names: dict, limi
         lat, lon = (np.asarray(points[c], float) for c in ("_lat", "_lon"))
         poi_lat, poi_lon = (np.asarray(pois[c], float) for c in ("poi_lat", "poi_lon"))
         places, others = _unit(lat, lon), _unit(poi_lat, poi_lon)
-        area, group, own = np.asarray(pois["_from"]), np.asarray(pois["_group"]), points["_area"][0].as_py()
+        area, group, own = np.asarray(pois["_from"]), np.asarray(pois["_group"]), np.asarray(points["_area"])
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for g in np.unique(group).tolist():
-            mine, theirs = _of_group(points, g), np.flatnonzero(group == g)
-            i, j = of_group(places[mine], others[theirs], area[theirs], own, limits[g])
+            mine, theirs = _of_group(points, places, g), np.flatnonzero(group == g)
+            i, j = of_group(places[mine], own[mine], others[theirs], area[theirs], limits[g])
             i, j = mine[i], theirs[j]
             p, q = np.radians(lat[i]), np.radians(poi_lat[j])
             a = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((np.radians(poi_lon[j]) - np.radians(lon[i])) / 2) ** 2
@@ -251,10 +267,10 @@ def nearest(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict, o
     The POIs are cut into areas of about equally many, small where they lie densely. What lies
     in and around a point's own area bounds how far its nearest POIs can be, and so which other
     areas to search. Points are shuffled once for all values of ``by``, and POIs copied, to a task
-    for each area: what moves grows with the points and POIs, not with the pairs of them that lie
-    near each other.
+    for several neighbouring areas: what moves grows with the points and POIs, not with the pairs
+    of them that lie near each other.
     """
-    order, apart = list(order), by is not None and by in key
+    spark, order, apart = points.sparkSession, list(order), by is not None and by in key
     payload = [c for c in (pois.columns if keep is None else keep) if c not in ("poi_lat", "poi_lon", by)]
     group = F.lit("") if by is None else F.col(by).cast("string")
     k_of = F.lit(k)
@@ -279,9 +295,9 @@ def nearest(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict, o
     points = points.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     if not counts:
         return points.select(*key, F.array().cast(near).alias("near"))
-    area_rows = max(AREA_ROWS, 16 * max(limits.values()))
-    sample, share = pois.select("poi_lat", "poi_lon"), min(1.0, max(50 / area_rows, 20_000 / total))
-    area = _area_of(*_areas((sample if share == 1 else sample.sample(share, 1)).toPandas(), total, area_rows))
+    sample, share = pois.select("poi_lat", "poi_lon"), min(1.0, max(16 / AREA_ROWS, 20_000 / total))
+    depth, *cuts = _areas((sample if share == 1 else sample.sample(share, 1)).toPandas(), total, AREA_ROWS)
+    area = _area_of(depth, *cuts)
     pois = pois.withColumn("_group", numbered(F.col("_name"))).withColumn("_from", area("poi_lat", "poi_lon")).drop("_name")
     lat, lon = F.radians("poi_lat"), F.radians("poi_lon")
     sides = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
@@ -295,11 +311,17 @@ def nearest(points: DataFrame, pois: DataFrame, key: list[str], k: int | dict, o
         points, known = points.withColumn("_group", numbered(group)), known & (F.coalesce(numbered(group), F.lit(-1)) >= 0)
     points = cut_lineage(points.withColumn("_area", F.when(known, area("_lat", "_lon"))))
     alone = points.filter("_area IS NULL").select(*key, F.array().cast(near).alias("near"))
-    parts = F.broadcast(points.groupBy("_area").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("_parts")))
-    points = points.join(parts, "_area").withColumn("_part", F.pmod(F.xxhash64(*key), F.col("_parts")).cast("int")).drop("_parts")
-    at = ["_area", "_part"]
-    reach = spread(points.select(*at, "_lat", "_lon", *(["_group"] if apart else [])), at).groupBy(*at).applyInArrow(
-        _reached(boxes, _straight(radius_m)), "_area int, _part int, _group int, _from int")
+    counted = points.filter("_area IS NOT NULL").groupBy("_area").count().toPandas()
+    rows = np.bincount(counted["_area"], counted["count"], 2 ** depth)
+    most = min(max(1, PART_ROWS // sum(limits.values() if by and not apart else [max(limits.values())])),
+               max(AREA_ROWS, int(rows.sum() + total) // (3 * spark.sparkContext.defaultParallelism)))
+    tasks = spark.createDataFrame(pd.DataFrame({
+        "_area": np.arange(2 ** depth), "_task": _tasks(rows, np.bincount(stats["_from"], stats["n"], 2 ** depth), most),
+        "_parts": np.ceil(rows / most).astype(int)}), "_area int, _task int, _parts int")
+    points = points.join(F.broadcast(tasks), "_area").withColumn("_part", F.pmod(F.xxhash64(*key), F.col("_parts")).cast("int")).drop("_parts")
+    at = ["_task", "_part"]
+    reach = spread(points.select(*at, "_area", "_lat", "_lon", *(["_group"] if apart else [])), at).groupBy(*at).applyInArrow(
+        _reached(boxes, _straight(radius_m)), "_task int, _part int, _group int, _from int")
     copies = spread(reach.join(pois, ["_group", "_from"]), at)
     schema = T.StructType([*[T.StructField(c, points.schema[c].dataType) for c in key], T.StructField("near", near)])
     return spread(points, at).groupBy(*at).cogroup(copies.groupBy(*at)).applyInArrow(

@@ -68,3 +68,9 @@ def test_dense_places_are_scored_without_a_row_for_each_pair(spark):
         plan = scores._jdf.queryExecution().executedPlan().toString()
         assert "Window" not in plan and "SortMergeJoin [_cy" not in plan
         assert [round(r["grocery"], 6) for r in scores.collect()] == [3.0] * 50
+
+
+def test_neighbouring_areas_share_a_task():
+    # Four areas of 10 points and 10 POIs each: two fit a task, all four don't. One with too many points stays alone.
+    assert S._tasks(np.full(4, 10), np.full(4, 10), 50).tolist() == [0, 0, 2, 2]
+    assert S._tasks(np.array([90, 1, 1, 1]), np.zeros(4, int), 50).tolist() == [0, 1, 2, 2]
