@@ -15,6 +15,10 @@ from rentlens.functions.stats import chi2_sf_udf, ks_pvalue_udf, z_pvalue_udf
 from rentlens.operators.quantiles import running_totals, stack_columns
 from rentlens.session import cut_lineage
 
+#: Different reference values of a column up to which each window gets a copy of them. With more, the test is Wasserstein's.
+COPIED_VALUES = 1000
+#: Reference rows, in order of value, among which a row of a certain rank is looked for.
+RANK_BLOCK = 16
 MONITORED = ["bedrooms", "bathrooms", "longitude", "latitude", "walk_score", "prediction", "target"]
 
 
@@ -69,11 +73,15 @@ def drift_wasserstein(vc: DataFrame, ecdf: DataFrame | None = None) -> DataFrame
         F.sum(F.when(F.col("next_value").isNotNull(),
                      F.abs(F.col("f_ref") - F.col("f_cur")) * (F.col("next_value") - F.col("value")))
               ).alias("_area"))
+    return area.join(_reference_scale(vc), "column_name").select(
+        "column_name", (F.coalesce("_area", F.lit(0.0)) / F.col("_scale")).alias("distance"))
+
+
+def _reference_scale(vc: DataFrame) -> DataFrame:
+    """Per column: the population sd of its reference values, at least 0.001."""
     mean = vc.groupBy("column_name").agg(F.try_divide(F.sum(F.col("ref") * F.col("value")), F.sum("ref")).alias("_mean"))
-    sd = vc.join(F.broadcast(mean), "column_name").groupBy("column_name").agg(
-        F.sqrt(F.try_divide(F.sum(F.col("ref") * F.pow(F.col("value") - F.col("_mean"), 2)), F.sum("ref"))).alias("_sd"))
-    return area.join(sd, "column_name").select(
-        "column_name", (F.coalesce("_area", F.lit(0.0)) / F.greatest(F.col("_sd"), F.lit(0.001))).alias("distance"))
+    sd = F.sqrt(F.try_divide(F.sum(F.col("ref") * F.pow(F.col("value") - F.col("_mean"), 2)), F.sum("ref")))
+    return vc.join(F.broadcast(mean), "column_name").groupBy("column_name").agg(F.greatest(sd, F.lit(0.001)).alias("_scale"))
 
 
 def drift_jensen_shannon(vc: DataFrame) -> DataFrame:
@@ -162,27 +170,75 @@ def counted_values(rows: DataFrame, columns: list[str], keep: list[str] | tuple
     return long.groupBy(*keep, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def window_distances(windows: DataFrame, reference: DataFrame) -> DataFrame:
+    """Normalised Wasserstein distance of each window and column to the whole reference.
+
+    ``windows`` and ``reference`` are value counts without NULLs. A window's share of rows up
+    to a value is constant between two of its own values, and the reference's only grows. So
+    the area between them follows from the area under the reference's shares at both values
+    and at the place where the two shares cross: a few look-ups for each value of a window,
+    however many values the reference has.
+    """
+    key = ["window_start", "column_name"]
+    every = reference.select("column_name", "value", "n").unionByName(
+        windows.select("column_name", "value", F.lit(0).cast("bigint").alias("n")))
+    shares = running_totals(every.groupBy("column_name", "value").agg(F.sum("n").alias("n")), "value", ["column_name"], ["n"])
+    steps = shares.withColumn("step", F.coalesce(
+        (F.col("n_before") + F.col("n")) / F.col("n_total") * (F.col("next_value") - F.col("value")), F.lit(0.0)))
+    under = cut_lineage(running_totals(cut_lineage(steps.drop("next_value", "n_total")), "value", ["column_name"], ["step"]).select(
+        "column_name", "value", "n", "n_before", F.col("step_before").alias("area")))
+    whole = under.filter("n > 0").groupBy("column_name").agg(F.sum("n").alias("n_ref"), F.max("value").alias("top")).join(
+        _reference_scale(reference.withColumnRenamed("n", "ref")), "column_name")
+    rows = running_totals(windows, "value", key, ["n"]).join(F.broadcast(whole), "column_name").select(
+        *key, "value", "_scale", "n_before", F.coalesce("next_value", F.greatest("value", "top")).alias("end"),
+        ((F.col("n_before") + F.col("n")) / F.col("n_total")).alias("share"),
+        # The reference row, counted from 0, at which its share reaches the window's.
+        F.expr("((n_before + n) * n_ref + n_total - 1) div n_total - 1").alias("row"))
+    ranked = under.filter("n > 0").select(
+        "column_name", F.col("value").alias("cross"), F.col("area").alias("cross_area"), F.col("n_before").alias("first"),
+        (F.col("n_before") + F.col("n")).alias("last"),
+        F.explode(F.expr(f"sequence(n_before div {RANK_BLOCK}, (n_before + n - 1) div {RANK_BLOCK})")).alias("block"))
+    rows = rows.withColumn("block", F.expr(f"row div {RANK_BLOCK}")).join(ranked, ["column_name", "block"]).filter(
+        (F.col("row") >= F.col("first")) & (F.col("row") < F.col("last")))
+    rows = rows.join(under.select("column_name", "value", "area"), ["column_name", "value"]).join(
+        under.select("column_name", F.col("value").alias("end"), F.col("area").alias("end_area")), ["column_name", "end"])
+    before, after = F.col("cross") <= F.col("value"), F.col("cross") >= F.col("end")
+    at = F.when(before, F.col("value")).when(after, F.col("end")).otherwise(F.col("cross"))
+    at_area = F.when(before, F.col("area")).when(after, F.col("end_area")).otherwise(F.col("cross_area"))
+    between = (F.col("share") * ((at - F.col("value")) - (F.col("end") - at))
+               + (F.col("end_area") - at_area) - (at_area - F.col("area")))
+    ahead = F.when(F.col("n_before") == 0, F.col("area")).otherwise(0.0)
+    return rows.groupBy(*key).agg((F.sum(between + ahead) / F.first("_scale")).alias("score"))
+
+
 def window_drift(windows: DataFrame, reference: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Drift of every column in each window against the whole reference.
 
     ``windows`` has ``window_start``, ``column_name``, ``value`` and its count ``n``, with a
     row for NULL where a window's column has no other; ``reference`` has the last three.
-    The tests are those of ``column_drift``. Each window is compared with a copy of the
-    reference counts, so pass the windows that changed only.
+    The tests are those of ``column_drift``. Only columns with few different reference
+    values are compared with a copy of them for each window; see ``window_distances``.
     """
     own = F.concat_ws("|", F.col("window_start").cast("string"), "column_name")
     sizes = cut_lineage(windows.groupBy("window_start", "column_name").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n_current")).withColumn("own", own))
-    none = F.lit(0.0)
-    both = sizes.select("own", "column_name").join(reference, "column_name").select(
+    windows, reference = (side.filter(F.col("value").isNotNull()) for side in (windows, reference))
+    many = [r[0] for r in reference.groupBy("column_name").count().filter(F.col("count") > COPIED_VALUES).collect()]
+    varied = F.col("column_name").isin(many)
+    none, few = F.lit(0.0), sizes.filter(~varied)
+    both = few.select("own", "column_name").join(reference, "column_name").select(
         F.col("own").alias("column_name"), "value", F.col("n").cast("double").alias("ref"), none.alias("cur"))
-    both = both.unionByName(windows.select(own.alias("column_name"), "value", none.alias("ref"), F.col("n").cast("double").alias("cur")))
-    counts = cut_lineage(both.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        F.sum("ref").alias("ref"), F.sum("cur").alias("cur")))
-    drifts = column_drift(counts, sizes.select(F.col("own").alias("column_name"))).withColumnRenamed("column_name", "own")
-    found = cut_lineage(sizes.join(drifts, "own").select(
-        "window_start", "column_name", "n_current", F.when(F.col("score").isNotNull(), F.col("test")).alias("test"),
-        "score", "drift_detected"))
+    both = both.unionByName(windows.filter(~varied).select(
+        own.alias("column_name"), "value", none.alias("ref"), F.col("n").cast("double").alias("cur")))
+    counts = cut_lineage(both.groupBy("column_name", "value").agg(F.sum("ref").alias("ref"), F.sum("cur").alias("cur")))
+    drifts = column_drift(counts, few.select(F.col("own").alias("column_name"))).withColumnRenamed("column_name", "own")
+    found = few.join(drifts, "own").select("window_start", "column_name", "n_current", "test", "score", "drift_detected")
+    if many:
+        distances = window_distances(windows.filter(varied), reference.filter(varied))
+        found = found.unionByName(sizes.filter(varied).join(distances, ["window_start", "column_name"], "left").select(
+            "window_start", "column_name", "n_current", F.lit("drift_wasserstein").alias("test"), "score",
+            F.coalesce(F.col("score") >= 0.1, F.lit(False)).alias("drift_detected")))
+    found = cut_lineage(found.withColumn("test", F.when(F.col("score").isNotNull(), F.col("test"))))
     shares = found.groupBy("window_start").agg(
         (F.count_if("drift_detected") >= threshold * F.count(F.lit(1))).alias("window_drift"))
     return found.join(shares, "window_start")

@@ -54,6 +54,30 @@ def test_windows_equal_the_batch_tests_after_each_arrival(spark):
         assert own["walk_score"]["n_current"] == 0 and own["target"]["drift_detected"]
 
 
+def test_windows_against_many_reference_values(spark, monkeypatch):
+    # Made-up values; windows lie below, within and above the reference, share values with it, or have only one row.
+    random.seed(12)
+    reference = [("price", round(random.gauss(20, 3), 2 + i % 3)) for i in range(3000)] + [("rooms", float(i % 3)) for i in range(3000)]
+    values = {0: [5.0, 6.0], 1: [reference[7][1]], 2: [v for _, v in reference[:40]], 3: [random.gauss(21, 5) for _ in range(90)], 4: [90.0, 20.0, 20.0]}
+    start = dt.datetime(2024, 1, 1)
+    rows = [(start + dt.timedelta(days=w), "price", v) for w, held in values.items() for v in held]
+    rows += [(start + dt.timedelta(days=w), "rooms", 1.0) for w in values] + [(start + dt.timedelta(days=5), "price", None)]
+    windows = spark.createDataFrame(rows, "window_start timestamp, column_name string, value double").groupBy(
+        "window_start", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.createDataFrame(reference, "column_name string, value double").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def drifts():
+        return {(r["window_start"], r["column_name"]): r for r in D.window_drift(windows, counts).collect()}
+
+    found = drifts()
+    monkeypatch.setattr(D, "COPIED_VALUES", 10_000)  # every window gets a copy of the reference
+    plain = drifts()
+    assert len(found) == 11 and found.keys() == plain.keys()
+    for key, r in plain.items():
+        assert (found[key]["score"] is None) == (r["score"] is None) and abs((found[key]["score"] or 0) - (r["score"] or 0)) < 1e-9
+        assert found[key].asDict() | {"score": 0} == r.asDict() | {"score": 0}
+
+
 def test_windows_of_the_stored_log(spark, sf0001):
     found = stream_drift_windows(spark, sf0001)
     assert found.groupBy("window_start").count().filter(f"count != {len(D.MONITORED)}").count() == 0
